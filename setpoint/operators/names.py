@@ -60,18 +60,33 @@ def name_map(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+# Largest name map that is broadcast; beyond it the joins shuffle on the name key.
+MAX_BROADCAST_NAMES = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast only when a count proves it has at most ``max_rows`` rows.
+
+    The frame is cached first, so the count and the joins that follow share one
+    computation; a larger frame is returned unmarked and joined by shuffle.
+    """
+    small = small.cache()
+    rows = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if rows <= max_rows else small
+
+
 def standardize_columns(df: DataFrame, aliases: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a standardised code for each ``source -> target`` name column.
 
-    The distinct names of all listed columns are mapped once and joined back;
-    the map holds one row per distinct name, so Spark can broadcast it once its
-    measured size is known.
+    The distinct names of all listed columns are mapped once. The map has one
+    row per distinct name (a few per team), so it is broadcast behind a size
+    check and the line table is never shuffled for these joins.
     """
     names = None
     for src in columns:
         part = df.select("pool_id", F.col(src).alias("name")).distinct()
         names = part if names is None else names.unionByName(part)
-    mapping = name_map(names, aliases)
+    mapping = bounded_broadcast(name_map(names, aliases), MAX_BROADCAST_NAMES)
     out = df
     for src, target in columns.items():
         m = mapping.select(

@@ -28,15 +28,15 @@ def conform_line_columns(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def keyed_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Player lines with typed game keys, numeric counters and standard team codes.
+def keyed_lines(lines: DataFrame) -> DataFrame:
+    """Player lines with typed game keys and numeric counters.
 
     Accepts raw text lines (dates and numbers as text) or typed lines.
     """
     lines = conform_line_columns(lines)
     gd = lines.schema["game_date"].dataType.simpleString()
     gn = lines.schema["game_num"].dataType.simpleString()
-    typed = lines.select(
+    return lines.select(
         "pool_id",
         (F.col("game_date") if gd == "date" else date_text("game_date")).alias("game_date"),
         (F.col("game_num").cast("bigint") if gn != "string" else game_number("game_num")).alias("game_num"),
@@ -47,7 +47,6 @@ def keyed_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
             for c in SUMMED
         ],
     )
-    return standardize_columns(typed, aliases, {"tsname": "team_std", "home_team": "home_std"})
 
 
 def team_game_totals(lines: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -56,9 +55,18 @@ def team_game_totals(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     ``home_team_std`` is the smallest standardised home team of the group and
     ``score`` its smallest non-null set score. Rates are 0 on a non-positive
     denominator; ``is_win`` reads the score from the team's side.
+
+    Lines are first summed per game and raw team/home names, so the shuffle
+    carries one row per team and game instead of one per player, and names are
+    standardised on that much smaller table before the final roll-up.
     """
-    keyed = keyed_lines(lines, aliases)
-    totals = keyed.groupBy("pool_id", "game_date", "game_num", "team_std").agg(
+    keyed = keyed_lines(lines)
+    raw_key = ["pool_id", "game_date", "game_num", "tsname", "home_team"]
+    partial = keyed.groupBy(*raw_key).agg(
+        *[F.sum(c).alias(c) for c in SUMMED], F.min("set_score").alias("set_score"),
+    )
+    named = standardize_columns(partial, aliases, {"tsname": "team_std", "home_team": "home_std"})
+    totals = named.groupBy("pool_id", "game_date", "game_num", "team_std").agg(
         *[F.sum(c).alias(c) for c in SUMMED],
         F.min("home_std").alias("home_team_std"),
         F.min("set_score").alias("score"),
