@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from setpoint.functions.text import INTEGER_PATTERN, _col
+from setpoint.functions.text import INTEGER_PATTERN, _col, strip_space
 
 
 def _parts(score: Column) -> Column:
-    return F.transform(F.split(score, ":"), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
+    return F.transform(F.split(score, ":"), strip_space)
 
 
 def parse_score(score: Column | str) -> Column:

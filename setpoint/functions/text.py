@@ -20,9 +20,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, new line, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs and new lines too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing ASCII white space (tabs and new lines too)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_name(c: Column | str) -> Column:
