@@ -267,18 +267,28 @@ def tidy_player_columns(spark: SparkSession, folder: str) -> DataFrame:
     return tidy_columns(lines.withColumn("pool_id", F.col("pool_id").cast("string")))
 
 
+# Written for null cells so that they stay distinct from empty text on reading.
+CSV_NULL = "\\N"
+
+
 def export_lines_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the player lines as headered UTF-8 CSV and read them back as text.
 
     Quotes are escaped by doubling them, which keeps JSON-bearing cells whole;
-    null and empty values are written distinctly (empty as ``""``).
+    surrounding spaces are kept, empty text is written as ``""`` and null as
+    ``\\N``, so the read-back rows equal the stored ones exactly.
     """
     lines = read_table(spark, folder, "box_lines")
     text = lines.select(*[F.col(c).cast("string").alias(c) for c in lines.columns])
     path = new_location(spark, "lines_csv")
     (text.write.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", CSV_NULL).option("emptyValue", '""')
      .csv(path))
     schema = ", ".join(f"`{c}` string" for c in text.columns)
     back = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-            .option("escape", '"').option("multiLine", True).csv(path))
+            .option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL).option("emptyValue", "")
+            .csv(path))
     return back.select("pool_id", "game_date", "tsname", "pname", "set_score", "att", "career")

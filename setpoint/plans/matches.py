@@ -21,7 +21,7 @@ from setpoint.operators.teams import COUNTERS, FORM_METRICS
 from setpoint.operators.teams import distinct_teams as teams_of
 from setpoint.operators.teams import team_divisions as divisions_of
 from setpoint.plans.common import table, totals_from_archive
-from setpoint.sources.workspace import write_and_reload
+from setpoint.sources.workspace import cut_lineage, write_and_reload
 
 
 def standardize_team_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +134,7 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_features_with_rest(spark: SparkSession, folder: str) -> DataFrame:
     """Capped rest days of both sides for every match feature row."""
-    totals = totals_from_archive(spark, folder)
-    rated = feat.rated_games(totals)
+    rated = cut_lineage(feat.rated_games(totals_from_archive(spark, folder)), spark)
     complete = feat.feature_columns(rated).dropna(subset=feat.FEATURES).select(*GAME_KEY)
     rest = feat.rest_days(rated.select(*GAME_KEY, "home_team", "away_team"))
     return complete.join(rest, GAME_KEY).select(*GAME_KEY, "home_rest", "away_rest", "diff_rest")
@@ -158,7 +157,7 @@ def complete_matchups(spark: SparkSession, folder: str) -> DataFrame:
 
 def division_backtest_elo(spark: SparkSession, folder: str, division: str = "Male") -> DataFrame:
     """Ratings replayed on one division's team games only, against the all-games replay."""
-    totals = totals_from_archive(spark, folder)
+    totals = cut_lineage(totals_from_archive(spark, folder), spark)
     divisions = divisions_of(totals, table(spark, folder, "team_aliases")).where(
         F.col("division") == division
     ).select("pool_id", "team_std")

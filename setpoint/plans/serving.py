@@ -18,17 +18,21 @@ from setpoint.operators.pairing import pair_sides
 from setpoint.operators.scoring import load_linear_model, score_with
 from setpoint.operators.teams import FORM_METRICS, distinct_teams, team_game_totals, with_home_division
 from setpoint.plans.common import DEFAULT_AS_OF, as_date, table
-from setpoint.sources.workspace import write_and_reload
+from setpoint.sources.workspace import cut_lineage, write_and_reload
 
 log = logging.getLogger(__name__)
 
 
 def serving_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Team games of archived and freshly stored lines dated before ``as_of``."""
+    """Team games of archived and freshly stored lines dated before ``as_of``.
+
+    The table feeds the team list, the pairing and the form of one job, so it
+    is checkpointed once to the shared folder rather than recomputed per branch.
+    """
     archived = typed_box_lines(table(spark, folder, "box_lines"))
     fresh, _ = flatten_players(table(spark, folder, "game_store"))
     lines = archived.unionByName(fresh).where(F.col("game_date") < F.lit(as_date(as_of)))
-    return team_game_totals(lines, table(spark, folder, "team_aliases"))
+    return cut_lineage(team_game_totals(lines, table(spark, folder, "team_aliases")), spark)
 
 
 def current_form(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
