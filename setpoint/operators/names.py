@@ -75,16 +75,22 @@ def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(small) if rows <= max_rows else small
 
 
-def standardize_columns(df: DataFrame, aliases: DataFrame, columns: dict[str, str]) -> DataFrame:
+def standardize_columns(df: DataFrame, aliases: DataFrame, columns: dict[str, str],
+                        names_from: DataFrame | None = None) -> DataFrame:
     """Add a standardised code for each ``source -> target`` name column.
 
     The distinct names of all listed columns are mapped once. The map has one
     row per distinct name (a few per team), so it is broadcast behind a size
     check and the line table is never shuffled for these joins.
+
+    ``names_from`` is an optional frame holding the same name columns that is
+    cheaper to read than ``df`` (for example the raw table ``df`` was derived
+    from); its names must include every name of ``df``.
     """
+    source = df if names_from is None else names_from
     names = None
     for src in columns:
-        part = df.select("pool_id", F.col(src).alias("name")).distinct()
+        part = source.select("pool_id", F.col(src).alias("name")).distinct()
         names = part if names is None else names.unionByName(part)
     mapping = bounded_broadcast(name_map(names, aliases), MAX_BROADCAST_NAMES)
     out = df

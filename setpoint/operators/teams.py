@@ -58,14 +58,20 @@ def team_game_totals(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Lines are first summed per game and raw team/home names, so the shuffle
     carries one row per team and game instead of one per player, and names are
-    standardised on that much smaller table before the final roll-up.
+    standardised on that much smaller table before the final roll-up. The name
+    map itself is built from the two raw name columns of the lines, which the
+    Parquet scan reads without the counters.
     """
+    lines = conform_line_columns(lines)
     keyed = keyed_lines(lines)
     raw_key = ["pool_id", "game_date", "game_num", "tsname", "home_team"]
     partial = keyed.groupBy(*raw_key).agg(
         *[F.sum(c).alias(c) for c in SUMMED], F.min("set_score").alias("set_score"),
     )
-    named = standardize_columns(partial, aliases, {"tsname": "team_std", "home_team": "home_std"})
+    # The name map reads only the two raw name columns, not the parsed lines.
+    named = standardize_columns(
+        partial, aliases, {"tsname": "team_std", "home_team": "home_std"}, names_from=lines,
+    )
     totals = named.groupBy("pool_id", "game_date", "game_num", "team_std").agg(
         *[F.sum(c).alias(c) for c in SUMMED],
         F.min("home_std").alias("home_team_std"),

@@ -53,7 +53,7 @@ SELECT pool_id, date, game_num, away_team, 'away', away_avg_att, away_avg_recv,
 FROM legacy_history
 """
 
-HEAD_TO_HEAD_RATE_SQL = "WITH " + FIXTURES_CTE + r""",
+HEAD_TO_HEAD_CTE = r"""
 m AS (
     SELECT f.pool_id, f.season_code, f.gnum,
         count(h.pool_id) AS meetings,
@@ -63,22 +63,113 @@ m AS (
     LEFT JOIN legacy_history h ON h.pool_id = f.pool_id AND h.date < DATE '2026-02-15'
         AND ((h.home_team = f.hname AND h.away_team = f.aname) OR (h.home_team = f.aname AND h.away_team = f.hname))
     GROUP BY ALL
+),
+h2h AS (
+    SELECT pool_id, season_code, gnum, meetings, home_wins,
+        CASE WHEN meetings > 0 THEN home_wins / meetings ELSE 0.5 END AS h2h_rate
+    FROM m
+)
+"""
+
+HEAD_TO_HEAD_RATE_SQL = "WITH " + FIXTURES_CTE + "," + HEAD_TO_HEAD_CTE + "SELECT * FROM h2h"
+
+IDLE_CTE = r"""
+idle AS (
+    SELECT *,
+        CAST(DATE '2026-02-15' - home_last_date - 1 AS INT) AS home_idle,
+        CAST(DATE '2026-02-15' - away_last_date - 1 AS INT) AS away_idle,
+        CAST((DATE '2026-02-15' - home_last_date) - (DATE '2026-02-15' - away_last_date) AS INT) AS diff_rest
+    FROM latest WHERE has_history
 )
-SELECT pool_id, season_code, gnum, meetings, home_wins,
-    CASE WHEN meetings > 0 THEN home_wins / meetings ELSE 0.5 END AS h2h_rate
-FROM m
 """
 
-IDLE_DAYS_DIFF_SQL = "WITH " + FIXTURES_CTE + r"""
-SELECT pool_id, season_code, gnum,
-    CAST(DATE '2026-02-15' - home_last_date - 1 AS INT) AS home_idle,
-    CAST(DATE '2026-02-15' - away_last_date - 1 AS INT) AS away_idle,
-    CAST((DATE '2026-02-15' - home_last_date) - (DATE '2026-02-15' - away_last_date) AS INT) AS diff_rest
-FROM latest WHERE has_history
+IDLE_DAYS_DIFF_SQL = "WITH " + FIXTURES_CTE + "," + IDLE_CTE + r"""
+SELECT pool_id, season_code, gnum, home_idle, away_idle, diff_rest FROM idle
+"""
+
+METRIC_EDGES_SQL = "WITH " + FIXTURES_CTE + "," + IDLE_CTE + r""",
+long AS (
+    SELECT pool_id, season_code, gnum, 'att' AS metric, diff_att AS diff FROM idle
+    UNION ALL SELECT pool_id, season_code, gnum, 'recv', diff_recv FROM idle
+    UNION ALL SELECT pool_id, season_code, gnum, 'blk', diff_blk FROM idle
+    UNION ALL SELECT pool_id, season_code, gnum, 'srv', diff_srv FROM idle
+    UNION ALL SELECT pool_id, season_code, gnum, 'err', diff_err FROM idle
+    UNION ALL SELECT pool_id, season_code, gnum, 'rest', CAST(diff_rest AS DOUBLE) FROM idle
+    UNION ALL SELECT pool_id, season_code, gnum, 'power', diff_power FROM idle
+)
+SELECT pool_id, season_code, gnum, metric, diff,
+    CASE WHEN (metric = 'err' AND diff < 0) OR (metric <> 'err' AND diff > 0) THEN 'home' ELSE 'away' END AS edge
+FROM long
 """
 
-BEST_ODDS_SQL = r"""
-WITH q AS (
+# The legacy model scores unscaled history features; its weights are read from
+# model_coefs by feature name, so the statement holds no coefficient values.
+HISTORY_SLATE_CTE = "WITH " + FIXTURES_CTE + "," + HEAD_TO_HEAD_CTE + "," + IDLE_CTE + r""",
+c AS (SELECT DISTINCT ON (feature) * FROM model_coefs WHERE model = 'legacy'),
+w AS (
+    SELECT
+        max(CASE WHEN feature = 'diff_att' THEN win_weight END) AS w_att,
+        max(CASE WHEN feature = 'diff_recv' THEN win_weight END) AS w_recv,
+        max(CASE WHEN feature = 'diff_blk' THEN win_weight END) AS w_blk,
+        max(CASE WHEN feature = 'diff_srv' THEN win_weight END) AS w_srv,
+        max(CASE WHEN feature = 'diff_err' THEN win_weight END) AS w_err,
+        max(CASE WHEN feature = 'diff_rest' THEN win_weight END) AS w_rest,
+        max(CASE WHEN feature = 'diff_power' THEN win_weight END) AS w_power,
+        max(CASE WHEN feature = 'h2h_rate' THEN win_weight END) AS w_h2h,
+        max(CASE WHEN feature = 'diff_att' THEN margin_weight END) AS m_att,
+        max(CASE WHEN feature = 'diff_recv' THEN margin_weight END) AS m_recv,
+        max(CASE WHEN feature = 'diff_blk' THEN margin_weight END) AS m_blk,
+        max(CASE WHEN feature = 'diff_srv' THEN margin_weight END) AS m_srv,
+        max(CASE WHEN feature = 'diff_err' THEN margin_weight END) AS m_err,
+        max(CASE WHEN feature = 'diff_rest' THEN margin_weight END) AS m_rest,
+        max(CASE WHEN feature = 'diff_power' THEN margin_weight END) AS m_power,
+        max(CASE WHEN feature = 'h2h_rate' THEN margin_weight END) AS m_h2h,
+        max(win_intercept) AS w0, max(margin_intercept) AS m0
+    FROM c
+),
+scored AS (
+    SELECT i.pool_id, i.season_code, i.gnum, i.home_team, i.away_team,
+        1.0 / (1.0 + exp(-(w0 + w_att * diff_att + w_recv * diff_recv + w_blk * diff_blk
+            + w_srv * diff_srv + w_err * diff_err + w_rest * diff_rest + w_power * diff_power
+            + w_h2h * h2h_rate))) AS prob_home,
+        m0 + m_att * diff_att + m_recv * diff_recv + m_blk * diff_blk + m_srv * diff_srv
+            + m_err * diff_err + m_rest * diff_rest + m_power * diff_power + m_h2h * h2h_rate AS pred_sets
+    FROM idle i LEFT JOIN h2h USING (pool_id, season_code, gnum), w
+),
+picked AS (
+    SELECT *,
+        CASE WHEN prob_home > 0.5 THEN home_team WHEN prob_home IS NOT NULL THEN away_team END AS winner,
+        CASE WHEN prob_home > 0.5 THEN prob_home ELSE 1.0 - prob_home END AS p_win,
+        CASE WHEN prob_home IS NOT NULL THEN
+            (prob_home > 0.5 AND pred_sets < 0) OR (prob_home <= 0.5 AND pred_sets > 0) END AS conflict
+    FROM scored
+),
+slate AS (
+    SELECT *,
+        CASE WHEN prob_home IS NULL THEN NULL
+             WHEN conflict THEN 'pass'
+             WHEN p_win >= 0.65 AND abs(pred_sets) >= 1 THEN 'strong'
+             WHEN p_win >= 0.55 THEN 'normal'
+             ELSE 'toss_up' END AS confidence,
+        CASE WHEN prob_home IS NULL OR conflict THEN NULL
+             WHEN abs(pred_sets) >= 1.8 THEN 'likely'
+             WHEN abs(pred_sets) <= 0.8 THEN 'risky' END AS handicap
+    FROM picked
+)
+"""
+
+HISTORY_SLATE_SQL = HISTORY_SLATE_CTE + r"""
+SELECT pool_id, season_code, gnum, home_team, away_team, prob_home, pred_sets, winner, p_win,
+    conflict, confidence, handicap
+FROM slate
+"""
+
+CONFIDENCE_GUIDANCE_SQL = HISTORY_SLATE_CTE + r"""
+SELECT confidence, handicap, count(*) AS fixtures FROM slate GROUP BY ALL
+"""
+
+BEST_ODDS_CTE = r"""
+q AS (
     SELECT pool_id, season_code, gnum, lower(side) AS side, book, decimal_odds AS odds,
         row_number() OVER (PARTITION BY pool_id, season_code, gnum, book, lower(side)
                            ORDER BY quoted_at DESC, quote_id DESC) AS rk
@@ -90,11 +181,28 @@ best AS (
         arg_min(book, (-odds, book)) AS book, count(*) AS books
     FROM cur GROUP BY ALL
 )
+"""
+
+BEST_ODDS_SQL = "WITH " + BEST_ODDS_CTE + r"""
 SELECT *, 1.0 / max(best_odds) FILTER (WHERE side = 'home') OVER g
         + 1.0 / max(best_odds) FILTER (WHERE side = 'away') OVER g AS overround
 FROM best WINDOW g AS (PARTITION BY pool_id, season_code, gnum)
 """
 
+VALUE_BETS_SQL = HISTORY_SLATE_CTE + "," + BEST_ODDS_CTE + r""",
+v AS (
+    SELECT s.pool_id, s.season_code, s.gnum, s.winner, s.p_win, b.best_odds,
+        s.p_win * b.best_odds - 1 AS edge
+    FROM slate s JOIN best b ON b.pool_id = s.pool_id AND b.season_code = s.season_code
+        AND b.gnum = s.gnum AND b.side = CASE WHEN s.prob_home > 0.5 THEN 'home' ELSE 'away' END
+    WHERE NOT s.conflict
+)
+SELECT *,
+    CASE WHEN best_odds <= 1 THEN 0.0
+         ELSE greatest(0.5 * ((best_odds - 1) * p_win - (1 - p_win)) / (best_odds - 1), 0.0) END AS stake
+FROM v WHERE edge > 0
+"""
+
 WEIGHT_RANKING_SQL = r"""
 WITH c AS (SELECT DISTINCT ON (model, feature) * FROM model_coefs),
 l AS (
