@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from setpoint.functions.scores import is_finished
 from setpoint.functions.text import date_text, game_number, request_season, season_from_date, season_text
+from setpoint.operators.ordering import with_positions
 from setpoint.operators import ingest as ing
 from setpoint.plans.common import DEFAULT_AS_OF, as_date, table
 from setpoint.sources.feeds import (
@@ -173,10 +174,26 @@ def games_on_day(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, mode: st
 
 
 def chronological_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pool's stored fixtures numbered in date and game-number order."""
-    w = Window.partitionBy("pool_id").orderBy(F.col("gdate").asc_nulls_last(), F.col("gnum").asc_nulls_last())
-    return table(spark, folder, "fixture_store").select(
-        "pool_id", "gdate", "gnum", "seasonCode", F.row_number().over(w).cast("bigint").alias("seq")
+    """Each pool's stored fixtures numbered from 1 in date and game-number order.
+
+    Exact copies of a row are collapsed into one row with a count before the
+    sort and expanded back into consecutive numbers after it. Numbers come from
+    a global position (``with_positions``) minus the position where the pool
+    starts, so a pool holding most fixtures is still sorted across many tasks.
+    """
+    cols = ["pool_id", "gdate", "gnum", "seasonCode"]
+    copies = table(spark, folder, "fixture_store").groupBy(*cols).agg(F.count("*").alias("_copies"))
+    order = [F.col("pool_id"), F.col("gdate").asc_nulls_last(), F.col("gnum").asc_nulls_last(),
+             F.col("seasonCode")]
+    placed = with_positions(copies, order, weight="_copies", name="_start")
+    # Rows in earlier pools, from a table with one row per pool.
+    earlier = Window.orderBy("pool_id").rowsBetween(Window.unboundedPreceding, -1)
+    pool_start = copies.groupBy("pool_id").agg(F.sum("_copies").alias("_n")).select(
+        "pool_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_pool_start")
+    )
+    first = F.col("_start") - F.col("_pool_start") + 1
+    return placed.join(pool_start, "pool_id").select(
+        *cols, F.explode(F.sequence(first, first + F.col("_copies") - 1)).alias("seq"),
     )
 
 

@@ -153,3 +153,16 @@ feeds_n AS (
 SELECT attempted, accepted, attempted - accepted AS failed, kept, added, replaced, kept + n AS total, malformed
 FROM feeds_n, kept, keys
 """
+
+CHRONOLOGICAL_ORDER_SQL = r"""
+SELECT pool_id, gdate, gnum, seasonCode,
+    row_number() OVER (PARTITION BY pool_id ORDER BY gdate NULLS LAST, gnum NULLS LAST, seasonCode) AS seq
+FROM fixture_store
+"""
+
+TIDY_PLAYER_COLUMNS_SQL = r"""
+SELECT game_date, season, home_team, away_team, tsname, pname, position, point,
+    CAST(pool_id AS VARCHAR) AS pool_id, round, game_num, set_score, attackSuccessRate,
+    ats, att, bs, ss, rs, rt, err, backNo
+FROM box_lines
+"""
