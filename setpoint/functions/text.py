@@ -82,17 +82,27 @@ def season_text(c: Column | str) -> Column:
     return F.when(F.length(head) < 3, F.lpad(head, 3, "0")).otherwise(head)
 
 
+# Season codes count from the 2003-04 season: start year minus this offset.
+SEASON_CODE_OFFSET = 2003
+
+
+def season_start_year(d: Column | str) -> Column:
+    """Calendar year in which the season of a game day began (seasons start on 1 August)."""
+    return F.year(F.add_months(_col(d), -7))
+
+
+def season_of_day(d: Column | str, code_offset: int = SEASON_CODE_OFFSET) -> Column:
+    """Three-character season code of any game day, e.g. 2021-03-01 gives '017'."""
+    return F.lpad((season_start_year(d) - code_offset).cast("string"), 3, "0")
+
+
 def season_from_date(d: Column | str, first_year: int = 2020, last_year: int = 2025,
-                     code_offset: int = 2003) -> Column:
+                     code_offset: int = SEASON_CODE_OFFSET) -> Column:
     """Season code of a game day, or null outside the known season range.
 
     A season starts on 1 August; start years 2020 to 2025 give codes 017 to 022.
     """
-    start_year = F.year(F.add_months(_col(d), -7))
-    return F.when(
-        start_year.between(first_year, last_year),
-        F.lpad((start_year - code_offset).cast("string"), 3, "0"),
-    )
+    return F.when(season_start_year(d).between(first_year, last_year), season_of_day(d, code_offset))
 
 
 def request_season(d: Column | str, fallback: Column | str) -> Column:

@@ -26,17 +26,21 @@ def _pct(count: Column, games: Column) -> Column:
     return F.lit(100.0) * count / games
 
 
-def probability_calibration(scored: DataFrame, edges: Sequence[float] = PROBABILITY_EDGES) -> DataFrame:
-    """Home-favourite win and loss rates per division and right-closed probability bin."""
+def probability_calibration(scored: DataFrame, edges: Sequence[float] = PROBABILITY_EDGES,
+                            by: Sequence[str] = ()) -> DataFrame:
+    """Home-favourite win and loss rates per division and right-closed probability bin.
+
+    ``by`` adds grouping columns in front of the division, such as a season.
+    """
     rows = scored.where((F.col("prob_home") > 0.5) & (F.col("division") != "Unknown"))
     binned = rows.withColumn("_bin", bucket("prob_home", edges)).where(F.col("_bin").isNotNull())
-    agg = binned.groupBy("division", "_bin").agg(
+    agg = binned.groupBy(*by, "division", "_bin").agg(
         F.count("*").alias("games"), F.count_if(F.col("result_win") == 1).alias("_wins")
     )
     lo, hi = bin_bounds("_bin", edges)
     win_pct = _pct(F.col("_wins"), F.col("games"))
     return agg.select(
-        "division", lo.alias("bin_lo"), hi.alias("bin_hi"), "games",
+        *by, "division", lo.alias("bin_lo"), hi.alias("bin_hi"), "games",
         win_pct.alias("win_pct"), (F.lit(100.0) - win_pct).alias("loss_pct"),
         F.when(win_pct >= 70, "safe").when(win_pct >= 55, "caution").otherwise("danger").alias("status"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setpoint.functions.scores import parse_score
+from setpoint.functions.text import season_of_day
 from setpoint.operators import backtest as bt
 from setpoint.operators import features as feat
 from setpoint.operators.pairing import GAME_KEY
@@ -63,6 +64,16 @@ def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return bt.probability_calibration(scored_backtest(spark, folder))
 
 
+def calibration_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability calibration report split by season, to show drift of the stored model.
+
+    Same rows, bins and status rule as ``probability_calibration``; the season
+    code comes from the game day (seasons start on 1 August).
+    """
+    s = scored_backtest(spark, folder).withColumn("season_code", season_of_day("game_date"))
+    return bt.probability_calibration(s, by=["season_code"])
+
+
 def margin_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return bt.margin_outcomes(scored_backtest(spark, folder))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpoint.functions.scores import parse_score
-from setpoint.functions.text import coerce_number, date_text, is_decimal_text
+from setpoint.functions.text import coerce_number, date_text, is_decimal_text, season_of_day
 from setpoint.operators import features as feat
 from setpoint.operators.form import lagged_form as add_lagged_form
 from setpoint.operators.names import name_map
@@ -123,6 +123,31 @@ def league_rating_replay(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_after(_elo_games(spark, folder))
 
 
+def team_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and season: rating going into its first game, after its last, and the change.
+
+    Built from the same all-pool replay as ``league_rating_replay``; ratings
+    carry over between seasons, so a season's start is the previous end. One
+    grouped aggregation over the team-game rows, combined map-side.
+    """
+    games = _elo_games(spark, folder)
+    sides = games.select(
+        "pool_id", "game_date", "game_num",
+        F.inline(F.array(
+            F.struct(F.col("home_team").alias("team_std"), F.col("home_elo").alias("before"),
+                     (F.col("home_elo") + F.col("home_change")).alias("after")),
+            F.struct(F.col("away_team").alias("team_std"), F.col("away_elo").alias("before"),
+                     (F.col("away_elo") - F.col("home_change")).alias("after")),
+        )),
+    )
+    order = F.struct("game_date", "game_num")
+    return sides.groupBy("pool_id", "team_std", season_of_day("game_date").alias("season_code")).agg(
+        F.count("*").alias("games"),
+        F.min_by("before", order).alias("elo_start"),
+        F.max_by("after", order).alias("elo_end"),
+    ).withColumn("elo_change", F.col("elo_end") - F.col("elo_start"))
+
+
 FEATURE_OUTPUT = [*GAME_KEY, "home_team", "away_team", *feat.FEATURES, "result_win", "point_diff"]
 
 

@@ -138,3 +138,20 @@ def test_scoring_matches_numpy(spark, sf01):
     merged = rows.assign(expect=prob).merge(got, on=["pool_id", "game_date", "game_num"])
     assert len(merged) == len(rows)
     np.testing.assert_allclose(merged["prob_home"], merged["expect"], rtol=1e-12)
+
+
+def test_calibration_by_season_matches_pandas(spark, sf01):
+    s = backtests.backtest_scored(spark, sf01).toPandas()
+    fav = s[(s.prob_home > 0.5) & (s.division != "Unknown")].copy()
+    day = pd.to_datetime(fav.game_date)
+    fav["season_code"] = (day.dt.year - (day.dt.month < 8) - 2003).map(lambda y: f"{y:03d}")
+    fav["bin"] = pd.cut(fav.prob_home, [0.5, 0.55, 0.6, 0.65, 0.7, 1.0], right=True)
+    expected = fav.groupby(["season_code", "division", "bin"], observed=True).result_win.agg(
+        ["count", "mean"]).reset_index()
+    got = backtests.calibration_by_season(spark, sf01).toPandas()
+    assert len(got) == len(expected) and got.season_code.nunique() > 1
+    for _, e in expected.iterrows():
+        row = got[(got.season_code == e.season_code) & (got.division == e.division)
+                  & np.isclose(got.bin_lo, e.bin.left)].iloc[0]
+        assert row.games == e["count"] and row.win_pct == pytest.approx(100 * e["mean"])
+

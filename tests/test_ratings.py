@@ -66,3 +66,25 @@ def test_result_ignores_partitioning(spark, sf01):
         assert_same([tuple(r) for r in base.collect()], [tuple(r) for r in other.collect()], digits=9)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_team_rating_history_matches_brute_force(spark, sf01):
+    con = duck(sf01)
+    rel = con.sql(PAIRED_GAMES_SQL)
+    cols = rel.columns
+    idx = [cols.index(c) for c in ["pool_id", "game_date", "game_num", "home_team", "away_team", "result_win"]]
+    replayed = replay([tuple(r[i] for i in idx) for r in rel.fetchall()])
+    seasons = {}
+    for pool, date, num, home, away, h, a, _e, c in replayed:
+        start = date.year if date.month >= 8 else date.year - 1
+        code = f"{start - 2003:03d}"
+        for team, before, after in ((home, h, h + c), (away, a, a - c)):
+            s = seasons.setdefault((pool, team, code), [0, None, None])
+            s[0] += 1
+            s[1] = before if s[1] is None else s[1]
+            s[2] = after
+    expected = [(p, t, code, n, b, e, e - b) for (p, t, code), (n, b, e) in seasons.items()]
+    got = matches.team_rating_history(spark, sf01).select(
+        "pool_id", "team_std", "season_code", "games", "elo_start", "elo_end", "elo_change"
+    ).collect()
+    assert_same([tuple(r) for r in got], expected, digits=9)
