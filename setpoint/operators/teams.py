@@ -64,10 +64,13 @@ def team_game_totals(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     lines = conform_line_columns(lines)
     keyed = keyed_lines(lines)
-    raw_key = ["pool_id", "game_date", "game_num", "tsname", "home_team"]
-    partial = keyed.groupBy(*raw_key).agg(
-        *[F.sum(c).alias(c) for c in SUMMED], F.min("set_score").alias("set_score"),
-    )
+    # The set score is a grouping key here rather than a min(): with only sums
+    # left, this roll-up of the raw lines runs as a hash aggregate (a string
+    # min would force a sort of every line). A team-game's lines nearly always
+    # share one score, so the extra key adds almost no rows, and the min over
+    # these partial rows below equals the min over the lines.
+    raw_key = ["pool_id", "game_date", "game_num", "tsname", "home_team", "set_score"]
+    partial = keyed.groupBy(*raw_key).agg(*[F.sum(c).alias(c) for c in SUMMED])
     # The name map reads only the two raw name columns, not the parsed lines.
     named = standardize_columns(
         partial, aliases, {"tsname": "team_std", "home_team": "home_std"}, names_from=lines,
