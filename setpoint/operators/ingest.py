@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from setpoint.functions.scores import is_finished
-from setpoint.functions.text import coerce_number, date_text, game_number, request_season
+from setpoint.functions.text import coerce_number, date_text, game_number, request_season, strip_space
 from setpoint.sources.feeds import (
     STORE_COLUMNS, as_store_rows, is_backfill, is_strict, latest_per_key, parse_game_feeds,
     strict_reason,
@@ -106,8 +106,10 @@ def flatten_players(store: DataFrame) -> tuple[DataFrame, DataFrame]:
         game_cols[line_col] = typed_game[line_col](v) if line_col in typed_game else override(line_col, v)
     known = PLAYER_TEXT + PLAYER_COUNTERS + PROFILE_KEYS + list(LINE_GAME_COLUMNS) + ["pool_id"]
     extra = F.map_filter(p, lambda k, v: ~k.isin(*known))
+    pool = F.when(F.map_contains_key(p, F.lit("pool_id")),
+                  strip_space(F.element_at(p, F.lit("pool_id"))).try_cast("int")).otherwise(F.col("pool_id"))
     lines = exploded.select(
-        "pool_id",
+        pool.alias("pool_id"),
         game_cols["game_date"].alias("game_date"),
         game_cols["season"].alias("season"),
         game_cols["home_team"].alias("home_team"),
