@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setpoint.functions.text import season_start_year
 from setpoint.operators import features as feat
 from setpoint.operators import fitting as fit
-from setpoint.plans.common import totals_from_archive
+from setpoint.operators.scoring import LinearModel, load_linear_model, score_with
+from setpoint.plans.common import as_date, table, totals_from_archive
 from setpoint.sources.model_store import load_model_table, save_model_table
 from setpoint.sources.workspace import write_and_reload
 
@@ -82,3 +86,76 @@ def fit_match_models(spark: SparkSession, folder: str) -> DataFrame:
         for i, f in enumerate(FEATURES)
     ]
     return save_model_table(spark, records)
+
+
+def _latest_season_start(rows: DataFrame) -> dt.date:
+    """1 August of the season holding the latest game, so the last season is held out."""
+    start = rows.agg(F.max(season_start_year("game_date")).alias("y")).first()["y"]
+    if start is None:
+        raise ValueError("no match feature rows to split")
+    return dt.date(int(start), 8, 1)
+
+
+def held_out_scores(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Games from ``cutoff`` on, scored by a model fitted only on earlier games and by the stored one.
+
+    Scaling, the ridge penalty (chronological five-fold cross-validation) and
+    both fits use only games before ``cutoff`` (default: the start of the
+    latest season). Features of every game are its pre-game ratings and form,
+    so nothing after a game leaks into its own row. One row per held-out game
+    and model ('refit' or 'stored') with ``prob_home`` and ``pred_diff``.
+    """
+    rows = _training_rows(spark, folder)
+    cut = as_date(cutoff) if cutoff is not None else _latest_season_start(rows)
+    before = F.col("game_date") < F.lit(cut)
+    train = rows.where(before)
+    sc = fit.feature_scaling(train, FEATURES)
+    if sc.n == 0:
+        raise ValueError(f"no games before {cut} to fit on")
+    scaled_train = fit.scaled(train, sc)
+    folds = fit.fold_moments(fit.with_folds(scaled_train), FEATURES, "point_diff")
+    alpha = next(a for a, _, ok in fit.select_alpha(folds) if ok)
+    mw, mb = fit.nonnegative_ridge(fit.total_moments(scaled_train, FEATURES, "point_diff"), alpha)
+    ww, wb = fit.logistic_newton(scaled_train, FEATURES, "result_win")
+    refit = LinearModel(
+        features=tuple(FEATURES), means=sc.means, scales=sc.scales,
+        win_weights=tuple(float(x) for x in ww), margin_weights=tuple(float(x) for x in mw),
+        win_intercept=wb, margin_intercept=mb, alpha=alpha,
+    )
+    stored = load_linear_model(table(spark, folder, "model_coefs"), "current")
+    test = rows.where(~before)
+    keep = ["pool_id", "game_date", "game_num", "result_win", "point_diff", "prob_home", "pred_diff"]
+    scored = [
+        score_with(test, m).select(*keep).withColumns({
+            "model": F.lit(name), "cutoff": F.lit(cut), "train_games": F.lit(sc.n).cast("bigint"),
+            "alpha": F.lit(m.alpha).cast("double"),
+        })
+        for name, m in (("refit", refit), ("stored", stored))
+    ]
+    return scored[0].unionByName(scored[1])
+
+
+# Probabilities are kept this far from 0 and 1 so the log loss stays finite.
+LOG_LOSS_EPSILON = 1e-15
+
+
+def held_out_backtest(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Accuracy and errors on held-out games of a model refitted on earlier games, beside the stored model.
+
+    Per model: held-out games, pick accuracy (home picked when prob_home > 0.5),
+    Brier score, log loss, and the margin's mean absolute and root mean squared
+    error in points. One aggregation over the scored rows.
+    """
+    s = held_out_scores(spark, folder, cutoff)
+    p = F.least(F.greatest(F.col("prob_home"), F.lit(LOG_LOSS_EPSILON)), F.lit(1 - LOG_LOSS_EPSILON))
+    y = F.col("result_win")
+    err = F.col("pred_diff") - F.col("point_diff")
+    return s.groupBy("model", "cutoff", "train_games", "alpha").agg(
+        F.count("*").alias("test_games"),
+        F.avg(((F.col("prob_home") > 0.5) == (y == 1)).cast("double")).alias("accuracy"),
+        F.avg((F.col("prob_home") - y) ** 2).alias("brier"),
+        F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss"),
+        F.avg(F.abs(err)).alias("margin_mae"),
+        F.sqrt(F.avg(err ** 2)).alias("margin_rmse"),
+    )
+

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -155,3 +157,25 @@ def test_calibration_by_season_matches_pandas(spark, sf01):
                   & np.isclose(got.bin_lo, e.bin.left)].iloc[0]
         assert row.games == e["count"] and row.win_pct == pytest.approx(100 * e["mean"])
 
+
+
+def test_held_out_backtest_matches_pandas(spark, sf01):
+    cutoff = "2023-08-01"
+    scores = models.held_out_scores(spark, sf01, cutoff).toPandas()
+    report = {r["model"]: r for r in models.held_out_backtest(spark, sf01, cutoff).collect()}
+    rows = matches.training_features(spark, sf01).toPandas()
+    later = rows[rows.game_date >= dt.date(2023, 8, 1)]
+    assert set(report) == {"refit", "stored"}
+    for name, g in scores.groupby("model"):
+        r = report[name]
+        assert len(g) == len(later) == r["test_games"]
+        assert r["train_games"] == len(rows) - len(later)
+        assert (g.game_date >= dt.date(2023, 8, 1)).all()
+        p = g.prob_home.clip(1e-15, 1 - 1e-15)
+        y = g.result_win
+        err = g.pred_diff - g.point_diff
+        assert r["accuracy"] == pytest.approx(((g.prob_home > 0.5) == (y == 1)).mean())
+        assert r["brier"] == pytest.approx(((g.prob_home - y) ** 2).mean())
+        assert r["log_loss"] == pytest.approx(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean())
+        assert r["margin_mae"] == pytest.approx(err.abs().mean())
+        assert r["margin_rmse"] == pytest.approx(np.sqrt((err ** 2).mean()))
