@@ -166,3 +166,72 @@ SELECT game_date, season, home_team, away_team, tsname, pname, position, point,
     ats, att, bs, ss, rs, rt, err, backNo
 FROM box_lines
 """
+
+SCHEDULE_REFRESH_SQL = r"""
+WITH usable AS (
+    SELECT *, row_number() OVER (PARTITION BY pool_id, season_code
+                                 ORDER BY fetched_at DESC, feed_id DESC) AS rk
+    FROM season_feeds
+    WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+        AND json_type(body, '$.payload.content') = 'ARRAY'
+        AND json_array_length(body, '$.payload.content') > 0
+),
+win AS (SELECT * FROM usable WHERE rk = 1),
+el AS (
+    SELECT pool_id, season_code, unnest(json_extract(body, '$.payload.content[*]')) AS e FROM win
+),
+leaves AS (
+    SELECT pool_id, season_code,
+        json_extract_string(e, '$.gdate') AS gdate_text,
+        trim(json_extract_string(e, '$.gnum')) AS gnum_text,
+        json_extract_string(e, '$.leagueCode') AS league_code,
+        json_extract_string(e, '$.round') AS round,
+        json_extract_string(e, '$.gender') AS gender,
+        json_extract_string(e, '$.hname') AS hname,
+        json_extract_string(e, '$.aname') AS aname,
+        json_extract_string(e, '$.score') AS score,
+        trim(json_extract_string(e, '$.hs1point')) AS h1, trim(json_extract_string(e, '$.hs2point')) AS h2,
+        trim(json_extract_string(e, '$.hs3point')) AS h3, trim(json_extract_string(e, '$.hs4point')) AS h4,
+        trim(json_extract_string(e, '$.hs5point')) AS h5,
+        trim(json_extract_string(e, '$.as1point')) AS a1, trim(json_extract_string(e, '$.as2point')) AS a2,
+        trim(json_extract_string(e, '$.as3point')) AS a3, trim(json_extract_string(e, '$.as4point')) AS a4,
+        trim(json_extract_string(e, '$.as5point')) AS a5,
+        json_extract_string(e, '$.place') AS place,
+        json_extract_string(e, '$.spectators') AS spectators,
+        json_extract_string(e, '$.gstime') AS gstime,
+        json_extract_string(e, '$.sptime') AS sptime,
+        json_extract_string(e, '$.referee') AS referee
+    FROM el
+),
+fresh AS (
+    SELECT pool_id, season_code,
+        CASE WHEN regexp_full_match(split_part(gdate_text, ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN try_cast(split_part(gdate_text, ' ', 1) AS DATE) END AS gdate,
+        CASE WHEN ltrim(split_part(gnum_text, '.', 1), '0') = '' THEN CAST(0 AS BIGINT)
+             WHEN regexp_full_match(ltrim(split_part(gnum_text, '.', 1), '0'), '[0-9]+')
+             THEN try_cast(ltrim(split_part(gnum_text, '.', 1), '0') AS BIGINT) END AS gnum,
+        league_code, round, gender, hname, aname, score,
+        CASE WHEN regexp_full_match(h1, '[+-]?[0-9]+') THEN try_cast(h1 AS INT) END AS hs1point,
+        CASE WHEN regexp_full_match(h2, '[+-]?[0-9]+') THEN try_cast(h2 AS INT) END AS hs2point,
+        CASE WHEN regexp_full_match(h3, '[+-]?[0-9]+') THEN try_cast(h3 AS INT) END AS hs3point,
+        CASE WHEN regexp_full_match(h4, '[+-]?[0-9]+') THEN try_cast(h4 AS INT) END AS hs4point,
+        CASE WHEN regexp_full_match(h5, '[+-]?[0-9]+') THEN try_cast(h5 AS INT) END AS hs5point,
+        CASE WHEN regexp_full_match(a1, '[+-]?[0-9]+') THEN try_cast(a1 AS INT) END AS as1point,
+        CASE WHEN regexp_full_match(a2, '[+-]?[0-9]+') THEN try_cast(a2 AS INT) END AS as2point,
+        CASE WHEN regexp_full_match(a3, '[+-]?[0-9]+') THEN try_cast(a3 AS INT) END AS as3point,
+        CASE WHEN regexp_full_match(a4, '[+-]?[0-9]+') THEN try_cast(a4 AS INT) END AS as4point,
+        CASE WHEN regexp_full_match(a5, '[+-]?[0-9]+') THEN try_cast(a5 AS INT) END AS as5point,
+        place, spectators, gstime, sptime, referee
+    FROM leaves
+),
+kept AS (
+    SELECT f.pool_id, f.seasonCode AS season_code, f.gdate, f.gnum, f.leagueCode AS league_code,
+        f.round, f.gender, f.hname, f.aname, f.score,
+        f.hs1point, f.hs2point, f.hs3point, f.hs4point, f.hs5point,
+        f.as1point, f.as2point, f.as3point, f.as4point, f.as5point,
+        f.place, f.spectators, f.gstime, f.sptime, f.referee
+    FROM fixture_store f
+    WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.pool_id = f.pool_id AND w.season_code = f.seasonCode)
+)
+SELECT * FROM kept UNION ALL SELECT * FROM fresh
+"""
