@@ -187,3 +187,102 @@ def test_payload_json_matches_python(spark, request, folder_name):
     ]
     assert len(expected) > 0
     assert_same(got, expected)
+
+
+def season_key(v):
+    head = v.strip(WHITE).split(".")[0]
+    return head.rjust(3, "0") if len(head) < 3 else head
+
+
+def envelope_day(v):
+    return game_day(v.strip(WHITE)) if v is not None else None
+
+
+def feed_parts(r):
+    """The parsed payload of a response, or None when the body is not a usable JSON object."""
+    if r["status"] != 200 or r["body"] is None:
+        return None
+    try:
+        body = loads(r["body"])
+    except ValueError:
+        return None
+    payload = body.get("payload") if isinstance(body, dict) else None
+    if not isinstance(payload, dict) or not isinstance(payload.get("game"), dict):
+        return None
+    return payload
+
+
+def strictly_accepted(payload):
+    players = payload.get("player")
+    score = as_text(payload["game"].get("score"))
+    return (isinstance(players, list) and len(players) > 0 and all(isinstance(p, dict) for p in players)
+            and score is not None and re.search("[1-3]", score) is not None)
+
+
+def winners(feeds, strict):
+    best = {}
+    for r in feeds:
+        payload = feed_parts(r)
+        if payload is None or (strict and not strictly_accepted(payload)) or (not strict and "player" not in payload):
+            continue
+        key = (r["pool_id"], season_key(r["season_code"]), game_no(r["gnum"]))
+        rank = (r["fetched_at"], r["feed_id"])
+        if key not in best or rank > best[key][0]:
+            game = payload["game"]
+            team = payload.get("team", [])
+            best[key] = (rank, (
+                envelope_day(r["date"]), key[1], r["round"], key[2], as_text(game.get("hname")),
+                as_text(game.get("aname")), as_text(game.get("score")), canonical(game),
+                canonical(payload.get("player")), canonical([] if team is None else team), key[0],
+            ))
+    return {k: v[1] for k, v in best.items()}
+
+
+def json_or_text(v):
+    try:
+        return parsed(v)
+    except ValueError:
+        return v
+
+
+STORE_COLUMNS = ["date", "season_code", "round", "gnum", "home", "away", "score", "game_meta",
+                 "player_stats", "team_stats", "pool_id"]
+
+
+def stored_rows(df):
+    return [tuple(json_or_text(r[c]) if c in ("game_meta", "player_stats", "team_stats") else r[c]
+                  for c in STORE_COLUMNS) for r in df.collect()]
+
+
+def records(folder, name):
+    rows = duckdb.sql(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')").df().to_dict("records")
+    for r in rows:
+        for k, v in r.items():
+            if hasattr(v, "to_pydatetime"):
+                r[k] = v.to_pydatetime()
+            elif v != v:
+                r[k] = None
+    return rows
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+def test_game_backfill_matches_python(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    expected = list(winners(records(folder, "game_feeds"), strict=False).values())
+    assert len(expected) > 0
+    assert_same(stored_rows(ingest.game_backfill(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+def test_game_ingest_batch_matches_python(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    won = winners(records(folder, "game_feeds"), strict=True)
+    kept = []
+    for r in records(folder, "game_store"):
+        if (r["pool_id"], r["season_code"], r["gnum"]) in won:
+            continue
+        r["date"] = r["date"].date() if hasattr(r["date"], "date") else r["date"]
+        kept.append(tuple(json_or_text(r[c]) if c in ("game_meta", "player_stats", "team_stats") else r[c]
+                          for c in STORE_COLUMNS))
+    assert len(won) > 0 and len(kept) > 0
+    assert_same(stored_rows(ingest.game_ingest_batch(spark, folder)), kept + list(won.values()))
