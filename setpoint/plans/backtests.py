@@ -161,6 +161,35 @@ def probability_guidance(spark: SparkSession, folder: str, upper: float = 0.75,
                     g["risk"].alias("risk"), g["advice"].alias("advice"))
 
 
+def guidance_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each division guidance band fared on the backtest.
+
+    Every backtest matchup gets its pick and its band (division, expected score
+    and risk) as the forecast slate would. Per band: games, and the share of
+    games in which the favourite won, the underdog won, the favourite covered
+    -1.5 sets (won 3:0 or 3:1), covered -2.5 sets (won 3:0), the underdog
+    covered +1.5 sets (took at least two sets), and the game went to five sets.
+    One grouped aggregation, combined map-side.
+    """
+    p = _picked(spark, folder)
+    g = bt.division_guidance(F.col("division"), F.col("p_win"), F.col("pred_diff"))
+    # Sets won minus sets lost, from the favourite's side.
+    margin = F.when(F.col("winner_is_home"), F.col("real_set_diff")).otherwise(-F.col("real_set_diff"))
+
+    def pct(cond):
+        return F.lit(100.0) * F.count_if(cond) / F.count("*")
+
+    return p.groupBy("division", g["expected_score"].alias("expected_score"), g["risk"].alias("risk")).agg(
+        F.count("*").alias("games"),
+        pct(margin > 0).alias("favourite_win_pct"),
+        pct(margin < 0).alias("upset_pct"),
+        pct(margin >= 2).alias("minus_1_5_pct"),
+        pct(margin >= 3).alias("minus_2_5_pct"),
+        pct(margin <= 1).alias("plus_1_5_pct"),
+        pct(F.coalesce(F.col("is_full_set"), F.lit(False))).alias("five_set_pct"),
+    )
+
+
 def model_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Matchups whose probability pick and margin sign disagree: pass instead of bet."""
     p = _picked(spark, folder)

@@ -179,3 +179,32 @@ def test_held_out_backtest_matches_pandas(spark, sf01):
         assert r["log_loss"] == pytest.approx(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean())
         assert r["margin_mae"] == pytest.approx(err.abs().mean())
         assert r["margin_rmse"] == pytest.approx(np.sqrt((err ** 2).mean()))
+
+
+def test_guidance_outcomes_match_pandas(spark, sf01):
+    s = backtests.backtest_scored(spark, sf01).toPandas()
+    home = s.prob_home > 0.5
+    p_win = np.where(home, s.prob_home, 1 - s.prob_home)
+    m = s.pred_diff.abs()
+    men = s.division == "Male"
+    band = np.select(
+        [men & (p_win < 0.65), men & (m >= 10), men & (m >= 7), men,
+         m >= 10, m >= 5],
+        ["3:2|very high", "3:0|low", "3:1|medium", "3:2|high", "3:0|very low", "3:0 or 3:1|low"],
+        "3:2|medium",
+    )
+    margin = np.where(home, s.real_set_diff, -s.real_set_diff)
+    frame = s.assign(band=band, margin=margin)
+    got = {(r["division"], f"{r['expected_score']}|{r['risk']}"): r
+           for r in backtests.guidance_outcomes(spark, sf01).collect()}
+    groups = frame.groupby(["division", "band"])
+    assert len(got) == groups.ngroups
+    for (division, b), g in groups:
+        r = got[(division, b)]
+        assert r["games"] == len(g)
+        assert r["favourite_win_pct"] == pytest.approx(100 * (g.margin > 0).mean())
+        assert r["upset_pct"] == pytest.approx(100 * (g.margin < 0).mean())
+        assert r["minus_1_5_pct"] == pytest.approx(100 * (g.margin >= 2).mean())
+        assert r["minus_2_5_pct"] == pytest.approx(100 * (g.margin >= 3).mean())
+        assert r["plus_1_5_pct"] == pytest.approx(100 * (g.margin <= 1).mean())
+        assert r["five_set_pct"] == pytest.approx(100 * g.is_full_set.fillna(False).astype(bool).mean())
