@@ -16,8 +16,9 @@ from setpoint.sources.feeds import (
     STORE_COLUMNS, is_backfill, is_strict, latest_per_key, parse_game_feeds, parse_season_feeds,
     season_rows, strict_reason,
 )
-from setpoint.sources.tables import read_table
+from setpoint.sources.tables import SCHEMAS, read_table
 from setpoint.sources.workspace import new_location, write_and_reload
+from setpoint.streaming.game_stream import ingest_stream
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +73,17 @@ def game_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
 def game_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh stored game table from every backfill-acceptable response.
 
-    Progress is kept by the checkpointed stream in ``streaming``; this batch
-    form writes the table once and is idempotent because each key's winner is
-    fixed by ``(fetched_at, feed_id)``.
+    The load runs as the checkpointed file stream used for incremental loads,
+    starting from an empty store: progress is saved after every micro-batch,
+    an interrupted load resumes where it stopped, and each key's winner is
+    fixed by ``(fetched_at, feed_id)``, so a rerun gives the same table.
     """
-    winners = ing.accepted_winners(table(spark, folder, "game_feeds"), backfill=True)
-    return _snapshot(winners.select(*STORE_COLUMNS), spark, "game_backfill")
+    base = new_location(spark, "game_backfill")
+    empty = spark.createDataFrame([], SCHEMAS["game_store"]).select(*STORE_COLUMNS)
+    return ingest_stream(
+        spark, folder, empty, base=f"{base}/store", checkpoint=f"{base}/checkpoint",
+        file_pattern="game_feeds*.parquet", backfill=True,
+    )
 
 
 def exclude_refreshed(spark: SparkSession, folder: str) -> DataFrame:
