@@ -3,7 +3,8 @@
 A row's position is the total weight of all rows before it in the order. The
 rows are range-partitioned on the order columns (Spark samples the keys to
 choose balanced bounds), sorted inside each range, and given a running sum of
-weights within their range by one Arrow-batched pass. Each range's offset comes
+weights within their range by one Arrow-batched pass, which is checkpointed so
+that every later use sees the same ranges. Each range's offset comes
 from the per-range totals, a table with one row per shuffle partition, so no
 task ever holds more than one range, however the order key is skewed.
 
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from setpoint.sources.workspace import cut_lineage
+
 
 def _running_weights(weight: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,15 +52,18 @@ def with_positions(df: DataFrame, order: Sequence[str | Column], weight: str | N
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w_col = weight or "_w"
     base = df if weight else df.withColumn("_w", F.lit(1).cast("bigint"))
-    shuffled = base.repartitionByRange(ranges, *order)
-    ranged = shuffled.sortWithinPartitions(*order)
+    ranged = base.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     schema = T.StructType(
         list(ranged.schema.fields)
         + [T.StructField("_range", T.IntegerType()), T.StructField("_before", T.LongType())]
     )
-    local = ranged.mapInPandas(_running_weights(w_col), schema)
+    # Range bounds come from a sample of the input, so a recomputed range
+    # shuffle could cut the rows differently. The numbered rows are therefore
+    # materialised once in the shared checkpoint folder, and the per-range
+    # totals below are taken from that same copy.
+    local = cut_lineage(ranged.mapInPandas(_running_weights(w_col), schema), spark)
     # One row per range: the ranges' weights and their running offsets.
-    sums = shuffled.groupBy(F.spark_partition_id().alias("_range")).agg(F.sum(w_col).alias("_rw"))
+    sums = local.groupBy("_range").agg(F.sum(w_col).alias("_rw"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         "_range",
