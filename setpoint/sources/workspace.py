@@ -1,8 +1,9 @@
 """Where jobs write their tables, snapshots and stream checkpoints.
 
 Everything lives under the shared folder named by ``spark.checkpoint.dir`` so
-that it survives the loss of any executor. Only when the session names no such
-folder (a local session) is a fresh private folder created and registered.
+that it survives the loss of any executor. Only a local-mode session that names
+no such folder gets a fresh private folder; any other session without it fails
+early rather than write to one machine's disk.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ def shared_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            f"set {CHECKPOINT_KEY} to a folder every executor can reach; "
+            "jobs write their tables and checkpoints there"
+        )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="setpoint-"))
     return sc.getCheckpointDir().rstrip("/")
 
