@@ -88,3 +88,40 @@ def test_team_rating_history_matches_brute_force(spark, sf01):
         "pool_id", "team_std", "season_code", "games", "elo_start", "elo_end", "elo_change"
     ).collect()
     assert_same([tuple(r) for r in got], expected, digits=9)
+
+
+def test_changing_a_game_never_changes_its_own_or_earlier_features(spark, sf01):
+    from setpoint.operators.features import FEATURES, training_features
+    from setpoint.operators.teams import team_game_totals
+    from setpoint.sources.tables import read_table
+
+    lines = read_table(spark, sf01, "box_lines")
+    aliases = read_table(spark, sf01, "team_aliases")
+    base = training_features(team_game_totals(lines, aliases)).toPandas()
+    pool1 = base[base.pool_id == base.pool_id.min()].sort_values(["game_date", "game_num"])
+    target = pool1.iloc[len(pool1) // 2]
+    # Rewrite that game's lines: every counter doubled and the result reversed.
+    flipped = "0:3" if int(target.result_win) == 1 else "3:0"
+    in_game = (F.col("pool_id") == int(target.pool_id)) & \
+        (F.substring_index("game_date", " ", 1) == target.game_date.isoformat()) & \
+        (F.regexp_replace(F.substring_index(F.trim("game_num"), ".", 1), "^0+", "") == str(int(target.game_num)))
+    changed = lines.withColumns({
+        **{c: F.when(in_game, (F.col(c).try_cast("double") * 2).cast("string")).otherwise(F.col(c))
+           for c in ["ats", "att", "bs", "ss", "err", "rs", "rt", "point"]},
+        "set_score": F.when(in_game, F.lit(flipped)).otherwise(F.col("set_score")),
+    })
+    after = training_features(team_game_totals(changed, aliases)).toPandas()
+    key = ["pool_id", "game_date", "game_num"]
+    merged = base.merge(after, on=key, suffixes=("", "_new"))
+    same_pool = merged.pool_id == target.pool_id
+    earlier_or_same = (merged.game_date < target.game_date) | \
+        ((merged.game_date == target.game_date) & (merged.game_num <= target.game_num))
+    kept = merged[same_pool & earlier_or_same]
+    assert len(kept) > 10 and (kept.game_num == target.game_num).any()
+    for f in FEATURES:
+        assert (kept[f] - kept[f + "_new"]).abs().max() < 1e-12, f
+    later = merged[same_pool & ~earlier_or_same]
+    assert (later.diff_elo - later.diff_elo_new).abs().max() > 0
+    other_pools = merged[~same_pool]
+    for f in FEATURES:
+        assert (other_pools[f] - other_pools[f + "_new"]).abs().max() < 1e-12, f
