@@ -60,19 +60,32 @@ def name_map(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-# Largest name map that is broadcast; beyond it the joins shuffle on the name key.
+# Largest name map that is broadcast; beyond either bound the joins shuffle on the name key.
 MAX_BROADCAST_NAMES = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast only when a count proves it has at most ``max_rows`` rows.
+def bounded_broadcast(small: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``small`` marked for broadcast only when one pass proves it small enough.
 
-    The frame is cached first, so the count and the joins that follow share one
-    computation; a larger frame is returned unmarked and joined by shuffle.
+    The frame is cached first, so the measuring pass and the joins that follow
+    share one computation. Its rows and the bytes of its text and number
+    values are counted; over ``max_rows`` rows or ``max_bytes`` bytes (names
+    can be very long) it is returned unmarked and joined by shuffle.
     """
     small = small.cache()
-    rows = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if rows <= max_rows else small
+    sizes = []
+    for field in small.schema.fields:
+        if field.dataType.simpleString() == "string":
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    row_bytes = sizes[0]
+    for size in sizes[1:]:
+        row_bytes = row_bytes + size
+    measured = small.agg(F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    fits = measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes
+    return F.broadcast(small) if fits else small
 
 
 def standardize_columns(df: DataFrame, aliases: DataFrame, columns: dict[str, str],

@@ -174,3 +174,17 @@ def test_history_lookback_and_meetings(spark):
     assert h2h == {1: (3, round(1 / 3, 6)), 2: (0, 0.5)}
     latest = {r["gnum"]: r["has_history"] for r in latest_before(fixtures, history, as_of).collect()}
     assert latest == {1: True, 2: False}
+
+
+def test_name_map_broadcast_checks_rows_and_bytes(spark):
+    from setpoint.operators.names import bounded_broadcast
+
+    # Made-up names: one of them very long, as landed text sometimes is.
+    names = spark.createDataFrame([(1, "A" * 5000, "TA"), (1, "B", "TB")], "pool_id int, name string, team_std string")
+
+    def broadcast_hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert broadcast_hinted(bounded_broadcast(names, max_rows=10))
+    assert not broadcast_hinted(bounded_broadcast(names, max_rows=1))
+    assert not broadcast_hinted(bounded_broadcast(names, max_rows=10, max_bytes=1000))
