@@ -103,20 +103,288 @@ SELECT pool_id, game_date, game_num, team_std,
     for m in ["attack_rate", "bs", "ss", "err", "receive_rate"]
 ) + "\nFROM totals"
 
-PAIRED_GAMES_SQL = "WITH " + TOTALS_CTE + r""",
+PAIRED_CTE = TOTALS_CTE + r""",
 valid AS (
     SELECT pool_id, game_date, game_num FROM totals
     GROUP BY ALL HAVING count(*) = 2 AND count(*) FILTER (WHERE is_home) = 1
+),
+paired AS (
+    SELECT h.pool_id, h.game_date, h.game_num, h.team_std AS home_team, a.team_std AS away_team,
+        h.point AS home_point, a.point AS away_point,
+        h.attack_rate AS home_attack_rate, a.attack_rate AS away_attack_rate,
+        h.receive_rate AS home_receive_rate, a.receive_rate AS away_receive_rate,
+        h.bs AS home_bs, a.bs AS away_bs, h.ss AS home_ss, a.ss AS away_ss,
+        h.err AS home_err, a.err AS away_err, h.is_win AS result_win, h.point - a.point AS point_diff,
+        h.score AS score
+    FROM valid v
+    JOIN totals h ON h.pool_id = v.pool_id AND h.game_date = v.game_date AND h.game_num = v.game_num AND h.is_home
+    JOIN totals a ON a.pool_id = v.pool_id AND a.game_date = v.game_date AND a.game_num = v.game_num AND NOT a.is_home
+)
+"""
+
+PAIRED_GAMES_SQL = "WITH " + PAIRED_CTE + r"""
+SELECT pool_id, game_date, game_num, home_team, away_team, home_point, away_point,
+    home_attack_rate, away_attack_rate, home_receive_rate, away_receive_rate,
+    home_bs, away_bs, home_ss, away_ss, home_err, away_err, result_win, point_diff
+FROM paired
+"""
+
+
+def elo_cte(source: str, name: str) -> str:
+    """Elo replay of the games in CTE ``source`` as CTE ``name``, by a recursive CTE.
+
+    Each pool's games are numbered in (game_date, game_num) order; step n
+    carries the pool's ratings as a map after its n-th game. Constants: K 20,
+    initial rating 1500, logistic scale 400.
+    """
+    return rf"""
+{name}_seq AS (
+    SELECT pool_id, game_date, game_num, home_team, away_team, result_win,
+        row_number() OVER (PARTITION BY pool_id ORDER BY game_date, game_num) AS rn
+    FROM {source}
+),
+{name}_steps AS (
+    SELECT pool_id, CAST(0 AS BIGINT) AS rn, MAP([]::VARCHAR[], []::DOUBLE[]) AS ratings,
+        NULL::DATE AS game_date, NULL::BIGINT AS game_num, NULL::VARCHAR AS home_team,
+        NULL::VARCHAR AS away_team, NULL::DOUBLE AS home_elo, NULL::DOUBLE AS away_elo,
+        NULL::DOUBLE AS expected_home, NULL::DOUBLE AS home_change
+    FROM (SELECT DISTINCT pool_id FROM {name}_seq)
+    UNION ALL
+    SELECT pool_id, rn,
+        map_concat(ratings, MAP([home_team, away_team], [h + c, a - c])),
+        game_date, game_num, home_team, away_team, h, a, ex, c
+    FROM (
+        SELECT *, CAST(20.0 AS DOUBLE) * (result_win - ex) AS c FROM (
+            SELECT *, 1.0 / (1.0 + pow(10.0, (a - h) / 400.0)) AS ex FROM (
+                SELECT s.pool_id, s.rn, e.ratings, s.game_date, s.game_num, s.home_team, s.away_team,
+                    s.result_win,
+                    coalesce(e.ratings[s.home_team], CAST(1500.0 AS DOUBLE)) AS h,
+                    coalesce(e.ratings[s.away_team], CAST(1500.0 AS DOUBLE)) AS a
+                FROM {name}_steps e JOIN {name}_seq s ON s.pool_id = e.pool_id AND s.rn = e.rn + 1
+            )
+        )
+    )
+),
+{name} AS (
+    SELECT pool_id, game_date, game_num, home_team, away_team, home_elo, away_elo,
+        expected_home, home_change
+    FROM {name}_steps WHERE rn > 0
+)
+"""
+
+
+PREGAME_ELO_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + elo_cte("paired", "elo") + r"""
+SELECT pool_id, game_date, game_num, home_team, away_team, home_elo, away_elo, expected_home, home_change
+FROM elo
+"""
+
+LEAGUE_RATING_REPLAY_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + elo_cte("paired", "elo") + r""",
+sides AS (
+    SELECT pool_id, home_team AS team_std, game_date, game_num, home_elo + home_change AS elo_after FROM elo
+    UNION ALL
+    SELECT pool_id, away_team, game_date, game_num, away_elo - home_change FROM elo
+)
+SELECT pool_id, team_std, game_date, game_num,
+    row_number() OVER (PARTITION BY pool_id, team_std ORDER BY game_date, game_num) AS seq, elo_after
+FROM sides
+"""
+
+TEAM_RATING_HISTORY_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + elo_cte("paired", "elo") + r""",
+sides AS (
+    SELECT pool_id, home_team AS team_std, game_date, game_num, home_elo AS before,
+        home_elo + home_change AS after FROM elo
+    UNION ALL
+    SELECT pool_id, away_team, game_date, game_num, away_elo, away_elo - home_change FROM elo
+),
+seasons AS (
+    SELECT *, lpad(CAST(year(game_date - INTERVAL 7 MONTH) - 2003 AS VARCHAR), 3, '0') AS season_code
+    FROM sides
+)
+SELECT pool_id, team_std, season_code, count(*) AS games,
+    arg_min(before, (game_date, game_num)) AS elo_start,
+    arg_max(after, (game_date, game_num)) AS elo_end,
+    arg_max(after, (game_date, game_num)) - arg_min(before, (game_date, game_num)) AS elo_change
+FROM seasons GROUP BY ALL
+"""
+
+# Lagged form of every team game (the game itself excluded), before pairing.
+FORM_CTE = r"""
+form AS (
+    SELECT pool_id, game_date, game_num, team_std,
+""" + ",\n".join(
+    f"        avg({m}) OVER (PARTITION BY pool_id, team_std ORDER BY game_date, game_num "
+    f"ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS roll_{m}"
+    for m in ["attack_rate", "bs", "ss", "err", "receive_rate"]
+) + r"""
+    FROM totals
+)
+"""
+
+
+def features_cte(elo: str, name: str) -> str:
+    """Complete feature rows of the games rated in CTE ``elo``, as CTE ``name``."""
+    return rf"""
+{name}_all AS (
+    SELECT e.pool_id, e.game_date, e.game_num, e.home_team, e.away_team,
+        e.home_elo - e.away_elo AS diff_elo,
+        fh.roll_attack_rate - fa.roll_attack_rate AS diff_att,
+        fh.roll_bs - fa.roll_bs AS diff_block,
+        fh.roll_ss - fa.roll_ss AS diff_serve,
+        fh.roll_receive_rate - fa.roll_receive_rate AS diff_recv,
+        fa.roll_err - fh.roll_err AS diff_fault,
+        p.result_win, p.point_diff, p.score
+    FROM {elo} e
+    JOIN paired p ON p.pool_id = e.pool_id AND p.game_date = e.game_date AND p.game_num = e.game_num
+    JOIN form fh ON fh.pool_id = e.pool_id AND fh.game_date = e.game_date AND fh.game_num = e.game_num
+        AND fh.team_std = e.home_team
+    JOIN form fa ON fa.pool_id = e.pool_id AND fa.game_date = e.game_date AND fa.game_num = e.game_num
+        AND fa.team_std = e.away_team
+),
+{name} AS (
+    SELECT * FROM {name}_all
+    WHERE diff_elo IS NOT NULL AND diff_att IS NOT NULL AND diff_block IS NOT NULL
+        AND diff_serve IS NOT NULL AND diff_recv IS NOT NULL AND diff_fault IS NOT NULL
+)
+"""
+
+
+TRAINING_FEATURES_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + FORM_CTE + "," + elo_cte("paired", "elo") + \
+    "," + features_cte("elo", "feats") + r"""
+SELECT pool_id, game_date, game_num, home_team, away_team, diff_elo, diff_att, diff_block,
+    diff_serve, diff_recv, diff_fault, result_win, point_diff
+FROM feats
+"""
+
+COMPLETE_MATCHUPS_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + FORM_CTE + "," + elo_cte("paired", "elo") + \
+    "," + features_cte("elo", "feats") + r"""
+SELECT p.pool_id, count(*) AS paired, count(f.pool_id) AS complete, count(*) - count(f.pool_id) AS dropped
+FROM paired p LEFT JOIN feats f
+    ON f.pool_id = p.pool_id AND f.game_date = p.game_date AND f.game_num = p.game_num
+GROUP BY p.pool_id
+"""
+
+# The stored 'current' model: scaled features, weights read from model_coefs by name.
+CURRENT_MODEL_CTE = r"""
+cm AS (SELECT DISTINCT ON (feature) * FROM model_coefs WHERE model = 'current'),
+mw AS (
+    SELECT
+""" + ",\n".join(
+    f"        max(CASE WHEN feature = '{f}' THEN mean END) AS mean_{f}, "
+    f"max(CASE WHEN feature = '{f}' THEN scale END) AS scale_{f}, "
+    f"max(CASE WHEN feature = '{f}' THEN win_weight END) AS w_{f}, "
+    f"max(CASE WHEN feature = '{f}' THEN margin_weight END) AS m_{f}"
+    for f in ["diff_elo", "diff_att", "diff_block", "diff_serve", "diff_recv", "diff_fault"]
+) + r""",
+        max(win_intercept) AS w0, max(margin_intercept) AS m0
+    FROM cm
+)
+"""
+
+
+def scored_cte(feats: str, name: str) -> str:
+    """Rows of CTE ``feats`` with the stored model's prob_home and pred_diff, as CTE ``name``."""
+    fs = ["diff_elo", "diff_att", "diff_block", "diff_serve", "diff_recv", "diff_fault"]
+    z = {f: f"(({f} - mean_{f}) / scale_{f})" for f in fs}
+    win = " + ".join(f"w_{f} * {z[f]}" for f in fs)
+    margin = " + ".join(f"m_{f} * {z[f]}" for f in fs)
+    return rf"""
+{name}_parts AS (
+    SELECT *, list_transform(string_split(score, ':'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS p
+    FROM {feats}, mw
+),
+{name} AS (
+    SELECT pool_id, game_date, game_num, home_team, away_team,
+        1.0 / (1.0 + exp(-(w0 + {win}))) AS prob_home,
+        m0 + {margin} AS pred_diff,
+        result_win, point_diff,
+        CASE WHEN coalesce({SCORE_FIELDS}, false) THEN CAST(p[1] AS INT) - CAST(p[2] AS INT) END AS real_set_diff,
+        CASE WHEN coalesce({SCORE_FIELDS}, false) THEN CAST(p[1] AS INT) + CAST(p[2] AS INT) = 5 END AS is_full_set
+    FROM {name}_parts
+)
+"""
+
+
+SCORE_MATCHUPS_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + FORM_CTE + "," + elo_cte("paired", "elo") + \
+    "," + features_cte("elo", "feats") + "," + CURRENT_MODEL_CTE + "," + scored_cte("feats", "scored") + r"""
+SELECT pool_id, game_date, game_num, home_team, away_team, prob_home, pred_diff, result_win, point_diff,
+    real_set_diff
+FROM scored
+"""
+
+# The backtests replay ratings on games with a valid set score only.
+BACKTEST_CTE = "WITH RECURSIVE " + PAIRED_CTE + r""",
+paired_valid AS (
+    SELECT * FROM (
+        SELECT *, list_transform(string_split(score, ':'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS p
+        FROM paired
+    ) WHERE coalesce(""" + SCORE_FIELDS + r""", false)
+),
+""" + FORM_CTE + "," + elo_cte("paired_valid", "belo") + "," + features_cte("belo", "bfeats") + "," + \
+    CURRENT_MODEL_CTE + "," + scored_cte("bfeats", "bscored") + r""",
+divs AS (SELECT pool_id, team_std, min(division) AS division FROM team_aliases GROUP BY ALL),
+backtest AS (
+    SELECT s.pool_id, s.game_date, s.game_num, s.home_team, s.away_team,
+        coalesce(d.division, 'Unknown') AS division, s.prob_home, s.pred_diff, s.result_win,
+        s.real_set_diff, s.is_full_set
+    FROM bscored s LEFT JOIN divs d ON d.pool_id = s.pool_id AND d.team_std = s.home_team
+),
+picked AS (
+    SELECT *, prob_home > 0.5 AS winner_is_home,
+        CASE WHEN prob_home > 0.5 THEN home_team ELSE away_team END AS winner,
+        CASE WHEN prob_home > 0.5 THEN away_team ELSE home_team END AS loser,
+        CASE WHEN prob_home > 0.5 THEN prob_home ELSE 1.0 - prob_home END AS p_win
+    FROM backtest
+)
+"""
+
+BACKTEST_SCORED_SQL = BACKTEST_CTE + r"""
+SELECT pool_id, game_date, game_num, home_team, away_team, division, prob_home, pred_diff, result_win,
+    real_set_diff, is_full_set
+FROM backtest
+"""
+
+PICK_WINNER_SQL = BACKTEST_CTE + r"""
+SELECT pool_id, game_date, game_num, winner, loser, winner_is_home, p_win,
+    CASE WHEN winner_is_home THEN result_win = 1 ELSE result_win = 0 END AS correct
+FROM picked
+"""
+
+MODEL_CONFLICTS_SQL = BACKTEST_CTE + r"""
+SELECT pool_id, game_date, game_num, winner_is_home, pred_diff,
+    (winner_is_home AND pred_diff < 0) OR (NOT winner_is_home AND pred_diff > 0) AS conflict,
+    CASE WHEN (winner_is_home AND pred_diff < 0) OR (NOT winner_is_home AND pred_diff > 0)
+         THEN 'pass' ELSE 'bet' END AS action
+FROM picked
+"""
+
+BACKTEST_COHORTS_SQL = BACKTEST_CTE + r"""
+SELECT division, count(*) AS games,
+    count(*) FILTER (WHERE prob_home > 0.5) AS prob_favourites,
+    count(*) FILTER (WHERE pred_diff > 0) AS margin_favourites,
+    count(*) FILTER (WHERE is_full_set) AS five_set,
+    count(*) FILTER (WHERE result_win = 1) AS home_wins
+FROM backtest GROUP BY division
+"""
+
+PROBABILITY_CALIBRATION_SQL = BACKTEST_CTE + r""",
+binned AS (
+    SELECT *, CASE WHEN prob_home > 0.5 AND prob_home <= 0.55 THEN 0.5
+                   WHEN prob_home > 0.55 AND prob_home <= 0.6 THEN 0.55
+                   WHEN prob_home > 0.6 AND prob_home <= 0.65 THEN 0.6
+                   WHEN prob_home > 0.65 AND prob_home <= 0.7 THEN 0.65
+                   WHEN prob_home > 0.7 AND prob_home <= 1.0 THEN 0.7 END AS lo
+    FROM backtest WHERE prob_home > 0.5 AND division <> 'Unknown'
+),
+agg AS (
+    SELECT division, CAST(lo AS DOUBLE) AS bin_lo, count(*) AS games,
+        100.0 * count(*) FILTER (WHERE result_win = 1) / count(*) AS win_pct
+    FROM binned WHERE lo IS NOT NULL GROUP BY ALL
 )
-SELECT h.pool_id, h.game_date, h.game_num, h.team_std AS home_team, a.team_std AS away_team,
-    h.point AS home_point, a.point AS away_point,
-    h.attack_rate AS home_attack_rate, a.attack_rate AS away_attack_rate,
-    h.receive_rate AS home_receive_rate, a.receive_rate AS away_receive_rate,
-    h.bs AS home_bs, a.bs AS away_bs, h.ss AS home_ss, a.ss AS away_ss,
-    h.err AS home_err, a.err AS away_err, h.is_win AS result_win, h.point - a.point AS point_diff
-FROM valid v
-JOIN totals h ON h.pool_id = v.pool_id AND h.game_date = v.game_date AND h.game_num = v.game_num AND h.is_home
-JOIN totals a ON a.pool_id = v.pool_id AND a.game_date = v.game_date AND a.game_num = v.game_num AND NOT a.is_home
+SELECT division, bin_lo,
+    CAST(CASE bin_lo WHEN 0.5 THEN 0.55 WHEN 0.55 THEN 0.6 WHEN 0.6 THEN 0.65 WHEN 0.65 THEN 0.7 ELSE 1.0 END AS DOUBLE) AS bin_hi,
+    games, CAST(win_pct AS DOUBLE) AS win_pct, CAST(100.0 - win_pct AS DOUBLE) AS loss_pct,
+    CASE WHEN win_pct >= 70 THEN 'safe' WHEN win_pct >= 55 THEN 'caution' ELSE 'danger' END AS status
+FROM agg
 """
 
 DISTINCT_TEAMS_SQL = "WITH " + TOTALS_CTE + r"""
