@@ -311,82 +311,6 @@ SELECT pool_id, game_date, game_num, home_team, away_team, prob_home, pred_diff,
 FROM scored
 """
 
-# The backtests replay ratings on games with a valid set score only.
-BACKTEST_CTE = "WITH RECURSIVE " + PAIRED_CTE + r""",
-paired_valid AS (
-    SELECT * FROM (
-        SELECT *, list_transform(string_split(score, ':'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS p
-        FROM paired
-    ) WHERE coalesce(""" + SCORE_FIELDS + r""", false)
-),
-""" + FORM_CTE + "," + elo_cte("paired_valid", "belo") + "," + features_cte("belo", "bfeats") + "," + \
-    CURRENT_MODEL_CTE + "," + scored_cte("bfeats", "bscored") + r""",
-divs AS (SELECT pool_id, team_std, min(division) AS division FROM team_aliases GROUP BY ALL),
-backtest AS (
-    SELECT s.pool_id, s.game_date, s.game_num, s.home_team, s.away_team,
-        coalesce(d.division, 'Unknown') AS division, s.prob_home, s.pred_diff, s.result_win,
-        s.real_set_diff, s.is_full_set
-    FROM bscored s LEFT JOIN divs d ON d.pool_id = s.pool_id AND d.team_std = s.home_team
-),
-picked AS (
-    SELECT *, prob_home > 0.5 AS winner_is_home,
-        CASE WHEN prob_home > 0.5 THEN home_team ELSE away_team END AS winner,
-        CASE WHEN prob_home > 0.5 THEN away_team ELSE home_team END AS loser,
-        CASE WHEN prob_home > 0.5 THEN prob_home ELSE 1.0 - prob_home END AS p_win
-    FROM backtest
-)
-"""
-
-BACKTEST_SCORED_SQL = BACKTEST_CTE + r"""
-SELECT pool_id, game_date, game_num, home_team, away_team, division, prob_home, pred_diff, result_win,
-    real_set_diff, is_full_set
-FROM backtest
-"""
-
-PICK_WINNER_SQL = BACKTEST_CTE + r"""
-SELECT pool_id, game_date, game_num, winner, loser, winner_is_home, p_win,
-    CASE WHEN winner_is_home THEN result_win = 1 ELSE result_win = 0 END AS correct
-FROM picked
-"""
-
-MODEL_CONFLICTS_SQL = BACKTEST_CTE + r"""
-SELECT pool_id, game_date, game_num, winner_is_home, pred_diff,
-    (winner_is_home AND pred_diff < 0) OR (NOT winner_is_home AND pred_diff > 0) AS conflict,
-    CASE WHEN (winner_is_home AND pred_diff < 0) OR (NOT winner_is_home AND pred_diff > 0)
-         THEN 'pass' ELSE 'bet' END AS action
-FROM picked
-"""
-
-BACKTEST_COHORTS_SQL = BACKTEST_CTE + r"""
-SELECT division, count(*) AS games,
-    count(*) FILTER (WHERE prob_home > 0.5) AS prob_favourites,
-    count(*) FILTER (WHERE pred_diff > 0) AS margin_favourites,
-    count(*) FILTER (WHERE is_full_set) AS five_set,
-    count(*) FILTER (WHERE result_win = 1) AS home_wins
-FROM backtest GROUP BY division
-"""
-
-PROBABILITY_CALIBRATION_SQL = BACKTEST_CTE + r""",
-binned AS (
-    SELECT *, CASE WHEN prob_home > 0.5 AND prob_home <= 0.55 THEN 0.5
-                   WHEN prob_home > 0.55 AND prob_home <= 0.6 THEN 0.55
-                   WHEN prob_home > 0.6 AND prob_home <= 0.65 THEN 0.6
-                   WHEN prob_home > 0.65 AND prob_home <= 0.7 THEN 0.65
-                   WHEN prob_home > 0.7 AND prob_home <= 1.0 THEN 0.7 END AS lo
-    FROM backtest WHERE prob_home > 0.5 AND division <> 'Unknown'
-),
-agg AS (
-    SELECT division, CAST(lo AS DOUBLE) AS bin_lo, count(*) AS games,
-        100.0 * count(*) FILTER (WHERE result_win = 1) / count(*) AS win_pct
-    FROM binned WHERE lo IS NOT NULL GROUP BY ALL
-)
-SELECT division, bin_lo,
-    CAST(CASE bin_lo WHEN 0.5 THEN 0.55 WHEN 0.55 THEN 0.6 WHEN 0.6 THEN 0.65 WHEN 0.65 THEN 0.7 ELSE 1.0 END AS DOUBLE) AS bin_hi,
-    games, CAST(win_pct AS DOUBLE) AS win_pct, CAST(100.0 - win_pct AS DOUBLE) AS loss_pct,
-    CASE WHEN win_pct >= 70 THEN 'safe' WHEN win_pct >= 55 THEN 'caution' ELSE 'danger' END AS status
-FROM agg
-"""
-
 DISTINCT_TEAMS_SQL = "WITH " + TOTALS_CTE + r"""
 SELECT pool_id, team_std, 1500.0 AS initial_elo, min(game_date) AS first_date, max(game_date) AS last_date
 FROM totals GROUP BY ALL
