@@ -218,3 +218,48 @@ SELECT pool_id, game_date, game_num,
          ELSE ['pass_winner', 'loser_plus_1_5', 'over'] END AS advice
 FROM picked
 """
+
+CALIBRATION_BY_SEASON_SQL = BACKTEST_CTE + r""",
+binned AS (
+    SELECT *, lpad(CAST(year(game_date - INTERVAL 7 MONTH) - 2003 AS VARCHAR), 3, '0') AS season_code,
+        """ + bin_case("prob_home", [0.5, 0.55, 0.6, 0.65, 0.7, 1.0]) + r""" AS lo
+    FROM backtest WHERE prob_home > 0.5 AND division <> 'Unknown'
+),
+agg AS (
+    SELECT season_code, division, lo, count(*) AS games,
+        100.0 * count(*) FILTER (WHERE result_win = 1) / count(*) AS win_pct
+    FROM binned WHERE lo IS NOT NULL GROUP BY ALL
+)
+SELECT season_code, division, CAST(lo AS DOUBLE) AS bin_lo,
+    CAST(""" + upper_case("lo", [0.5, 0.55, 0.6, 0.65, 0.7, 1.0]) + r""" AS DOUBLE) AS bin_hi,
+    games, CAST(win_pct AS DOUBLE) AS win_pct, CAST(100.0 - win_pct AS DOUBLE) AS loss_pct,
+    CASE WHEN win_pct >= 70 THEN 'safe' WHEN win_pct >= 55 THEN 'caution' ELSE 'danger' END AS status
+FROM agg
+"""
+
+GUIDANCE_OUTCOMES_SQL = BACKTEST_CTE + r""",
+banded AS (
+    SELECT division,
+        CASE WHEN division = 'Male' THEN
+            CASE WHEN p_win < 0.65 THEN '3:2' WHEN abs(pred_diff) >= 10 THEN '3:0'
+                 WHEN abs(pred_diff) >= 7 THEN '3:1' ELSE '3:2' END
+        ELSE CASE WHEN abs(pred_diff) >= 10 THEN '3:0' WHEN abs(pred_diff) >= 5 THEN '3:0 or 3:1'
+                  ELSE '3:2' END END AS expected_score,
+        CASE WHEN division = 'Male' THEN
+            CASE WHEN p_win < 0.65 THEN 'very high' WHEN abs(pred_diff) >= 10 THEN 'low'
+                 WHEN abs(pred_diff) >= 7 THEN 'medium' ELSE 'high' END
+        ELSE CASE WHEN abs(pred_diff) >= 10 THEN 'very low' WHEN abs(pred_diff) >= 5 THEN 'low'
+                  ELSE 'medium' END END AS risk,
+        CASE WHEN winner_is_home THEN real_set_diff ELSE -real_set_diff END AS margin,
+        coalesce(is_full_set, false) AS five
+    FROM picked
+)
+SELECT division, expected_score, risk, count(*) AS games,
+    CAST(100.0 * count(*) FILTER (WHERE margin > 0) / count(*) AS DOUBLE) AS favourite_win_pct,
+    CAST(100.0 * count(*) FILTER (WHERE margin < 0) / count(*) AS DOUBLE) AS upset_pct,
+    CAST(100.0 * count(*) FILTER (WHERE margin >= 2) / count(*) AS DOUBLE) AS minus_1_5_pct,
+    CAST(100.0 * count(*) FILTER (WHERE margin >= 3) / count(*) AS DOUBLE) AS minus_2_5_pct,
+    CAST(100.0 * count(*) FILTER (WHERE margin <= 1) / count(*) AS DOUBLE) AS plus_1_5_pct,
+    CAST(100.0 * count(*) FILTER (WHERE five) / count(*) AS DOUBLE) AS five_set_pct
+FROM banded GROUP BY ALL
+"""
