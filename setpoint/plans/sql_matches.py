@@ -362,3 +362,22 @@ SELECT game_date,
     count(*) AS lines
 FROM box_lines GROUP BY game_date
 """
+
+TRAINING_FEATURES_WITH_REST_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + FORM_CTE + "," + \
+    elo_cte("paired", "elo") + "," + features_cte("elo", "feats") + r""",
+sides AS (
+    SELECT pool_id, game_date, game_num, home_team AS team_std, true AS is_home FROM paired
+    UNION ALL
+    SELECT pool_id, game_date, game_num, away_team, false FROM paired
+),
+rest AS (
+    SELECT *, CAST(least(coalesce(datediff('day',
+        lag(game_date) OVER (PARTITION BY pool_id, team_std ORDER BY game_date, game_num), game_date), 4), 14)
+        AS INT) AS rest
+    FROM sides
+)
+SELECT f.pool_id, f.game_date, f.game_num, h.rest AS home_rest, a.rest AS away_rest, h.rest - a.rest AS diff_rest
+FROM feats f
+JOIN rest h ON h.pool_id = f.pool_id AND h.game_date = f.game_date AND h.game_num = f.game_num AND h.is_home
+JOIN rest a ON a.pool_id = f.pool_id AND a.game_date = f.game_date AND a.game_num = f.game_num AND NOT a.is_home
+"""
