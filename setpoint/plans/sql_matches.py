@@ -6,32 +6,41 @@ the tests run it next to the Spark job and compare the results. The shared
 once, in SQL terms.
 """
 
-# Team-name map: every distinct (pool_id, name) of the player lines.
-NAME_MAP_CTE = r"""
-names AS (
-    SELECT DISTINCT pool_id, name FROM (
-        SELECT pool_id, tsname AS name FROM box_lines
-        UNION ALL SELECT pool_id, home_team FROM box_lines
-        UNION ALL SELECT pool_id, away_team FROM box_lines
-    )
+def name_map_cte(names_sql: str, prefix: str = "") -> str:
+    """Map every distinct (pool_id, name) of ``names_sql`` to its standard code.
+
+    CTEs are named with ``prefix`` so several maps can live in one statement;
+    the last one is ``{prefix}name_map``.
+    """
+    return rf"""
+{prefix}names AS (
+    SELECT DISTINCT pool_id, name FROM ({names_sql})
 ),
-cleaned AS (
-    SELECT pool_id, name, replace(upper(name), ' ', '') AS c FROM names
+{prefix}cleaned AS (
+    SELECT pool_id, name, replace(upper(name), ' ', '') AS c FROM {prefix}names
 ),
-matched AS (
+{prefix}matched AS (
     SELECT pool_id, name, team_std FROM (
         SELECT n.pool_id, n.name, a.team_std,
                row_number() OVER (PARTITION BY n.pool_id, n.name ORDER BY a.rule_order, a.alias_id) AS rk
-        FROM cleaned n JOIN team_aliases a ON a.pool_id = n.pool_id AND contains(n.c, a.alias)
+        FROM {prefix}cleaned n JOIN team_aliases a ON a.pool_id = n.pool_id AND contains(n.c, a.alias)
     ) WHERE rk = 1
 ),
-name_map AS (
+{prefix}name_map AS (
     SELECT c.pool_id, c.name,
            CASE WHEN c.name IS NULL THEN '' ELSE coalesce(m.team_std, c.c) END AS team_std
-    FROM cleaned c LEFT JOIN matched m ON m.pool_id = c.pool_id AND m.name = c.name
+    FROM {prefix}cleaned c LEFT JOIN {prefix}matched m ON m.pool_id = c.pool_id AND m.name = c.name
 )
 """
 
+
+# Team-name map: every distinct (pool_id, name) of the player lines.
+NAME_MAP_CTE = name_map_cte(
+    "SELECT pool_id, tsname AS name FROM box_lines "
+    "UNION ALL SELECT pool_id, home_team FROM box_lines "
+    "UNION ALL SELECT pool_id, away_team FROM box_lines"
+)
+
 # Player lines with parsed keys, repaired counters and team codes.
 LINES_CTE = NAME_MAP_CTE + r""",
 trimmed AS (
