@@ -112,7 +112,8 @@ SELECT pool_id, game_date, game_num, team_std,
     for m in ["attack_rate", "bs", "ss", "err", "receive_rate"]
 ) + "\nFROM totals"
 
-PAIRED_CTE = TOTALS_CTE + r""",
+# Valid games (one home and one away team row) from the team games in ``totals``.
+PAIRED_TAIL = r"""
 valid AS (
     SELECT pool_id, game_date, game_num FROM totals
     GROUP BY ALL HAVING count(*) = 2 AND count(*) FILTER (WHERE is_home) = 1
@@ -131,6 +132,8 @@ paired AS (
 )
 """
 
+PAIRED_CTE = TOTALS_CTE + "," + PAIRED_TAIL
+
 PAIRED_GAMES_SQL = "WITH " + PAIRED_CTE + r"""
 SELECT pool_id, game_date, game_num, home_team, away_team, home_point, away_point,
     home_attack_rate, away_attack_rate, home_receive_rate, away_receive_rate,
@@ -230,8 +233,12 @@ form AS (
 """
 
 
-def features_cte(elo: str, name: str) -> str:
-    """Complete feature rows of the games rated in CTE ``elo``, as CTE ``name``."""
+def features_cte(elo: str, name: str, paired: str = "paired", form: str = "form") -> str:
+    """Complete feature rows of the games rated in CTE ``elo``, as CTE ``name``.
+
+    ``paired`` and ``form`` name the CTEs holding the paired games and the
+    lagged form of the same team games.
+    """
     return rf"""
 {name}_all AS (
     SELECT e.pool_id, e.game_date, e.game_num, e.home_team, e.away_team,
@@ -243,10 +250,10 @@ def features_cte(elo: str, name: str) -> str:
         fa.roll_err - fh.roll_err AS diff_fault,
         p.result_win, p.point_diff, p.score
     FROM {elo} e
-    JOIN paired p ON p.pool_id = e.pool_id AND p.game_date = e.game_date AND p.game_num = e.game_num
-    JOIN form fh ON fh.pool_id = e.pool_id AND fh.game_date = e.game_date AND fh.game_num = e.game_num
+    JOIN {paired} p ON p.pool_id = e.pool_id AND p.game_date = e.game_date AND p.game_num = e.game_num
+    JOIN {form} fh ON fh.pool_id = e.pool_id AND fh.game_date = e.game_date AND fh.game_num = e.game_num
         AND fh.team_std = e.home_team
-    JOIN form fa ON fa.pool_id = e.pool_id AND fa.game_date = e.game_date AND fa.game_num = e.game_num
+    JOIN {form} fa ON fa.pool_id = e.pool_id AND fa.game_date = e.game_date AND fa.game_num = e.game_num
         AND fa.team_std = e.away_team
 ),
 {name} AS (
@@ -390,3 +397,20 @@ FROM feats f
 JOIN rest h ON h.pool_id = f.pool_id AND h.game_date = f.game_date AND h.game_num = f.game_num AND h.is_home
 JOIN rest a ON a.pool_id = f.pool_id AND a.game_date = f.game_date AND a.game_num = f.game_num AND NOT a.is_home
 """
+
+# The division replay keeps only team games of the division's teams, before pairing.
+DIVISION_BACKTEST_ELO_SQL = "WITH RECURSIVE " + PAIRED_CTE + "," + FORM_CTE + "," + \
+    elo_cte("paired", "elo") + "," + features_cte("elo", "feats") + r""",
+divs AS (SELECT pool_id, team_std, min(division) AS division FROM team_aliases GROUP BY ALL),
+dtotals AS (
+    SELECT t.* FROM totals t LEFT JOIN divs d ON d.pool_id = t.pool_id AND d.team_std = t.team_std
+    WHERE coalesce(d.division, 'Unknown') = 'Male'
+),
+""" + PAIRED_TAIL.replace("totals", "dtotals").replace("valid", "dvalid").replace("paired", "dpaired") + \
+    "," + FORM_CTE.replace("form AS", "dform AS").replace("FROM totals", "FROM dtotals") + "," + \
+    elo_cte("dpaired", "delo") + "," + features_cte("delo", "dfeats", paired="dpaired", form="dform") + r"""
+SELECT d.pool_id, d.game_date, d.game_num, d.diff_elo, f.diff_elo AS diff_elo_all
+FROM dfeats d
+LEFT JOIN feats f ON f.pool_id = d.pool_id AND f.game_date = d.game_date AND f.game_num = d.game_num
+"""
+
