@@ -167,7 +167,7 @@ SELECT game_date, season, home_team, away_team, tsname, pname, position, point,
 FROM box_lines
 """
 
-SCHEDULE_REFRESH_SQL = r"""
+SCHEDULE_CTE = r"""
 WITH usable AS (
     SELECT *, row_number() OVER (PARTITION BY pool_id, season_code
                                  ORDER BY fetched_at DESC, feed_id DESC) AS rk
@@ -232,6 +232,19 @@ kept AS (
         f.place, f.spectators, f.gstime, f.sptime, f.referee
     FROM fixture_store f
     WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.pool_id = f.pool_id AND w.season_code = f.seasonCode)
+),
+stored AS (
+    SELECT f.pool_id, f.seasonCode AS season_code, f.gdate, f.gnum, f.leagueCode AS league_code,
+        f.round, f.gender, f.hname, f.aname, f.score,
+        f.hs1point, f.hs2point, f.hs3point, f.hs4point, f.hs5point,
+        f.as1point, f.as2point, f.as3point, f.as4point, f.as5point,
+        f.place, f.spectators, f.gstime, f.sptime, f.referee
+    FROM fixture_store f
 )
-SELECT * FROM kept UNION ALL SELECT * FROM fresh
 """
+
+# Refreshed seasons replace the stored rows of their pool and season.
+SCHEDULE_REFRESH_SQL = SCHEDULE_CTE + "SELECT * FROM kept UNION ALL SELECT * FROM fresh"
+
+# Appending keeps every stored row and adds every refreshed one.
+FIXTURE_APPEND_SQL = SCHEDULE_CTE + "SELECT * FROM stored UNION ALL SELECT * FROM fresh"
