@@ -125,3 +125,17 @@ def test_changing_a_game_never_changes_its_own_or_earlier_features(spark, sf01):
     other_pools = merged[~same_pool]
     for f in FEATURES:
         assert (other_pools[f] - other_pools[f + "_new"]).abs().max() < 1e-12, f
+
+
+def test_season_start_rating_is_previous_season_end(spark, sf01):
+    rows = matches.team_rating_history(spark, sf01).toPandas().sort_values(["pool_id", "team_std", "season_code"])
+    checked = 0
+    for _, g in rows.groupby(["pool_id", "team_std"]):
+        ends = g.elo_end.tolist()
+        starts = g.elo_start.tolist()
+        for prev_end, start in zip(ends, starts[1:]):
+            assert abs(prev_end - start) < 1e-9
+            checked += 1
+    assert checked > 0
+    first = rows.groupby(["pool_id", "team_std"]).head(1)
+    assert (abs(first.elo_start - 1500.0) < 1e-9).all()
