@@ -46,3 +46,18 @@ def test_folds_are_contiguous_and_balanced(spark):
                                 F.col("id").alias("game_num"), F.lit(1).alias("pool_id"))
     folds = [r["fold"] for r in with_folds(df).orderBy("game_num").collect()]
     assert folds == [0] * 5 + [1] * 5 + [2] * 5 + [3] * 4 + [4] * 4
+
+
+def test_numbering_ignores_partition_count(spark, sf01):
+    from setpoint.plans import ingest
+
+    def numbered():
+        return sorted(tuple(r) for r in ingest.chronological_order(spark, sf01).collect())
+
+    base = numbered()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = numbered()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert base == other and len(base) > 0
