@@ -12,7 +12,7 @@ from setpoint.operators import features as feat
 from setpoint.operators import fitting as fit
 from setpoint.operators.scoring import LinearModel, load_linear_model, score_with
 from setpoint.plans.common import as_date, table, totals_from_archive
-from setpoint.sources.model_store import load_model_table, save_model_table
+from setpoint.sources.model_store import save_model_table
 from setpoint.sources.workspace import write_and_reload
 
 FEATURES = feat.FEATURES

@@ -16,7 +16,7 @@ from setpoint.operators.ingest import flatten_players, typed_box_lines
 from setpoint.operators.market import best_prices, usable_quotes
 from setpoint.operators.pairing import pair_sides
 from setpoint.operators.scoring import load_linear_model, score_with
-from setpoint.operators.teams import FORM_METRICS, distinct_teams, team_game_totals, with_home_division
+from setpoint.operators.teams import distinct_teams, team_game_totals, with_home_division
 from setpoint.plans.common import DEFAULT_AS_OF, as_date, table
 from setpoint.sources.workspace import cut_lineage, write_and_reload
 
