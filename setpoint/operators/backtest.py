@@ -95,8 +95,10 @@ def f1_sweep(rows: DataFrame, candidates: Sequence[float], predict, actual: Colu
     """Best threshold by F1 per group, in one aggregation over all candidates.
 
     ``predict(t)`` builds the predicted-positive condition for candidate ``t``.
-    The best has the highest F1 above 0, ties to the lowest candidate; groups
-    where no candidate beats 0 get no row here (the caller fills its default).
+    One row per group that has rows: ``games`` (its row count, taken from the
+    same aggregation, so ``rows`` is computed once), and the best ``cutoff``
+    and its ``f1``: the highest F1 above 0, ties to the lowest candidate, or
+    null for both when no candidate beats 0 (the caller fills its default).
     """
     t = F.col("_t")
     exploded = rows.select(
@@ -108,14 +110,17 @@ def f1_sweep(rows: DataFrame, candidates: Sequence[float], predict, actual: Colu
         F.count_if(pred & F.col("_y")).alias("tp"),
         F.count_if(pred & ~F.col("_y")).alias("fp"),
         F.count_if(~pred & F.col("_y")).alias("fn"),
+        F.count("*").alias("games"),
     )
     denom = F.lit(2) * F.col("tp") + F.col("fp") + F.col("fn")
     f1 = F.when(denom > 0, (F.lit(2.0) * F.col("tp")) / denom).otherwise(F.lit(0.0))
-    scored = counts.withColumn("f1", f1).where(F.col("f1") > 0)
-    w = Window.partitionBy(*by).orderBy(F.col("f1").desc(), F.col("_t").asc()) if by else \
-        Window.orderBy(F.col("f1").desc(), F.col("_t").asc())
-    return scored.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).select(
-        *by, F.col("_t").alias("cutoff"), "f1"
+    scored = counts.withColumn("f1", f1)
+    order = [F.col("f1").desc(), F.col("_t").asc()]
+    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+    best = scored.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
+    beats = F.col("f1") > 0
+    return best.select(
+        *by, "games", F.when(beats, F.col("_t")).alias("cutoff"), F.when(beats, F.col("f1")).alias("f1"),
     )
 
 

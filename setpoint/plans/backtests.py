@@ -92,12 +92,11 @@ def probability_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     rows = scored_backtest(spark, folder).where(
         (F.col("prob_home") > 0.5) & (F.col("division") != "Unknown")
     )
-    games = rows.groupBy("division").agg(F.count("*").alias("games"))
     best = bt.f1_sweep(
         rows.select("division", "prob_home", "result_win"), bt.PROBABILITY_CANDIDATES,
         lambda t: F.col("prob_home") >= t, F.col("result_win") == 1, by=["division"],
     )
-    return games.join(best, "division", "left").select(
+    return best.select(
         "division",
         F.coalesce("cutoff", F.lit(0.5)).alias("cutoff"),
         F.coalesce("f1", F.lit(0.0)).alias("f1"),
@@ -106,16 +105,13 @@ def probability_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _margin_cutoff(spark: SparkSession, folder: str, candidates, predict, positive) -> DataFrame:
-    rows = scored_backtest(spark, folder).where(F.col("pred_diff") > 0).select(
-        F.lit(1).alias("_all"), "pred_diff", "real_set_diff"
-    )
-    # A global aggregate yields its one row even for an empty cohort.
-    games = rows.agg(F.count("*").alias("games")).withColumn("_all", F.lit(1))
-    best = bt.f1_sweep(rows, candidates, predict, positive, by=["_all"], cutoff_type="int")
-    return games.join(best, "_all", "left").select(
-        F.coalesce("cutoff", F.lit(0)).alias("cutoff"),
-        F.coalesce("f1", F.lit(0.0)).alias("f1"),
-        "games",
+    rows = scored_backtest(spark, folder).where(F.col("pred_diff") > 0).select("pred_diff", "real_set_diff")
+    best = bt.f1_sweep(rows, candidates, predict, positive, cutoff_type="int")
+    # A global aggregate over the at most one sweep row yields one row even for an empty cohort.
+    return best.agg(
+        F.coalesce(F.max("cutoff"), F.lit(0)).alias("cutoff"),
+        F.coalesce(F.max("f1"), F.lit(0.0)).alias("f1"),
+        F.coalesce(F.max("games"), F.lit(0)).cast("bigint").alias("games"),
     )
 
 
