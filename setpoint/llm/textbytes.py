@@ -129,11 +129,22 @@ def split_words(chunk: TextChunk, separators: np.ndarray = SEPARATORS, lower: bo
     return Words(starts, ends, hashes, np.searchsorted(starts, chunk.bounds))
 
 
-def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words inside one text, and the word each starts at."""
-    n = len(words.hashes)
-    if n < size:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    lasts = np.repeat(words.bounds[1:], np.diff(words.bounds))
-    starts = np.flatnonzero(np.arange(n) + size <= lasts)
-    return run_hashes(prefix_hashes(words.hashes), starts, starts + size), starts
+def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of each text's ``size``-word shingles, end to end, and where each set starts.
+
+    A text with fewer words has one shingle, all its words; one without words has none.
+    """
+    sums, sets = prefix_hashes(words.hashes), []
+    for a, b in zip(words.bounds, words.bounds[1:]):
+        starts = np.arange(a, max(b - size, a) + 1) if b > a else np.zeros(0, dtype=np.int64)
+        sets.append(np.unique(run_hashes(sums, starts, np.minimum(starts + size, b))))
+    return (np.concatenate(sets) if sets else np.zeros(0, dtype=np.uint64),
+            np.cumsum([0, *map(len, sets)]))
+
+
+def minwise(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """``count`` MinHash values for each stretch of hashes that begins at ``starts`` (none empty)."""
+    out = np.empty((len(starts), count), dtype=np.uint64)
+    for i, factor in enumerate(mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)):
+        out[:, i] = np.minimum.reduceat(hashes * factor, starts)
+    return out
