@@ -23,8 +23,10 @@ from setpoint.sources.workspace import write_and_reload
 
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
-TREES, DEPTH = 16, 4
-SIGNATURE = TREES * DEPTH
+#: Trees, and the tokens that each level of a tree branches by: few groups need the second.
+TREES, LEVELS = 16, (1, 3)
+TREE_TOKENS = sum(LEVELS)
+SIGNATURE = TREES * TREE_TOKENS
 NODE_DOCUMENTS = 200
 #: Estimated similarity from which a pair is proposed: four standard errors below the threshold.
 SLACK = 4 * (0.8 * 0.2 / SIGNATURE) ** 0.5
@@ -59,10 +61,12 @@ def signatures(column: pa.Array) -> np.ndarray:
 
 
 def branch(rows: DataFrame, level: int) -> DataFrame:
-    """Move documents to the child node that their token at this level of the tree names.
+    """Move documents to the child node that their tokens at this level of the tree name.
 
     At the top, rows have a document and its signature, and enter every tree.
     """
+    first = sum(LEVELS[:level])
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = signatures(batch.column("signature")).astype(np.uint64)
@@ -70,13 +74,15 @@ def branch(rows: DataFrame, level: int) -> DataFrame:
             if level:
                 tree = batch.column("tree").to_numpy()
                 nodes = batch.column("node").to_numpy().view(np.uint64)
-                tokens = tokens[np.arange(len(tree)), tree * DEPTH + level]
+                row, at = np.arange(len(tree)), tree * TREE_TOKENS + first
             else:
                 tree = np.tile(np.arange(TREES, dtype=np.int32), len(docs))
                 nodes, docs = mix(tree.astype(np.uint64) + np.uint64(1)), np.repeat(docs, TREES)
-                tokens = tokens[:, ::DEPTH].ravel()
+                row, at = np.repeat(np.arange(batch.num_rows), TREES), tree * TREE_TOKENS
+            for k in range(LEVELS[level]):
+                nodes = mix(nodes ^ mix(tokens[row, at + k] + np.uint64(7)))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": docs.astype(np.int64), "tree": tree.astype(np.int32), "node": mix(nodes ^ mix(tokens + np.uint64(7))).view(np.int64)})
+                "doc_id": docs.astype(np.int64), "tree": tree.astype(np.int32), "node": nodes.view(np.int64)})
 
     return rows.mapInArrow(walk, "doc_id long, tree int, node long")
 
@@ -107,7 +113,7 @@ def compare_nodes(block: pa.Table) -> pa.Table:
 def propose(spark: SparkSession, sets: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) that tie together all documents that may be similar."""
     tied, current = None, branch(sets, 0)
-    for level in range(DEPTH):
+    for level in range(len(LEVELS)):
         sizes = current.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         shared = write_and_reload(current.join(sizes, "node"), spark, "tree-nodes").join(sets, "doc_id")
         small = shared.where(F.col("size") <= NODE_DOCUMENTS)
@@ -119,7 +125,7 @@ def propose(spark: SparkSession, sets: DataFrame, least: float) -> DataFrame:
         large = shared.where(F.col("size") > NODE_DOCUMENTS)
         if large.isEmpty():
             return tied
-        if level + 1 < DEPTH:
+        if level + 1 < len(LEVELS):
             current = branch(large.select("doc_id", "tree", "node", "signature"), level + 1)
     # Documents that still crowd a node agree in every token of its path: they are proposed as one group.
     heads = large.groupBy("node").agg(F.min("doc_id").alias("b"))
