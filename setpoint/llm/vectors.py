@@ -20,7 +20,8 @@ from setpoint.llm.components import connected_components, local_components
 from setpoint.sources.workspace import write_and_reload
 
 MIN_COSINE = 0.98
-#: Vectors that the k-means fit sees, its passes, and the number of cells: one for so many vectors, up to a most.
+#: Vectors that the k-means fit sees, its passes, and the number of cells: one for so many vectors of the
+#: most frequent label, up to a most.
 FIT_ROWS, FIT_PASSES, CELL_ROWS, MOST_CELLS = 20_000, 8, 2_000, 256
 #: Vectors whose products are formed at a time. A cell with more than ``PART_ROWS`` is cut into parts of
 #: that size, and each pair of parts is a task.
@@ -77,7 +78,8 @@ def link_cell(table: pa.Table) -> pa.Table:
         left, right = left[different], right[different]
         links += np.bincount(left, weights=copies[right], minlength=len(ids)).astype(np.int64)
         root = local_components(len(ids), np.concatenate([left, np.arange(len(ids))]), np.concatenate([right, root]))
-    return pa.table({"vec_id": ids, "n_links": links, "tied_to": ids[root]})
+    linked = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
+    return pa.table({"vec_id": ids[linked], "n_links": links[linked], "tied_to": ids[root[linked]]})
 
 
 def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
@@ -98,8 +100,8 @@ def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: f
     compared = compare_in_cells(spark, single, cosine)
     found = compared.groupBy("vec_id").agg(F.sum("n_links").alias("links"))
     groups = connected_components(spark, compared.where("vec_id != tied_to").select("vec_id", "tied_to"))
-    known = (single.join(found, "vec_id").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-             .select("label", "embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"),
+    known = (single.join(found, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+             .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "vec_id").alias("component_id")))
     component = F.coalesce("component_id", "vec_id")
     return rows.join(known, ["label", "embedding"], "left").select(
@@ -108,8 +110,8 @@ def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: f
 
 
 def compare_in_cells(spark: SparkSession, single: DataFrame, cosine: float) -> DataFrame:
-    """Links of distinct vectors, per task that compared them: vec_id, n_links, tied_to."""
-    n = single.count()
+    """Links of distinct vectors that have any, per task that compared them: vec_id, n_links, tied_to."""
+    n = single.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     sample = single.orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).select("embedding").toArrow()["embedding"]
     arrays = [np.asarray(v, dtype=np.float64) for v in sample.to_pylist()]
     length = max((len(v) for v in arrays), default=0)
