@@ -29,7 +29,7 @@ BATCH, RATE = 1024, 0.5
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word, by its hash, occurs in all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, max_bytes=1 << 24):
+        for chunk in text_chunks(batches):
             words, n = np.unique(split_words(chunk).hashes, return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": n})
 
@@ -73,18 +73,18 @@ class Network:
         self.out = weights[cut:].astype(np.float32).reshape(self.out.shape)
         return self
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer with a constant, and log-probabilities of all symbols."""
+    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden layer with a constant, unscaled log-probabilities of all symbols, and the log of their sum."""
         hidden = np.ones((len(around), WIDTH + 1), dtype=np.float32)
         np.tanh(sum(self.into[k][around[:, k]] for k in range(len(OFFSETS))), out=hidden[:, :WIDTH])
         logits = hidden @ self.out
         logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        return hidden, logits, np.log(np.exp(logits).sum(axis=1))
 
     def step(self, around: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent on the mean log-loss."""
-        hidden, logs = self.forward(around)
-        error = np.exp(logs)
+        hidden, logits, total = self.forward(around)
+        error = np.exp(logits - total[:, None])
         error[np.arange(len(target)), target] -= 1
         error *= RATE / len(target)
         back = (error @ self.out[:WIDTH].T) * (1 - hidden[:, :WIDTH] ** 2)
@@ -97,8 +97,8 @@ class Network:
         out = np.empty(len(symbols))
         for at in range(0, len(symbols), BATCH):
             places = np.arange(at, min(at + BATCH, len(symbols)))
-            _, logs = self.forward(contexts(symbols, bounds, places))
-            out[places] = logs[np.arange(len(places)), symbols[places]]
+            _, logits, total = self.forward(contexts(symbols, bounds, places))
+            out[places] = logits[np.arange(len(places)), symbols[places]] - total
         return out
 
 
