@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUOTE_GAME = ["pool_id", "season_code", "gnum"]
 
 
-def usable_quotes(quotes: DataFrame, before: dt.datetime | None = None) -> DataFrame:
+def usable_quotes(quotes: DataFrame, before: dt.datetime | Column | None = None) -> DataFrame:
     """The current quote per game, book and side.
 
     Sides are lower-cased; null odds are skipped before choosing; with

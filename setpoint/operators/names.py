@@ -4,11 +4,10 @@ A name is upper-cased and stripped of ASCII spaces; the first rule of its pool
 (by ``rule_order``, then ``alias_id``) whose alias is a substring of that text
 gives the standard code, else the cleaned text itself is the code.
 
-Substring matching is done as an equi-join: every cleaned name is cut into its
-substrings of each alias length used in its pool, and those are joined to the
-aliases on ``(pool_id, text)``. The work is linear in name length, no pair of
-name and rule is ever formed, and the joins run over distinct names only, so
-the size of the line tables never enters this step.
+Each distinct name is joined to the ordered rules of its pool as one array, and
+takes the first rule whose alias it contains. No pair of name and rule is ever a
+row, the time grows with the length of the name, and the size of the line tables
+never enters this step.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setpoint.functions.text import clean_name
+from setpoint.sources.workspace import cut_lineage
 
 
 def name_map(names: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -25,38 +25,13 @@ def name_map(names: DataFrame, aliases: DataFrame) -> DataFrame:
     ``names`` must hold ``pool_id`` and ``name``; duplicates are removed here.
     A null name maps to ``''``.
     """
-    cleaned = (
-        names.select("pool_id", "name").distinct()
-        .withColumn("cleaned", clean_name("name"))
-    )
-    rules = aliases.select(
-        "pool_id", "alias", "team_std",
-        F.struct("rule_order", "alias_id").alias("priority"),
-    )
-    lengths = rules.select("pool_id", F.length("alias").alias("alias_len")).distinct()
-    pieces = (
-        cleaned.where(F.col("cleaned").isNotNull())
-        .join(lengths, "pool_id")
-        .where(F.length("cleaned") >= F.col("alias_len"))
-        .select(
-            "pool_id", "name", "cleaned", "alias_len",
-            F.explode(F.sequence(F.lit(1), F.length("cleaned") - F.col("alias_len") + 1)).alias("pos"),
-        )
-        .select("pool_id", "name", F.expr("substring(cleaned, pos, alias_len)").alias("alias"))
-        .distinct()
-    )
-    best = (
-        pieces.join(rules, ["pool_id", "alias"])
-        .groupBy("pool_id", "name")
-        .agg(F.min_by("team_std", "priority").alias("matched"))
-    )
-    return (
-        cleaned.join(best, ["pool_id", "name"], "left")
-        .select(
-            "pool_id", "name",
-            F.when(F.col("name").isNull(), F.lit(""))
-            .otherwise(F.coalesce("matched", "cleaned")).alias("team_std"),
-        )
+    cleaned = names.select("pool_id", "name").distinct().withColumn("cleaned", clean_name("name"))
+    rules = aliases.groupBy("pool_id").agg(
+        F.sort_array(F.collect_list(F.struct("rule_order", "alias_id", "alias", "team_std"))).alias("rules"))
+    first = F.get(F.filter("rules", lambda r: F.contains(F.col("cleaned"), r["alias"])), F.lit(0))
+    return cleaned.join(rules, "pool_id", "left").select(
+        "pool_id", "name",
+        F.when(F.col("name").isNull(), F.lit("")).otherwise(F.coalesce(first["team_std"], "cleaned")).alias("team_std"),
     )
 
 
@@ -68,12 +43,12 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 def bounded_broadcast(small: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``small`` marked for broadcast only when one pass proves it small enough.
 
-    The frame is cached first, so the measuring pass and the joins that follow
-    share one computation. Its rows and the bytes of its text and number
+    The frame is checkpointed first, so the measuring pass and the joins that
+    follow share one copy, and later jobs never see it. Its rows and the bytes of its text and number
     values are counted; over ``max_rows`` rows or ``max_bytes`` bytes (names
     can be very long) it is returned unmarked and joined by shuffle.
     """
-    small = small.cache()
+    small = cut_lineage(small, small.sparkSession)
     sizes = []
     for field in small.schema.fields:
         if field.dataType.simpleString() == "string":
@@ -88,22 +63,18 @@ def bounded_broadcast(small: DataFrame, max_rows: int, max_bytes: int = MAX_BROA
     return F.broadcast(small) if fits else small
 
 
-def standardize_columns(df: DataFrame, aliases: DataFrame, columns: dict[str, str],
-                        names_from: DataFrame | None = None) -> DataFrame:
+def standardize_columns(df: DataFrame, aliases: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a standardised code for each ``source -> target`` name column.
 
     The distinct names of all listed columns are mapped once. The map has one
     row per distinct name (a few per team), so it is broadcast behind a size
-    check and the line table is never shuffled for these joins.
-
-    ``names_from`` is an optional frame holding the same name columns that is
-    cheaper to read than ``df`` (for example the raw table ``df`` was derived
-    from); its names must include every name of ``df``.
+    check. ``df`` is read once for its names and once for the joins, so it should
+    be materialised or cheap. A null name gets ``''``; a name that the map lacks,
+    because ``df`` changed in between, fails the job.
     """
-    source = df if names_from is None else names_from
     names = None
     for src in columns:
-        part = source.select("pool_id", F.col(src).alias("name")).distinct()
+        part = df.select("pool_id", F.col(src).alias("name")).distinct()
         names = part if names is None else names.unionByName(part)
     mapping = bounded_broadcast(name_map(names, aliases), MAX_BROADCAST_NAMES)
     out = df
@@ -112,10 +83,12 @@ def standardize_columns(df: DataFrame, aliases: DataFrame, columns: dict[str, st
             F.col("pool_id").alias("_m_pool"), F.col("name").alias("_m_name"),
             F.col("team_std").alias(target),
         )
+        unmapped = F.when(F.col(src).isNull() | F.col("pool_id").isNull(), F.lit("")).otherwise(
+            F.raise_error(F.lit("a team name is missing from the name map")).cast("string"))
         out = (
             out.join(m, (out["pool_id"] == m["_m_pool"]) & (out[src] == m["_m_name"]), "left")
             .drop("_m_pool", "_m_name")
-            .withColumn(target, F.coalesce(F.col(target), F.lit("")))
+            .withColumn(target, F.coalesce(F.col(target), unmapped))
         )
     return out
 

@@ -9,6 +9,7 @@ from setpoint.functions.maths import safe_rate
 from setpoint.functions.scores import side_won
 from setpoint.functions.text import coerce_number, date_text, game_number
 from setpoint.operators.names import alias_division, standardize_columns
+from setpoint.sources.workspace import cut_lineage
 
 COUNTERS = ["point", "attackSuccessRate", "ats", "att", "bs", "ss", "rs", "rt", "err"]
 SUMMED = ["ats", "att", "bs", "ss", "err", "rs", "rt", "point"]
@@ -58,11 +59,9 @@ def team_game_totals(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Lines are first summed per game and raw team/home names, so the shuffle
     carries one row per team and game instead of one per player, and names are
-    standardised on that much smaller table before the final roll-up. The name
-    map itself is built from the two raw name columns of the lines, which the
-    Parquet scan reads without the counters.
+    standardised on that much smaller table before the final roll-up. It is
+    checkpointed, so the lines are read once for names and sums alike.
     """
-    lines = conform_line_columns(lines)
     keyed = keyed_lines(lines)
     # The set score is a grouping key here rather than a min(): with only sums
     # left, this roll-up of the raw lines runs as a hash aggregate (a string
@@ -70,11 +69,8 @@ def team_game_totals(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     # share one score, so the extra key adds almost no rows, and the min over
     # these partial rows below equals the min over the lines.
     raw_key = ["pool_id", "game_date", "game_num", "tsname", "home_team", "set_score"]
-    partial = keyed.groupBy(*raw_key).agg(*[F.sum(c).alias(c) for c in SUMMED])
-    # The name map reads only the two raw name columns, not the parsed lines.
-    named = standardize_columns(
-        partial, aliases, {"tsname": "team_std", "home_team": "home_std"}, names_from=lines,
-    )
+    partial = cut_lineage(keyed.groupBy(*raw_key).agg(*[F.sum(c).alias(c) for c in SUMMED]), lines.sparkSession)
+    named = standardize_columns(partial, aliases, {"tsname": "team_std", "home_team": "home_std"})
     totals = named.groupBy("pool_id", "game_date", "game_num", "team_std").agg(
         *[F.sum(c).alias(c) for c in SUMMED],
         F.min("home_std").alias("home_team_std"),

@@ -16,7 +16,7 @@ from setpoint.sources.feeds import (
     STORE_COLUMNS, is_backfill, is_strict, latest_per_key, parse_game_feeds, parse_season_feeds,
     season_rows, strict_reason,
 )
-from setpoint.sources.tables import SCHEMAS, read_table
+from setpoint.sources.tables import SCHEMAS, read_table, table_path
 from setpoint.sources.workspace import new_location, write_and_reload
 from setpoint.streaming.game_stream import ingest_stream
 
@@ -70,19 +70,25 @@ def game_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _snapshot(ing.upsert_games(store, winners), spark, "game_store")
 
 
-def game_backfill(spark: SparkSession, folder: str) -> DataFrame:
+#: Landed files that a backfill takes in before it saves its progress.
+BACKFILL_FILES = 64
+
+
+def game_backfill(spark: SparkSession, folder: str, location: str | None = None,
+                  files_per_batch: int = BACKFILL_FILES) -> DataFrame:
     """A fresh stored game table from every backfill-acceptable response.
 
     The load runs as the checkpointed file stream used for incremental loads,
     starting from an empty store: progress is saved after every micro-batch,
-    an interrupted load resumes where it stopped, and each key's winner is
-    fixed by ``(fetched_at, feed_id)``, so a rerun gives the same table.
+    and each key's winner is fixed by ``(fetched_at, feed_id)``, so a rerun gives
+    the same table. An interrupted load resumes where it stopped if it is called
+    again with the same ``location``; without one each call starts afresh.
     """
-    base = new_location(spark, "game_backfill")
+    base = location or new_location(spark, "game_backfill")
     empty = spark.createDataFrame([], SCHEMAS["game_store"]).select(*STORE_COLUMNS)
     return ingest_stream(
-        spark, folder, empty, base=f"{base}/store", checkpoint=f"{base}/checkpoint",
-        file_pattern="game_feeds*.parquet", backfill=True,
+        spark, table_path(folder, "game_feeds"), empty, base=f"{base}/store", checkpoint=f"{base}/checkpoint",
+        max_files_per_trigger=files_per_batch, backfill=True,
     )
 
 
@@ -292,17 +298,20 @@ def tidy_player_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 # Written for null cells so that they stay distinct from empty text on reading.
 CSV_NULL = "\\N"
+# Cells that read like it, which get one more backslash in the file.
+LIKE_CSV_NULL = r"^\\+N$"
 
 
 def export_lines_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the player lines as headered UTF-8 CSV and read them back as text.
 
     Quotes are escaped by doubling them, which keeps JSON-bearing cells whole;
-    surrounding spaces are kept, empty text is written as ``""`` and null as
-    ``\\N``, so the read-back rows equal the stored ones exactly.
+    surrounding spaces are kept, empty text is written as ``""``, null as ``\\N``
+    and a cell of just that text with one more backslash, so the read-back rows equal the stored ones exactly.
     """
     lines = read_table(spark, folder, "box_lines")
-    text = lines.select(*[F.col(c).cast("string").alias(c) for c in lines.columns])
+    cells = {c: F.col(c).cast("string") for c in lines.columns}
+    text = lines.select(*[F.when(v.rlike(LIKE_CSV_NULL), F.concat(F.lit("\\"), v)).otherwise(v).alias(c) for c, v in cells.items()])
     path = new_location(spark, "lines_csv")
     (text.write.option("header", True).option("encoding", "UTF-8").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -314,4 +323,6 @@ def export_lines_csv(spark: SparkSession, folder: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", CSV_NULL).option("emptyValue", "")
             .csv(path))
-    return back.select("pool_id", "game_date", "tsname", "pname", "set_score", "att", "career")
+    return back.select(*[
+        F.when(F.col(c).rlike(LIKE_CSV_NULL), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)).alias(c)
+        for c in ("pool_id", "game_date", "tsname", "pname", "set_score", "att", "career")])

@@ -122,7 +122,7 @@ def kelly_stakes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
     f = forecasts(spark, folder, d).where(F.col("status") == "ok").withColumn(
         "side", F.when(F.col("prob_home") > 0.5, "home").otherwise("away")
     )
-    cutoff = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+    cutoff = F.lit(d + dt.timedelta(days=1)).cast("timestamp")
     q = usable_quotes(table(spark, folder, "price_quotes"), before=cutoff)
     j = f.join(q, [*srv.FIXTURE_KEY, "side"])
     return j.select(

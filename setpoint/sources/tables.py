@@ -59,13 +59,27 @@ SCHEMAS = {
 }
 
 
+# Older names of player-line columns, and the columns that must not be filled with nulls when absent.
+OLDER_LINE_COLUMNS = {"team_name": "tsname", "score": "set_score"}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one league table from ``folder`` with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    """Read one league table from ``folder`` with its declared schema.
+
+    Declared columns that a file lacks come back as nulls, except the team and set
+    score of player lines: those stay absent unless the file has them under an
+    older name, so that jobs which need them fail.
+    """
+    path, schema = table_path(folder, name), SCHEMAS[name]
+    if name == "box_lines":
+        own = set(spark.read.parquet(path).columns)
+        absent = {c for c in OLDER_LINE_COLUMNS.values() if c not in own}
+        fields = [f for f in schema.split(", ") if f.split()[0] not in absent]
+        older = [old for old, new in OLDER_LINE_COLUMNS.items() if old in own and new in absent]
+        lines = spark.read.schema(", ".join(fields + [f"{c} string" for c in older])).parquet(path)
+        return lines.withColumnsRenamed({c: OLDER_LINE_COLUMNS[c] for c in older})
+    return spark.read.schema(schema).parquet(path)
