@@ -40,6 +40,12 @@ def parse_score(score: Column | str) -> Column:
     )
 
 
+def is_decided(score: Column | str) -> Column:
+    """True when exactly one side has won three sets; false for null and unreadable text."""
+    p = parse_score(score)
+    return F.coalesce((p["home_sets"] == 3) != (p["away_sets"] == 3), F.lit(False))
+
+
 def is_finished(score: Column | str) -> Column:
     """A score counts as finished when it holds any digit 1, 2 or 3.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 QUOTE_GAME = ["pool_id", "season_code", "gnum"]
 
 
-def usable_quotes(quotes: DataFrame, before: dt.datetime | Column | None = None) -> DataFrame:
-    """The current quote per game, book and side.
+def usable_quotes(quotes: DataFrame, before: dt.datetime | Column | None = None,
+                  game: Sequence[str] = QUOTE_GAME) -> DataFrame:
+    """The current quote per game (named by the columns ``game``), book and side.
 
     Sides are lower-cased; null odds are skipped before choosing; with
     ``before`` only quotes strictly earlier count. The latest ``quoted_at``
@@ -20,9 +22,9 @@ def usable_quotes(quotes: DataFrame, before: dt.datetime | Column | None = None)
     q = quotes.withColumn("side", F.lower("side")).where(F.col("decimal_odds").isNotNull())
     if before is not None:
         q = q.where(F.col("quoted_at") < F.lit(before))
-    return q.groupBy(*QUOTE_GAME, "book", "side").agg(
+    return q.groupBy(*game, "book", "side").agg(
         F.max_by(F.struct("decimal_odds", "quoted_at", "quote_id"), F.struct("quoted_at", "quote_id")).alias("_q")
-    ).select(*QUOTE_GAME, "book", "side", F.col("_q.decimal_odds").alias("odds"),
+    ).select(*game, "book", "side", F.col("_q.decimal_odds").alias("odds"),
              F.col("_q.quoted_at").alias("quoted_at"), F.col("_q.quote_id").alias("quote_id"))
 
 

@@ -29,8 +29,8 @@ def conform_line_columns(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Player lines with typed game keys and numeric counters.
+def keyed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Player lines with typed game keys and numeric counters, and the columns ``keep`` as they are.
 
     Accepts raw text lines (dates and numbers as text) or typed lines.
     """
@@ -41,7 +41,7 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
         "pool_id",
         (F.col("game_date") if gd == "date" else date_text("game_date")).alias("game_date"),
         (F.col("game_num").cast("bigint") if gn != "string" else game_number("game_num")).alias("game_num"),
-        "tsname", "home_team", "set_score",
+        "tsname", "home_team", "set_score", *keep,
         *[
             (coerce_number(c) if lines.schema[c].dataType.simpleString() == "string"
              else F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(c)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from setpoint.functions.maths import kelly_fraction
 from setpoint.functions.scores import parse_score
 from setpoint.functions.text import season_of_day
 from setpoint.operators import backtest as bt
 from setpoint.operators import features as feat
+from setpoint.operators.market import usable_quotes
 from setpoint.operators.pairing import GAME_KEY
 from setpoint.operators.scoring import load_linear_model, score_with
-from setpoint.operators.teams import with_home_division
-from setpoint.plans.common import table, totals_from_archive
+from setpoint.operators.teams import team_game_totals, with_home_division
+from setpoint.plans.common import all_lines, table, totals_from_archive
 
 
 def score_matchups(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,14 +27,17 @@ def score_matchups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scored_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def scored_backtest(spark: SparkSession, folder: str, totals: DataFrame | None = None) -> DataFrame:
     """Complete matchups of valid-score games, scored, with division and set result.
 
     Games with an invalid set score are removed before the rating replay, as
-    the backtests require, so they never move ratings.
+    the backtests require, so they never move ratings. ``totals`` are the team
+    games to score; by default those of the archived lines.
     """
     model = load_linear_model(table(spark, folder, "model_coefs"), "current")
-    rows = feat.training_features(totals_from_archive(spark, folder), skip_invalid_scores=True)
+    if totals is None:
+        totals = totals_from_archive(spark, folder)
+    rows = feat.training_features(totals, skip_invalid_scores=True)
     scored = score_with(rows, model)
     parsed = parse_score("score")
     scored = scored.withColumns({
@@ -135,11 +140,14 @@ def _picked(spark: SparkSession, folder: str) -> DataFrame:
     return bt.pick_winner(scored_backtest(spark, folder))
 
 
+def _pick_correct() -> Column:
+    return F.when(F.col("winner_is_home"), F.col("result_win") == 1).otherwise(F.col("result_win") == 0)
+
+
 def pick_winner(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted winner, loser and winning probability of every backtest matchup."""
     p = _picked(spark, folder)
-    correct = F.when(F.col("winner_is_home"), F.col("result_win") == 1).otherwise(F.col("result_win") == 0)
-    return p.select(*GAME_KEY, "winner", "loser", "winner_is_home", "p_win", correct.alias("correct"))
+    return p.select(*GAME_KEY, "winner", "loser", "winner_is_home", "p_win", _pick_correct().alias("correct"))
 
 
 def division_guidance(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +204,34 @@ def model_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stake_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What half-Kelly stakes on the picks would have won or lost at each book's prices.
+
+    Every game is scored from earlier games only and settled at the last price
+    the book quoted before the day of the game. A stake is a share of one unit
+    that never grows, so the games are independent of each other. One row per
+    division and book: games with a price, bets (stakes above 0), bets won,
+    sums staked and won, and the return on the sum staked.
+    """
+    totals = team_game_totals(all_lines(spark, folder), table(spark, folder, "team_aliases"))
+    picks = bt.pick_winner(scored_backtest(spark, folder, totals).where(F.col("real_set_diff") != 0)).select(
+        "pool_id", "game_date", F.col("game_num").alias("gnum"), "division", "p_win",
+        F.when(F.col("winner_is_home"), "home").otherwise("away").alias("side"), _pick_correct().alias("correct"))
+    game = ["pool_id", "game_date", "gnum"]
+    prices = usable_quotes(table(spark, folder, "price_quotes"), F.col("game_date").cast("timestamp"), game)
+    stake = kelly_fraction("p_win", "odds")
+    settled = picks.join(prices, [*game, "side"]).withColumn("stake", stake)
+    bet = F.col("stake") > 0
+    profit = F.when(F.col("correct"), F.col("stake") * (F.col("odds") - 1)).otherwise(-F.col("stake"))
+    return settled.groupBy("division", "book").agg(
+        F.count("*").alias("priced"),
+        F.count_if(bet).alias("bets"),
+        F.count_if(bet & F.col("correct")).alias("won"),
+        F.sum(F.when(bet, F.col("stake")).otherwise(0.0)).alias("staked"),
+        F.sum(F.when(bet, profit).otherwise(0.0)).alias("profit"),
+    ).withColumn("roi", F.when(F.col("bets") > 0, F.col("profit") / F.col("staked")))
+
+
 def weight_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Features of each stored model ranked by absolute weight, with direction."""
     coefs = table(spark, folder, "model_coefs").dropDuplicates(["model", "feature"])

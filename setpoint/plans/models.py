@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from setpoint.sources.workspace import write_and_reload
 FEATURES = feat.FEATURES
 
 
+def training_rows(rows: DataFrame, spark: SparkSession, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Match feature rows written as a table, so that fits re-read it instead of replaying ratings."""
+    rows = rows.select("pool_id", "game_date", "game_num", *features,
+                       F.col("result_win").cast("double").alias("result_win"), "point_diff")
+    return write_and_reload(rows, spark, "training_rows")
+
+
 def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = feat.training_features(totals_from_archive(spark, folder)).select(
-        "pool_id", "game_date", "game_num", *FEATURES, "result_win", "point_diff"
-    )
-    # Written once: every fit below re-reads it instead of replaying ratings.
-    return write_and_reload(rows.withColumn("result_win", F.col("result_win").cast("double")),
-                            spark, "training_rows")
+    return training_rows(feat.training_features(totals_from_archive(spark, folder)), spark)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,22 +73,43 @@ def win_model_fit(spark: SparkSession, folder: str, c: float = 1.0) -> DataFrame
     )
 
 
+def fit_models(rows: DataFrame, features: Sequence[str] = FEATURES) -> LinearModel:
+    """Both match models, fitted on written training rows.
+
+    Features are scaled, and the ridge penalty is chosen by chronological five-fold
+    cross-validation. No row to fit on is an error.
+    """
+    sc = fit.feature_scaling(rows, features)
+    if sc.n == 0:
+        raise ValueError("no games to fit the match models on")
+    scaled = fit.scaled(rows, sc)
+    folds = fit.fold_moments(fit.with_folds(scaled), features, "point_diff")
+    alpha = next(a for a, _, ok in fit.select_alpha(folds) if ok)
+    mw, mb = fit.nonnegative_ridge(fit.total_moments(scaled, features, "point_diff"), alpha)
+    ww, wb = fit.logistic_newton(scaled, features, "result_win")
+    return LinearModel(
+        features=tuple(features), means=sc.means, scales=sc.scales,
+        win_weights=tuple(float(x) for x in ww), margin_weights=tuple(float(x) for x in mw),
+        win_intercept=wb, margin_intercept=mb, alpha=alpha,
+    )
+
+
+def model_records(m: LinearModel) -> list[tuple]:
+    """The rows of a model's coefficient table."""
+    return [
+        (i, f, m.means[i], m.scales[i], m.win_weights[i], m.margin_weights[i],
+         m.win_intercept, m.margin_intercept, m.alpha)
+        for i, f in enumerate(m.features)
+    ]
+
+
 def fit_match_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train both models from player lines and save them as one coefficient table.
 
     The table is written, read back and checked against the fitted values
     before it is returned.
     """
-    rows, sc = _scaled_rows(spark, folder)
-    folds = fit.fold_moments(fit.with_folds(rows), FEATURES, "point_diff")
-    chosen = next(a for a, _, ok in fit.select_alpha(folds) if ok)
-    mw, mb = fit.nonnegative_ridge(fit.total_moments(rows, FEATURES, "point_diff"), chosen)
-    ww, wb = fit.logistic_newton(rows, FEATURES, "result_win")
-    records = [
-        (i, f, sc.means[i], sc.scales[i], float(ww[i]), float(mw[i]), wb, mb, chosen)
-        for i, f in enumerate(FEATURES)
-    ]
-    return save_model_table(spark, records)
+    return save_model_table(spark, model_records(fit_models(_training_rows(spark, folder))))
 
 
 def _latest_season_start(rows: DataFrame) -> dt.date:
@@ -109,25 +133,14 @@ def held_out_scores(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     cut = as_date(cutoff) if cutoff is not None else _latest_season_start(rows)
     before = F.col("game_date") < F.lit(cut)
     train = rows.where(before)
-    sc = fit.feature_scaling(train, FEATURES)
-    if sc.n == 0:
-        raise ValueError(f"no games before {cut} to fit on")
-    scaled_train = fit.scaled(train, sc)
-    folds = fit.fold_moments(fit.with_folds(scaled_train), FEATURES, "point_diff")
-    alpha = next(a for a, _, ok in fit.select_alpha(folds) if ok)
-    mw, mb = fit.nonnegative_ridge(fit.total_moments(scaled_train, FEATURES, "point_diff"), alpha)
-    ww, wb = fit.logistic_newton(scaled_train, FEATURES, "result_win")
-    refit = LinearModel(
-        features=tuple(FEATURES), means=sc.means, scales=sc.scales,
-        win_weights=tuple(float(x) for x in ww), margin_weights=tuple(float(x) for x in mw),
-        win_intercept=wb, margin_intercept=mb, alpha=alpha,
-    )
+    refit = fit_models(train)
+    train_games = train.count()
     stored = load_linear_model(table(spark, folder, "model_coefs"), "current")
     test = rows.where(~before)
     keep = ["pool_id", "game_date", "game_num", "result_win", "point_diff", "prob_home", "pred_diff"]
     scored = [
         score_with(test, m).select(*keep).withColumns({
-            "model": F.lit(name), "cutoff": F.lit(cut), "train_games": F.lit(sc.n).cast("bigint"),
+            "model": F.lit(name), "cutoff": F.lit(cut), "train_games": F.lit(train_games).cast("bigint"),
             "alpha": F.lit(m.alpha).cast("double"),
         })
         for name, m in (("refit", refit), ("stored", stored))

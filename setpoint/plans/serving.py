@@ -12,26 +12,23 @@ from setpoint.functions.maths import kelly_fraction
 from setpoint.operators import backtest as bt
 from setpoint.operators import serving as srv
 from setpoint.operators.form import current_form as form_of
-from setpoint.operators.ingest import flatten_players, typed_box_lines
 from setpoint.operators.market import best_prices, usable_quotes
 from setpoint.operators.pairing import pair_sides
-from setpoint.operators.scoring import load_linear_model, score_with
+from setpoint.operators.scoring import LinearModel, load_linear_model, score_with
 from setpoint.operators.teams import distinct_teams, team_game_totals, with_home_division
-from setpoint.plans.common import DEFAULT_AS_OF, as_date, table
+from setpoint.plans.common import DEFAULT_AS_OF, all_lines, as_date, table
 from setpoint.sources.workspace import cut_lineage, write_and_reload
 
 log = logging.getLogger(__name__)
 
 
 def serving_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Team games of archived and freshly stored lines dated before ``as_of``.
+    """Team games of archived and freshly stored lines dated before ``as_of`` (None: all).
 
     The table feeds the team list, the pairing and the form of one job, so it
     is checkpointed once to the shared folder rather than recomputed per branch.
     """
-    archived = typed_box_lines(table(spark, folder, "box_lines"))
-    fresh, _ = flatten_players(table(spark, folder, "game_store"))
-    lines = archived.unionByName(fresh).where(F.col("game_date") < F.lit(as_date(as_of)))
+    lines = all_lines(spark, folder, None if as_of is None else as_date(as_of))
     return cut_lineage(team_game_totals(lines, table(spark, folder, "team_aliases")), spark)
 
 
@@ -72,11 +69,9 @@ def capped_rest_diff(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
     ).withColumn("diff_rest", F.col("home_rest") - F.col("away_rest"))
 
 
-def forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Scored fixtures of the day with pick, guidance and conflict columns."""
-    a = _attached(spark, folder, as_of)
-    model = load_linear_model(table(spark, folder, "model_coefs"), "current")
-    feats = a.withColumns({
+def picked_fixtures(attached: DataFrame, model: LinearModel) -> DataFrame:
+    """Fixtures with both teams' state, scored, with the pick; without both states these are null."""
+    feats = attached.withColumns({
         "diff_elo": F.col("home_elo") - F.col("away_elo"),
         "diff_att": F.col("home_attack_rate") - F.col("away_attack_rate"),
         "diff_block": F.col("home_bs") - F.col("away_bs"),
@@ -88,11 +83,16 @@ def forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFram
     scored = score_with(feats, model).withColumns({
         "prob_home": F.when(ok, F.col("prob_home")), "pred_diff": F.when(ok, F.col("pred_diff")),
     })
-    picked = bt.pick_winner(scored).withColumns({
+    return bt.pick_winner(scored).withColumns({
         "winner": F.when(ok, F.col("winner")), "p_win": F.when(ok, F.col("p_win")),
         "winner_is_home": F.when(ok, F.col("winner_is_home")),
     })
-    picked = with_home_division(picked, table(spark, folder, "team_aliases"))
+
+
+def guided_fixtures(attached: DataFrame, model: LinearModel, aliases: DataFrame) -> DataFrame:
+    """Scored fixtures with pick, the division's guidance and a conflict flag."""
+    picked = with_home_division(picked_fixtures(attached, model), aliases)
+    ok = F.col("status") == "ok"
     g = bt.division_guidance(F.col("division"), F.col("p_win"), F.col("pred_diff"))
     return picked.select(
         *srv.FIXTURE_KEY, "home_team", "away_team", "division", "home_elo", "away_elo", "status",
@@ -104,6 +104,12 @@ def forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFram
     )
 
 
+def forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Scored fixtures of the day with pick, guidance and conflict columns."""
+    model = load_linear_model(table(spark, folder, "model_coefs"), "current")
+    return guided_fixtures(_attached(spark, folder, as_of), model, table(spark, folder, "team_aliases"))
+
+
 def forecast_slate(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Forecast every fixture of the day; the slate is written as a table.
 
