@@ -45,6 +45,13 @@ def accepted_winners(feeds: DataFrame, backfill: bool = False) -> DataFrame:
     return latest_per_key(rows, GAME_KEY)
 
 
+def accepted_keys(feeds: DataFrame, backfill: bool = False) -> DataFrame:
+    """The game key that each response was requested for, and whether it is accepted."""
+    return parse_game_feeds(feeds).select(
+        "pool_id", F.col("key_season").alias("season_code"), F.col("key_gnum").alias("gnum"),
+        (is_backfill() if backfill else is_strict()).alias("accepted"))
+
+
 def upsert_games(store: DataFrame, winners: DataFrame) -> DataFrame:
     """Stored rows whose key has no winner, unchanged, plus one row per winner.
 
