@@ -57,7 +57,7 @@ lines AS (
              THEN try_cast(ltrim(split_part(gn_t, '.', 1), '0') AS BIGINT) END AS game_num,
         coalesce(ts.team_std, '') AS team_std,
         coalesce(ht.team_std, '') AS home_std,
-        t.set_score,
+        t.set_score, t.tsname, t.pname, t.season,
         {counters}
     FROM trimmed t
     LEFT JOIN name_map ts ON ts.pool_id = t.pool_id AND ts.name = t.tsname

@@ -10,7 +10,8 @@ from setpoint.plans.sql_matches import CURRENT_MODEL_CTE, PAIRED_CTE, elo_cte, n
 
 COUNTERS = ["ats", "att", "bs", "ss", "err", "rs", "rt", "point"]
 
-SERVING_LINES_CTE = r"""
+# The archived player lines and those of the stored games, of all dates.
+ALL_LINES_CTE = r"""
 gs AS (
     SELECT *, json_extract(player_stats, '$[*]') AS arr FROM game_store
     WHERE player_stats IS NOT NULL AND json_valid(player_stats) AND json_type(player_stats) = 'ARRAY'
@@ -21,16 +22,20 @@ gs_ok AS (
 fresh_raw AS (
     SELECT g.pool_id, CAST(g.date AS VARCHAR) AS game_date, CAST(g.gnum AS VARCHAR) AS game_num,
         json_extract_string(u.e, '$.tsname') AS tsname, g.home AS home_team, g.away AS away_team,
-        g.score AS set_score,
+        g.score AS set_score, json_extract_string(u.e, '$.pname') AS pname, g.season_code AS season,
 """ + ",\n".join(f"        json_extract_string(u.e, '$.{c}') AS {c}" for c in COUNTERS) + r"""
     FROM gs_ok g CROSS JOIN unnest(g.arr) AS u(e)
 ),
+all_raw AS (
+    SELECT pool_id, game_date, game_num, tsname, home_team, away_team, set_score, pname, season, """ + ", ".join(COUNTERS) + r"""
+    FROM box_lines
+    UNION ALL SELECT * FROM fresh_raw
+)
+"""
+
+SERVING_LINES_CTE = ALL_LINES_CTE + r""",
 slines_raw AS (
-    SELECT * FROM (
-        SELECT pool_id, game_date, game_num, tsname, home_team, away_team, set_score, """ + ", ".join(COUNTERS) + r"""
-        FROM box_lines
-        UNION ALL SELECT * FROM fresh_raw
-    )
+    SELECT * FROM all_raw
     WHERE CASE WHEN regexp_full_match(split_part(game_date, ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                THEN try_cast(split_part(game_date, ' ', 1) AS DATE) END < DATE '2026-02-15'
 )
