@@ -11,29 +11,24 @@ from setpoint.operators.pairing import GAME_KEY, pair_sides
 from setpoint.operators.ratings import pregame_elo
 from setpoint.operators.teams import FORM_METRICS
 
-FEATURES = ["diff_elo", "diff_att", "diff_block", "diff_serve", "diff_recv", "diff_fault"]
+FORM_FEATURES = ["diff_att", "diff_block", "diff_serve", "diff_recv", "diff_fault"]
+FEATURES = ["diff_elo", *FORM_FEATURES]
 ROLL_COLUMNS = [f"roll_{m}" for m in FORM_METRICS]
 
 
-def rated_games(totals: DataFrame, skip_invalid_scores: bool = False) -> DataFrame:
-    """Paired games with lagged form of both sides and pre-game ratings.
+def matchups(totals: DataFrame, skip_invalid_scores: bool = False) -> DataFrame:
+    """Paired games with the home-minus-away differences of lagged form, and their labels.
 
-    Form is computed on every team game before pairing, so games rejected by
-    pairing still count in form. With ``skip_invalid_scores`` games whose set
-    score does not parse are removed before the rating replay and never move
-    ratings (the backtest rule); otherwise they count as home losses.
+    Faults are negated (fewer is better). Form is computed on every team game before
+    pairing, so games rejected by pairing still count in form. With
+    ``skip_invalid_scores`` games whose set score does not parse are left out (the
+    backtest rule); otherwise they count as home losses.
     """
     paired = pair_sides(lagged_form(totals), carry=ROLL_COLUMNS)
     if skip_invalid_scores:
         paired = paired.where(parse_score("score")["valid"])
-    return pregame_elo(paired)
-
-
-def feature_columns(rated: DataFrame) -> DataFrame:
-    """Home-minus-away features in model order; faults are negated (fewer is better)."""
-    return rated.select(
+    return paired.select(
         *GAME_KEY, "home_team", "away_team",
-        (F.col("home_elo") - F.col("away_elo")).alias("diff_elo"),
         (F.col("home_roll_attack_rate") - F.col("away_roll_attack_rate")).alias("diff_att"),
         (F.col("home_roll_bs") - F.col("away_roll_bs")).alias("diff_block"),
         (F.col("home_roll_ss") - F.col("away_roll_ss")).alias("diff_serve"),
@@ -43,10 +38,17 @@ def feature_columns(rated: DataFrame) -> DataFrame:
     )
 
 
+def rated_games(totals: DataFrame, skip_invalid_scores: bool = False) -> DataFrame:
+    """All matchups, complete or not, with every feature in model order."""
+    rated = pregame_elo(matchups(totals, skip_invalid_scores))
+    return rated.withColumn("diff_elo", F.col("home_elo") - F.col("away_elo")).select(
+        *GAME_KEY, "home_team", "away_team", *FEATURES, "result_win", "point_diff", "score")
+
+
 def training_features(totals: DataFrame, skip_invalid_scores: bool = False) -> DataFrame:
     """Complete matchups only: rows with a null feature (a first game) are dropped
     after the ratings are computed, so those games still moved ratings."""
-    return feature_columns(rated_games(totals, skip_invalid_scores)).dropna(subset=FEATURES)
+    return rated_games(totals, skip_invalid_scores).dropna(subset=FEATURES)
 
 
 def rest_days(paired: DataFrame, default: int = 4, cap: int = 14) -> DataFrame:

@@ -54,7 +54,7 @@ def rest_model_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     totals = serving_totals(spark, folder, d)
     rated = cut_lineage(feat.rated_games(totals), spark)
     rest = feat.rest_days(rated.select(*GAME_KEY, "home_team", "away_team")).select(*GAME_KEY, "diff_rest")
-    rows = feat.feature_columns(rated).dropna(subset=feat.FEATURES).join(rest, GAME_KEY)
+    rows = rated.dropna(subset=feat.FEATURES).join(rest, GAME_KEY)
     model = fit_models(training_rows(rows, spark, REST_FEATURES), REST_FEATURES)
     save_model_table(spark, model_records(model))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setpoint.functions.scores import is_finished
@@ -17,7 +17,7 @@ from setpoint.sources.feeds import (
     season_rows, strict_reason,
 )
 from setpoint.sources.tables import SCHEMAS, read_table, table_path
-from setpoint.sources.workspace import new_location, write_and_reload
+from setpoint.sources.workspace import cut_lineage, file_system, new_location, write_and_reload
 from setpoint.streaming.game_stream import ingest_stream
 
 log = logging.getLogger(__name__)
@@ -244,23 +244,35 @@ def refreshed_schedule_rows(season_feeds: DataFrame) -> DataFrame:
     return season_rows(winners).select(*SCHEDULE_COLUMNS)
 
 
-def schedule_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def schedule_refresh(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Replace the seasons each pool refreshed; keep every other stored fixture.
 
-    The schedule is written partitioned by pool and season code, and the
-    refreshed rows are written with dynamic partition overwrite, so only the
-    refreshed partitions change. The codes are read back as text through the
-    declared schema. Applying the same refresh twice leaves the table as it was.
+    The schedule is a table partitioned by season code, which is read back as text
+    through the declared schema. Only seasons with refreshed pools are written anew,
+    so applying the same refresh twice leaves the table as it was. ``location``
+    keeps the table for later refreshes; without it each call starts from the stored
+    fixtures.
     """
-    path = new_location(spark, "schedule")
+    path = location or new_location(spark, "schedule")
     stored = stored_schedule(table(spark, folder, "fixture_store"))
-    stored.write.partitionBy("pool_id", "season_code").parquet(path)
-    fresh = refreshed_schedule_rows(table(spark, folder, "season_feeds"))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pool_id", "season_code").parquet(path))
+    fs, target = file_system(spark, path)
+    if not fs.exists(target):
+        _by_season(stored).parquet(path)
+    schedule = spark.read.schema(stored.schema).parquet(path)
+    fresh = cut_lineage(refreshed_schedule_rows(table(spark, folder, "season_feeds")), spark)
+    others = schedule.join(fresh.select("season_code").distinct(), "season_code", "left_semi").join(
+        fresh.select("pool_id", "season_code").distinct(), ["pool_id", "season_code"], "left_anti")
+    # A copy, since its own partitions are overwritten.
+    seasons = cut_lineage(others.select(*SCHEDULE_COLUMNS).unionByName(fresh), spark)
+    _by_season(seasons).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return spark.read.schema(stored.schema).parquet(path).select(*SCHEDULE_COLUMNS)
 
 
+def _by_season(schedule: DataFrame) -> DataFrameWriter:
+    """Each pool's season goes to one task, so that a season has few files."""
+    return schedule.repartition("season_code", "pool_id").write.partitionBy("season_code")
+
+
 def fixture_append(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshed schedule rows appended to the stored ones, aligned by column name."""
     stored = stored_schedule(table(spark, folder, "fixture_store"))

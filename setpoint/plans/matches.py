@@ -6,6 +6,9 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,7 +163,7 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
 def training_features_with_rest(spark: SparkSession, folder: str) -> DataFrame:
     """Capped rest days of both sides for every match feature row."""
     rated = cut_lineage(feat.rated_games(totals_from_archive(spark, folder)), spark)
-    complete = feat.feature_columns(rated).dropna(subset=feat.FEATURES).select(*GAME_KEY)
+    complete = rated.dropna(subset=feat.FEATURES).select(*GAME_KEY)
     rest = feat.rest_days(rated.select(*GAME_KEY, "home_team", "away_team"))
     return complete.join(rest, GAME_KEY).select(*GAME_KEY, "home_rest", "away_rest", "diff_rest")
 
@@ -171,11 +174,12 @@ def distinct_teams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete_matchups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per pool: paired games, complete feature rows and the difference."""
-    rated = feat.feature_columns(feat.rated_games(totals_from_archive(spark, folder)))
-    complete = F.col("diff_att").isNotNull() & F.col("diff_block").isNotNull() & \
-        F.col("diff_serve").isNotNull() & F.col("diff_recv").isNotNull() & F.col("diff_fault").isNotNull()
-    return rated.groupBy("pool_id").agg(
+    """Per pool: paired games, complete feature rows and the difference.
+
+    Ratings are never missing, so the form differences alone decide.
+    """
+    complete = reduce(and_, [F.col(c).isNotNull() for c in feat.FORM_FEATURES])
+    return feat.matchups(totals_from_archive(spark, folder)).groupBy("pool_id").agg(
         F.count("*").alias("paired"), F.count_if(complete).alias("complete")
     ).withColumn("dropped", F.col("paired") - F.col("complete"))
 

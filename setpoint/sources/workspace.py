@@ -36,6 +36,12 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one written table or stream run."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"

@@ -83,3 +83,14 @@ def test_csv_round_trip_is_lossless(spark, odd):
         "att", "career")
     cols = back.columns
     assert_same(_rows(back, cols), _rows(lines, cols))
+
+
+def test_a_kept_schedule_rewrites_refreshed_seasons_only(spark, odd, tmp_path):
+    path = tmp_path / "schedule"
+    first = sorted(map(repr, ingest.schedule_refresh(spark, odd, str(path)).collect()))
+    files = {f.relative_to(path) for f in path.rglob("*.parquet")}
+    assert sorted(map(repr, ingest.schedule_refresh(spark, odd, str(path)).collect())) == first
+    refreshed = {r[0] for r in ingest.refreshed_schedule_rows(ingest.table(spark, odd, "season_feeds"))
+                 .select("season_code").distinct().collect()}
+    kept = {f.parent.name.split("=")[1] for f in files & {f.relative_to(path) for f in path.rglob("*.parquet")}}
+    assert refreshed and kept and not refreshed & kept
