@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from setpoint.functions.scores import parse_score
-from setpoint.operators.form import lagged_form
+from setpoint.operators.form import GAME_ORDER, TEAM_KEY, lagged_form
+from setpoint.operators.ordering import BLOCK_ROWS, in_blocks
 from setpoint.operators.pairing import GAME_KEY, pair_sides
 from setpoint.operators.ratings import pregame_elo
 from setpoint.operators.teams import FORM_METRICS
@@ -51,7 +52,7 @@ def training_features(totals: DataFrame, skip_invalid_scores: bool = False) -> D
     return rated_games(totals, skip_invalid_scores).dropna(subset=FEATURES)
 
 
-def rest_days(paired: DataFrame, default: int = 4, cap: int = 14) -> DataFrame:
+def rest_days(paired: DataFrame, default: int = 4, cap: int = 14, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each side's days since its previous valid game (same day allowed), capped.
 
     A team without a previous game gets ``default``; ``least`` skips nulls, so
@@ -64,12 +65,12 @@ def rest_days(paired: DataFrame, default: int = 4, cap: int = 14) -> DataFrame:
             F.struct(F.col("away_team").alias("team_std"), F.lit(False).alias("is_home")),
         )),
     )
-    w = Window.partitionBy("pool_id", "team_std").orderBy("game_date", "game_num")
-    sides = sides.withColumn(
+    w = Window.partitionBy("_block", *TEAM_KEY).orderBy(*GAME_ORDER)
+    sides = in_blocks(sides, TEAM_KEY, GAME_ORDER, reach=1, block_rows=block_rows).withColumn(
         "rest",
         F.least(F.coalesce(F.datediff("game_date", F.lag("game_date").over(w)), F.lit(default)),
                 F.lit(cap)).cast("int"),
-    )
+    ).where(~F.col("_copy"))
     return sides.groupBy(*GAME_KEY).agg(
         F.max(F.when(F.col("is_home"), F.col("rest"))).alias("home_rest"),
         F.max(F.when(~F.col("is_home"), F.col("rest"))).alias("away_rest"),

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from setpoint.operators.ordering import BLOCK_ROWS, in_blocks
 from setpoint.operators.teams import FORM_METRICS
 
 TEAM_KEY = ["pool_id", "team_std"]
 GAME_ORDER = ["game_date", "game_num"]
 
 
-def lagged_form(totals: DataFrame, n: int = 5) -> DataFrame:
+def lagged_form(totals: DataFrame, n: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``roll_<metric>``: the plain mean over the team's previous ``n`` games.
 
     The current game is excluded, so a team's first game has nulls and a later
     change to a game never alters its own or any earlier row. There is no season
-    reset. All five means share one window, hence one sort per team.
+    reset. All five means share one window over blocks of ``block_rows`` team games,
+    so a team with very many games is spread over several tasks.
     """
-    w = Window.partitionBy(*TEAM_KEY).orderBy(*GAME_ORDER).rowsBetween(-n, -1)
-    return totals.withColumns({f"roll_{m}": F.avg(m).over(w) for m in FORM_METRICS})
+    w = Window.partitionBy("_block", *TEAM_KEY).orderBy(*GAME_ORDER).rowsBetween(-n, -1)
+    blocks = in_blocks(totals, TEAM_KEY, GAME_ORDER, reach=n, block_rows=block_rows)
+    return blocks.withColumns({f"roll_{m}": F.avg(m).over(w) for m in FORM_METRICS}).where(~F.col("_copy")).drop(
+        "_block", "_copy")
 
 
 def side_rows(paired: DataFrame) -> DataFrame:

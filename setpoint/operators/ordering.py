@@ -77,3 +77,29 @@ def with_positions(df: DataFrame, order: Sequence[str | Column], weight: str | N
         out = out.withColumn(total, F.col("_all").cast("bigint"))
     drop = ["_range", "_before", "_off", "_all"] + ([] if weight else ["_w"])
     return out.drop(*drop)
+
+
+#: Rows that one task of a window over neighbouring rows has to hold.
+BLOCK_ROWS = 1_000_000
+
+
+def in_blocks(df: DataFrame, key: Sequence[str], order: Sequence[str], reach: int,
+              block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Cut the rows, ordered by ``key`` and ``order``, into blocks that overlap by ``reach`` rows.
+
+    Adds ``_block`` and ``_copy``. Each block is led by copies of the last ``reach``
+    rows before it, so a window over ``_block`` and ``key`` that looks back at most
+    that far gives every row that is not a copy what a window over ``key`` alone
+    would, and no task holds all rows of a frequent key. When a count shows that no
+    key fills a block, all rows are one block, which saves the sort. ``key`` and
+    ``order`` identify a row; ``reach`` is at most ``block_rows``.
+    """
+    largest = df.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= block_rows:
+        return df.withColumns({"_block": F.lit(0).cast("bigint"), "_copy": F.lit(False)})
+    placed = with_positions(df, [*key, *order], name="_position")
+    block = F.floor(F.col("_position") / block_rows)
+    own = F.struct(block.alias("_block"), F.lit(False).alias("_copy"))
+    following = F.struct((block + 1).alias("_block"), F.lit(True).alias("_copy"))
+    is_last = F.col("_position") % block_rows >= block_rows - reach
+    return placed.select(*df.columns, F.inline(F.when(is_last, F.array(own, following)).otherwise(F.array(own))))

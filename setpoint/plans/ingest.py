@@ -269,8 +269,8 @@ def schedule_refresh(spark: SparkSession, folder: str, location: str | None = No
 
 
 def _by_season(schedule: DataFrame) -> DataFrameWriter:
-    """Each pool's season goes to one task, so that a season has few files."""
-    return schedule.repartition("season_code", "pool_id").write.partitionBy("season_code")
+    """Rows are gathered by season, large seasons in several parts, so that a season has few files."""
+    return schedule.hint("rebalance", F.col("season_code")).write.partitionBy("season_code")
 
 
 def fixture_append(spark: SparkSession, folder: str) -> DataFrame:

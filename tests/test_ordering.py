@@ -7,7 +7,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from setpoint.operators.fitting import with_folds
-from setpoint.operators.ordering import with_positions
+from setpoint.operators.features import rest_days
+from setpoint.operators.form import lagged_form
+from setpoint.operators.ordering import in_blocks, with_positions
+from setpoint.operators.teams import FORM_METRICS
 
 
 def test_weighted_positions_match_sorted_order(spark):
@@ -61,3 +64,22 @@ def test_numbering_ignores_partition_count(spark, sf01):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other and len(base) > 0
+
+
+def test_blocks_leave_form_and_rest_days_unchanged(spark):
+    # Made-up games: one team plays in nearly all of them, so its history spans many blocks.
+    day = F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") / 3).cast("int"))
+    games = spark.range(400).select(
+        F.lit(1).alias("pool_id"), day.alias("game_date"), F.col("id").alias("game_num"),
+        F.when(F.col("id") % 50 == 0, "C").otherwise("A").alias("home_team"), F.lit("B").alias("away_team"))
+    totals = games.select("pool_id", "game_date", "game_num", F.col("home_team").alias("team_std"), *[
+        (F.col("game_num") * k % 17).cast("double").alias(m) for k, m in enumerate(FORM_METRICS, 3)])
+    for whole, cut in ((lagged_form(totals), lagged_form(totals, block_rows=7)),
+                       (rest_days(games), rest_days(games, block_rows=7))):
+        assert sorted(map(repr, cut.collect())) == sorted(map(repr, whole.select(*cut.columns).collect()))
+
+
+def test_no_block_holds_a_frequent_key(spark):
+    rows = spark.range(100).withColumn("k", F.lit("hot"))
+    sizes = in_blocks(rows, ["k"], ["id"], reach=2, block_rows=10).groupBy("_block").count().collect()
+    assert len(sizes) >= 10 and max(r["count"] for r in sizes) <= 12
