@@ -89,10 +89,13 @@ FROM seasons
 """
 
 MATCH_HISTORY_BUILD_SQL = ALL_GAMES_CTE + "," + FORM_CTE + "," + PLAYER_GAMES_CTE + r""",
+played AS (
+    SELECT pool_id, game_date, game_num, team_std, pname, sum(point) AS point FROM player_games GROUP BY ALL
+),
 means AS (
     SELECT *, avg(point) OVER (PARTITION BY pool_id, team_std, pname ORDER BY game_date, game_num
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mean_point
-    FROM player_games
+    FROM played
 ),
 power AS (
     SELECT pool_id, game_date, game_num, team_std, sum(mean_point) AS lineup_power FROM means GROUP BY ALL
