@@ -1,10 +1,13 @@
 """Score documents by masked pseudo-likelihood under a small bidirectional network.
 
-The network sees the two words on each side of a hidden word and predicts it. Words
-are symbols: the most frequent ones of the corpus each have their own, all others
-share symbols by their last letters. Every task trains on its own documents from
-the same start; the weights are averaged in Spark, and the next pass goes on from
-there. A document's score is the sum of the log-probabilities of all its words.
+The network sees the two words on each side of a hidden word and predicts its symbol.
+The most frequent words of the corpus each have their own symbol, all others share
+symbols by their last letters. Every task trains on its own documents from the same
+start; the weights are averaged in Spark, and the next pass goes on from there.
+
+The probability of a word is that of its symbol times the word's share of all
+occurrences of the symbol, from the counts of all words of the corpus. A document's
+score is the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
@@ -17,8 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpoint.llm.textbytes import TextChunk, mix, split_words, text_chunks
+from setpoint.sources.workspace import write_and_reload
 
 SYMBOLS, OWN_SYMBOLS = 256, 128
+SHARED_SYMBOLS = SYMBOLS - OWN_SYMBOLS
+#: Every task holds the counts of words that make up at least one in so many; those of rarer words are joined.
+RARE = 1 << 18
 WIDTH = 24
 OFFSETS = (-2, -1, 1, 2)
 #: Passes over the corpus; each trains on every so-manieth word of every document.
@@ -26,26 +33,40 @@ PASSES, EVERY = 2, 8
 BATCH, RATE = 1024, 0.5
 
 
+def word_keys(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
+    """Key of every word of a chunk, and where each text starts.
+
+    A key is the word's hash, with the number of the symbol that its last letters share in the low bits.
+    """
+    words = split_words(chunk)
+    last = chunk.data[words.ends - 1].astype(np.uint64)
+    before = np.where(words.ends - words.starts > 1, chunk.data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
+    shared = mix(last * np.uint64(256) + before) % np.uint64(SHARED_SYMBOLS)
+    return words.hashes // np.uint64(SHARED_SYMBOLS) * np.uint64(SHARED_SYMBOLS) + shared, words.bounds
+
+
 def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word, by its hash, occurs in all documents."""
+    """How often each word, by its key, occurs in all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words, n = np.unique(split_words(chunk).hashes, return_counts=True)
+            words, n = np.unique(word_keys(chunk)[0], return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": n})
 
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def symbols_of(chunk: TextChunk, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol of every word of a chunk, and where each text starts; ``own`` holds sorted frequent words."""
-    words = split_words(chunk)
-    last = chunk.data[words.ends - 1].astype(np.uint64)
-    before = np.where(words.ends - words.starts > 1, chunk.data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
-    shared = OWN_SYMBOLS + (mix(last * np.uint64(256) + before) % np.uint64(SYMBOLS - OWN_SYMBOLS)).astype(np.int64)
-    if not len(own):
-        return shared, words.bounds
-    at = np.minimum(np.searchsorted(own, words.hashes), len(own) - 1)
-    return np.where(own[at] == words.hashes, at, shared), words.bounds
+def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in a sorted table, and whether it is there at all."""
+    if not len(table):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
+
+
+def symbols_of(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Symbol of every word; ``own`` holds the sorted keys of the words that have their own."""
+    at, found = look_up(own, keys)
+    return np.where(found, at, OWN_SYMBOLS + (keys % np.uint64(SHARED_SYMBOLS)).astype(np.int64))
 
 
 def contexts(symbols: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -111,7 +132,8 @@ def train(spark: SparkSession, docs: DataFrame, own: np.ndarray) -> Network:
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             local, seen = Network().load(start.value), 0
             for chunk in text_chunks(batches):
-                symbols, bounds = symbols_of(chunk, own)
+                keys, bounds = word_keys(chunk)
+                symbols = symbols_of(keys, own)
                 places = np.arange(number * EVERY // PASSES, len(symbols), EVERY)
                 np.random.default_rng(len(symbols)).shuffle(places)
                 for at in range(0, len(places), BATCH):
@@ -136,20 +158,49 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words, log_probability and mean_log_probability. Null texts and
     texts without words score 0 with a null mean. Repeated rows are scored each and
     train the network each; an empty table gives an empty result. The driver receives
-    the most frequent words and the averaged weights, whose sizes are fixed.
+    the averaged weights, the counts of the symbols and those of at most ``RARE``
+    words; all other words' counts stay in Spark, however many words there are.
     """
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(OWN_SYMBOLS).toPandas()["word"]
-    own = np.sort(top.to_numpy(dtype=np.int64).view(np.uint64))
+    counts = write_and_reload(count_words(docs), spark, "word-counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(OWN_SYMBOLS).toPandas()
+    top = top.assign(word=top["word"].to_numpy(dtype=np.int64).view(np.uint64)).sort_values("word")
+    own = top["word"].to_numpy()
+    shared = counts.groupBy(F.pmod("word", F.lit(SHARED_SYMBOLS)).alias("symbol")).agg(F.sum("n").alias("n")).toPandas()
+    of_symbol = np.zeros(SYMBOLS)
+    of_symbol[OWN_SYMBOLS + shared["symbol"].to_numpy(dtype=np.int64)] = shared["n"]
+    total = int(of_symbol.sum())
+    np.subtract.at(of_symbol, symbols_of(own, own[:0]), top["n"].to_numpy(dtype=np.float64))
+    of_symbol[:len(own)] = top["n"]
+
+    is_rare = F.col("n") < total / RARE
+    frequent = counts.where(~is_rare).toPandas()
+    keys = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    tables = spark.sparkContext.broadcast((
+        np.log(np.maximum(of_symbol, 1)), keys[order], np.log(frequent["n"].to_numpy(dtype=np.float64))[order]))
     network = spark.sparkContext.broadcast(train(spark, docs, own))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol_logs, known, known_logs = tables.value
         for chunk in text_chunks(batches):
-            symbols, bounds = symbols_of(chunk, own)
-            sums = np.concatenate([[0.0], np.cumsum(network.value.log_probabilities(symbols, bounds))])
-            n, total = np.diff(bounds), sums[bounds[1:]] - sums[bounds[:-1]]
+            keys, bounds = word_keys(chunk)
+            symbols = symbols_of(keys, own)
+            logs = network.value.log_probabilities(symbols, bounds) - symbol_logs[symbols]
+            at, found = look_up(known, keys)
+            logs[found] += known_logs[at[found]]
+            sums = np.concatenate([[0.0], np.cumsum(logs)])
+            rare = np.concatenate([[0], np.cumsum(~found)])[bounds]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": chunk.rows.column("doc_id"), "n_words": n.astype(np.int64), "log_probability": total,
-                "mean_log_probability": pa.array(total / np.maximum(n, 1), mask=n == 0)})
-
-    return docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_words long, log_probability double, mean_log_probability double")
+                "row": chunk.rows.column("row"), "doc_id": chunk.rows.column("doc_id"), "n_words": np.diff(bounds),
+                "known": sums[bounds[1:]] - sums[bounds[:-1]],
+                "rare": pa.ListArray.from_arrays(rare.astype(np.int32), keys[~found].view(np.int64))})
+
+    scored = write_and_reload(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+            score, "row long, doc_id long, n_words long, known double, rare array<long>"), spark, "word-scores")
+    joined = (scored.select("row", F.explode("rare").alias("word")).join(counts.where(is_rare), "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("joined")))
+    log_probability = F.col("known") + F.coalesce("joined", F.lit(0.0))
+    return scored.join(joined, "row", "left").select(
+        "doc_id", "n_words", log_probability.alias("log_probability"),
+        F.when(F.col("n_words") > 0, log_probability / F.col("n_words")).alias("mean_log_probability"))

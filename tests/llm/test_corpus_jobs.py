@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from setpoint.llm import near_documents, repeats
+from setpoint.llm import likelihood, near_documents, repeats
 from setpoint.llm.byte_dedup import remove_repeated_bytes
 from setpoint.llm.components import connected_components
 from setpoint.llm.decontamination import contaminated
@@ -219,6 +219,19 @@ def test_likelihood_prefers_text_like_the_corpus(spark):
     assert (got[101].n_words, got[101].log_probability, got[101].mean_log_probability) == (0, 0.0, None)
 
 
+@pytest.mark.parametrize("rare", [likelihood.RARE, 8])
+def test_likelihood_tells_words_with_equal_endings_apart(spark, monkeypatch, rare):
+    """Documents that differ in one word only: their scores differ by how often the corpus has each."""
+    monkeypatch.setattr(likelihood, "RARE", rare)
+    frame = "amber brook {} cedar delta"
+    rows = [(i, frame.format("walking")) for i in range(12)] + [(i, frame.format("sorting")) for i in range(20, 23)]
+    rows += [(30, frame.format("qzxking")), (40, " ".join(f"usual{k}" for k in range(likelihood.OWN_SYMBOLS + 9) for _ in range(20)))]
+    got = {r.doc_id: r for r in score_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got) == 17
+    assert got[0].log_probability - got[20].log_probability == pytest.approx(np.log(12 / 3), abs=1e-4)
+    assert got[0].log_probability - got[30].log_probability == pytest.approx(np.log(12 / 1), abs=1e-4)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path, texts):
     import corpus_pipeline
 
