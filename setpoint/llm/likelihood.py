@@ -28,8 +28,8 @@ SHARED_SYMBOLS = SYMBOLS - OWN_SYMBOLS
 RARE = 1 << 18
 WIDTH = 24
 OFFSETS = (-2, -1, 1, 2)
-#: Passes over the corpus; each trains on every so-manieth word of every document.
-PASSES, EVERY = 2, 8
+#: Passes over the corpus; each trains on its own share of the words, and together they train on every word.
+PASSES = 2
 BATCH, RATE = 1024, 0.5
 
 
@@ -69,6 +69,16 @@ def symbols_of(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
     return np.where(found, at, OWN_SYMBOLS + (keys % np.uint64(SHARED_SYMBOLS)).astype(np.int64))
 
 
+def symbol_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Every batch with the symbols of all its texts, end to end, and where each text starts."""
+    for batch in batches:
+        column = batch.column("symbols").cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
+        yield batch, data[bounds[0]:bounds[-1]].astype(np.int16), bounds - bounds[0]
+
+
 def contexts(symbols: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Symbols around each place; beyond the ends of a text stands one of its own."""
     text = np.searchsorted(bounds, places, "right") - 1
@@ -94,48 +104,50 @@ class Network:
         self.out = weights[cut:].astype(np.float32).reshape(self.out.shape)
         return self
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden layer with a constant, unscaled log-probabilities of all symbols, and the log of their sum."""
+    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden layer with a constant, and the logits of all symbols, at most 0."""
         hidden = np.ones((len(around), WIDTH + 1), dtype=np.float32)
         np.tanh(sum(self.into[k][around[:, k]] for k in range(len(OFFSETS))), out=hidden[:, :WIDTH])
         logits = hidden @ self.out
         logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits, np.log(np.exp(logits).sum(axis=1))
+        return hidden, logits
 
     def step(self, around: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent on the mean log-loss."""
-        hidden, logits, total = self.forward(around)
-        error = np.exp(logits - total[:, None])
-        error[np.arange(len(target)), target] -= 1
-        error *= RATE / len(target)
-        back = (error @ self.out[:WIDTH].T) * (1 - hidden[:, :WIDTH] ** 2)
+        hidden, error = self.forward(around)
+        np.exp(error, out=error)
+        rate = np.float32(RATE / len(target))
+        error *= rate / error.sum(axis=1, keepdims=True)
+        error[np.arange(len(target)), target] -= rate
+        back = (error @ self.out[:WIDTH].T) * (1 - hidden[:, :WIDTH] ** 2) * 4
         self.out -= hidden.T @ error
         for k in range(len(OFFSETS)):
-            np.subtract.at(self.into[k], around[:, k], back * 4)
+            order = np.argsort(around[:, k], kind="stable")
+            symbols = around[order, k]
+            first = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
+            self.into[k][symbols[first]] -= np.add.reduceat(back[order], first, axis=0)
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Log-probability of every word given its neighbours."""
+        """Log-probability of every symbol given its neighbours."""
         out = np.empty(len(symbols))
         for at in range(0, len(symbols), BATCH):
             places = np.arange(at, min(at + BATCH, len(symbols)))
-            _, logits, total = self.forward(contexts(symbols, bounds, places))
-            out[places] = logits[np.arange(len(places)), symbols[places]] - total
+            _, logits = self.forward(contexts(symbols, bounds, places))
+            out[places] = logits[np.arange(len(places)), symbols[places]]
+            out[places] -= np.log(np.exp(logits, out=logits).sum(axis=1))
         return out
 
 
-def train(spark: SparkSession, docs: DataFrame, own: np.ndarray) -> Network:
-    """Average the networks that the tasks trained on their documents, pass after pass."""
+def train(spark: SparkSession, encoded: DataFrame) -> Network:
+    """Average the networks that the tasks trained on the ``symbols`` of their documents, pass after pass."""
     network = Network()
     for number in range(PASSES):
         start = spark.sparkContext.broadcast(network.flat())
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             local, seen = Network().load(start.value), 0
-            for chunk in text_chunks(batches):
-                keys, bounds = word_keys(chunk)
-                symbols = symbols_of(keys, own)
-                places = np.arange(number * EVERY // PASSES, len(symbols), EVERY)
-                np.random.default_rng(len(symbols)).shuffle(places)
+            for _, symbols, bounds in symbol_chunks(batches):
+                places = np.random.default_rng(len(symbols)).permutation(len(symbols))[number::PASSES]
                 for at in range(0, len(places), BATCH):
                     part = places[at:at + BATCH]
                     local.step(contexts(symbols, bounds, part), symbols[part])
@@ -145,7 +157,8 @@ def train(spark: SparkSession, docs: DataFrame, own: np.ndarray) -> Network:
                 yield pa.RecordBatch.from_pydict({
                     "place": np.arange(-1, len(weights)), "weight": np.append(float(seen), weights)})
 
-        sums = docs.select("text").mapInArrow(learn, "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight"))
+        sums = encoded.select("symbols").mapInArrow(learn, "place long, weight double").groupBy("place").agg(
+            F.sum("weight").alias("weight"))
         table = sums.toPandas().sort_values("place")["weight"].to_numpy()
         if len(table):
             network.load(table[1:] / table[0])
@@ -178,27 +191,39 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     order = np.argsort(keys)
     tables = spark.sparkContext.broadcast((
         np.log(np.maximum(of_symbol, 1)), keys[order], np.log(frequent["n"].to_numpy(dtype=np.float64))[order]))
-    network = spark.sparkContext.broadcast(train(spark, docs, own))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbol_logs, known, known_logs = tables.value
         for chunk in text_chunks(batches):
             keys, bounds = word_keys(chunk)
             symbols = symbols_of(keys, own)
-            logs = network.value.log_probabilities(symbols, bounds) - symbol_logs[symbols]
             at, found = look_up(known, keys)
-            logs[found] += known_logs[at[found]]
-            sums = np.concatenate([[0.0], np.cumsum(logs)])
+            shares = -symbol_logs[symbols]
+            shares[found] += known_logs[at[found]]
+            sums = np.concatenate([[0.0], np.cumsum(shares)])
             rare = np.concatenate([[0], np.cumsum(~found)])[bounds]
+            data = symbols.astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_pydict({
-                "row": chunk.rows.column("row"), "doc_id": chunk.rows.column("doc_id"), "n_words": np.diff(bounds),
+                "row": chunk.rows.column("row"), "doc_id": chunk.rows.column("doc_id"),
+                "symbols": pa.array([data[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary()),
                 "known": sums[bounds[1:]] - sums[bounds[:-1]],
                 "rare": pa.ListArray.from_arrays(rare.astype(np.int32), keys[~found].view(np.int64))})
 
-    scored = write_and_reload(
+    encoded = write_and_reload(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            score, "row long, doc_id long, n_words long, known double, rare array<long>"), spark, "word-scores")
-    joined = (scored.select("row", F.explode("rare").alias("word")).join(counts.where(is_rare), "word")
+            encode, "row long, doc_id long, symbols binary, known double, rare array<long>"), spark, "word-symbols")
+    network = spark.sparkContext.broadcast(train(spark, encoded))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, symbols, bounds in symbol_chunks(batches):
+            sums = np.concatenate([[0.0], np.cumsum(network.value.log_probabilities(symbols, bounds))])
+            yield pa.RecordBatch.from_pydict({
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_words": np.diff(bounds),
+                "known": batch.column("known").to_numpy() + sums[bounds[1:]] - sums[bounds[:-1]]})
+
+    scored = encoded.select("row", "doc_id", "symbols", "known").mapInArrow(
+        score, "row long, doc_id long, n_words long, known double")
+    joined = (encoded.select("row", F.explode("rare").alias("word")).join(counts.where(is_rare), "word")
               .groupBy("row").agg(F.sum(F.log("n")).alias("joined")))
     log_probability = F.col("known") + F.coalesce("joined", F.lit(0.0))
     return scored.join(joined, "row", "left").select(

@@ -232,6 +232,13 @@ def test_likelihood_tells_words_with_equal_endings_apart(spark, monkeypatch, rar
     assert got[0].log_probability - got[30].log_probability == pytest.approx(np.log(12 / 1), abs=1e-4)
 
 
+def test_likelihood_learns_every_column_of_a_table(spark):
+    """Rows of eight words: all of them get easier to predict than a guess among the eight."""
+    rows = [(i, "amber brook cedar delta ember fjord heath inlet\n" * 500) for i in range(60)]
+    got = score_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert got.n_words == 4000 and got.mean_log_probability > -np.log(8)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path, texts):
     import corpus_pipeline
 
