@@ -24,12 +24,13 @@ from setpoint.sources.workspace import write_and_reload
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 #: Trees, and the tokens that each level of a tree branches by: few groups need the second.
-TREES, LEVELS = 16, (1, 3)
+#: So many trees that a pair at the threshold shares a full path in one of them, but for one in ten million.
+TREES, LEVELS = 32, (1, 3)
 TREE_TOKENS = sum(LEVELS)
 SIGNATURE = TREES * TREE_TOKENS
 NODE_DOCUMENTS = 200
-#: Estimated similarity from which a pair is proposed: four standard errors below the threshold.
-SLACK = 4 * (0.8 * 0.2 / SIGNATURE) ** 0.5
+#: Estimated similarity from which a pair is proposed: six standard errors below the threshold.
+SLACK = 6 * (0.8 * 0.2 / SIGNATURE) ** 0.5
 #: Documents of one group that a task settles at a time, and documents in a block of small groups.
 PART_DOCUMENTS, BLOCK_DOCUMENTS = 1_000, 2_000
 

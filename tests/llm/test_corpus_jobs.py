@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -120,6 +121,13 @@ def test_near_duplicates(spark, docs, texts, monkeypatch, limits):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_hardly_any_pair_at_the_threshold_is_missed():
+    """Chances that no tree joins a pair of 80 % similarity in crowded nodes, and that its signatures look too different."""
+    n, least = near_documents.SIGNATURE, (0.8 - near_documents.SLACK) * near_documents.SIGNATURE
+    assert (1 - 0.8 ** near_documents.TREE_TOKENS) ** near_documents.TREES < 1e-7
+    assert sum(math.comb(n, k) * 0.8 ** k * 0.2 ** (n - k) for k in range(math.ceil(least))) < 1e-7
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component for r in connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
