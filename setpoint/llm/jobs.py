@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setpoint.llm import (byte_dedup, decontamination, language, likelihood, near_documents, pieces, sharding,
+from setpoint.llm import (alignment, byte_dedup, decontamination, language, likelihood, near_documents, packing, pieces, sharding,
                           token_counts, vectors, word_dedup)
 
 
@@ -60,3 +60,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from those that are not held out."""
     return language.identify(spark, documents(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies' tokens of every document line up, and how common its links are."""
+    return alignment.align_documents(spark, documents(spark, folder))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of 1024 tokens and of nearly equal cost that hold all documents."""
+    return packing.pack_documents(spark, documents(spark, folder)).drop("ids")
