@@ -1,8 +1,8 @@
 """Token ids of texts, looked up word by word, since most words of a corpus repeat.
 
-A text is cut before the spaces that follow a word. Neither byte-pair nor piece
-vocabularies have tokens across such a place, so the ids of the parts, end to end,
-are those of the text.
+A text is cut before the spaces that follow a word, and between a Latin letter and a
+comma, full stop or line end. Neither byte-pair nor piece vocabularies have tokens
+across such a place, so the ids of the parts, end to end, are those of the text.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property
+from itertools import islice
 
-WORDS = re.compile(" +[^ ]*|[^ ]+")
+WORDS = re.compile(r" *[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[,.\n])| +[^ ]*|[^ ]+")
 #: Other white space and then spaces can share a token; texts with such a place stay whole.
 MIXED_SPACE = re.compile(r"[^\S ] (?!\S)")
-#: Characters of remembered words, with what a dictionary entry takes beside them.
-REMEMBERED, ENTRY = 50_000_000, 80
+#: Bytes of remembered words; each takes so many beside its characters.
+REMEMBERED, ENTRY = 200_000_000, 200
 
 
 def cut_words(text: str) -> list[str]:
@@ -36,8 +37,9 @@ class WordIds:
 
     def look_up(self, words: list[str]) -> list[bytes]:
         """Ids of each word, as 32-bit integers end to end."""
-        if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
+        if self.size > REMEMBERED:  # the words met first are mostly the frequent ones
+            self.known = dict(islice(self.known.items(), len(self.known) // 4))
+            self.size = sum(map(len, self.known)) + ENTRY * len(self.known)
         new = [w for w in set(words) if w not in self.known]
         if new:
             self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.encode(new))))
@@ -63,7 +65,10 @@ class BytePairIds(WordIds):
 
 
 class PieceIds(WordIds):
-    """Ids of a SentencePiece vocabulary, for words that begin with a space."""
+    """Ids of a SentencePiece vocabulary, whose encoder puts a space before every word.
+
+    That space is the word's own first one; a word without gets a line end first, which joins no piece.
+    """
 
     @cached_property
     def encode(self) -> Callable[[list[str]], list[list[int]]]:
@@ -71,4 +76,9 @@ class PieceIds(WordIds):
 
         model = SentencePieceProcessor(model_proto=self.vocabulary)
         space = [model.piece_to_id("▁")]
-        return lambda words: [ids or space for ids in model.encode([w[1:] for w in words], num_threads=1)]
+
+        def encode(words: list[str]) -> list[list[int]]:
+            found = model.encode([w[1:] if w[0] == " " else f"\n{w}" for w in words], num_threads=1)
+            return [(ids or space) if w[0] == " " else ids[2:] for w, ids in zip(words, found)]
+
+        return encode
