@@ -304,8 +304,8 @@ def tidy_columns(df: DataFrame) -> DataFrame:
 
 
 def tidy_player_columns(spark: SparkSession, folder: str) -> DataFrame:
-    lines = table(spark, folder, "box_lines")
-    return tidy_columns(lines.withColumn("pool_id", F.col("pool_id").cast("string")))
+    """The player lines with their main columns first and without the players' profiles."""
+    return tidy_columns(table(spark, folder, "box_lines"))
 
 
 # Written for null cells so that they stay distinct from empty text on reading.

@@ -162,7 +162,7 @@ FROM fixture_store
 
 TIDY_PLAYER_COLUMNS_SQL = r"""
 SELECT game_date, season, home_team, away_team, tsname, pname, position, point,
-    CAST(pool_id AS VARCHAR) AS pool_id, round, game_num, set_score, attackSuccessRate,
+    pool_id, round, game_num, set_score, attackSuccessRate,
     ats, att, bs, ss, rs, rt, err, backNo
 FROM box_lines
 """

@@ -1,5 +1,7 @@
 """DuckDB reference SQL for the history and price jobs in ``legacy.py`` and ``serving.py``."""
 
+from setpoint.plans.sql_matches import SCORE_FIELDS
+
 FIXTURES_CTE = r"""
 fx AS (
     SELECT pool_id, seasonCode AS season_code, gnum, min((hname, aname)) AS n
@@ -214,3 +216,68 @@ SELECT model, kind, feature, weight,
     CASE WHEN weight > 0 THEN 'favourable' ELSE 'unfavourable' END AS direction
 FROM l
 """
+
+HISTORY_COLUMNS = ["home_team", "away_team", "score_diff", *[f"{side}_avg_{m}" for side in ("home", "away")
+                   for m in ("att", "recv", "blk", "srv", "err")], "home_lineup_power", "away_lineup_power"]
+HISTORY_METRICS = {m: f"avg_{m}" for m in ("att", "recv", "blk", "srv", "err")} | {"power": "lineup_power"}
+
+# For each fixture, every earlier row of both teams is ranked: a plain statement of what one ordered pass finds.
+HISTORY_BACKTEST_SQL = rf"""
+WITH fx AS (
+    SELECT pool_id, seasonCode AS season_code, gnum, gdate, max((hname, aname)) AS n FROM fixture_store GROUP BY ALL
+),
+fixtures AS (SELECT pool_id, season_code, gnum, gdate, n[1] AS home_team, n[2] AS away_team FROM fx),
+split AS (
+    SELECT *, list_transform(string_split(score, ':'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS p FROM fixture_store
+),
+results AS (
+    SELECT pool_id, seasonCode AS season_code, gnum, gdate, try_cast(p[1] AS INT) - try_cast(p[2] AS INT) AS real_set_diff FROM (
+        SELECT *, row_number() OVER (PARTITION BY pool_id, seasonCode, gnum, gdate ORDER BY score DESC) AS rk FROM split
+        WHERE coalesce({SCORE_FIELDS} AND (try_cast(p[1] AS INT) = 3) <> (try_cast(p[2] AS INT) = 3), false)
+    ) WHERE rk = 1
+),
+sides AS (
+    SELECT *, 'home' AS side, home_team AS team FROM fixtures UNION ALL SELECT *, 'away', away_team FROM fixtures
+),
+ranked AS (
+    SELECT s.pool_id, s.season_code, s.gnum, s.gdate, s.side, h.date,
+        {", ".join(f"CASE WHEN h.home_team = s.team THEN h.home_{c} ELSE h.away_{c} END AS {m}" for m, c in HISTORY_METRICS.items())},
+        row_number() OVER (PARTITION BY s.pool_id, s.season_code, s.gnum, s.gdate, s.side
+            ORDER BY h.date DESC, h.game_num DESC, {", ".join(f"h.{c} DESC NULLS LAST" for c in HISTORY_COLUMNS)}) AS rk
+    FROM sides s JOIN legacy_history h ON h.pool_id = s.pool_id AND h.date < s.gdate AND s.team IN (h.home_team, h.away_team)
+),
+met AS (
+    SELECT f.pool_id, f.season_code, f.gnum, f.gdate, count(*) AS meetings, count(*) FILTER (WHERE
+        (h.home_team = f.home_team AND h.score_diff > 0) OR (h.away_team = f.home_team AND h.score_diff < 0)) AS wins
+    FROM fixtures f JOIN legacy_history h ON h.pool_id = f.pool_id AND h.date < f.gdate
+        AND ((h.home_team = f.home_team AND h.away_team = f.away_team) OR (h.home_team = f.away_team AND h.away_team = f.home_team))
+    GROUP BY ALL
+),
+known AS (
+    SELECT f.*, h.date IS NOT NULL AND a.date IS NOT NULL AS has_history,
+        {", ".join(f"h.{m} - a.{m} AS diff_{m}" for m in HISTORY_METRICS)},
+        CAST(a.date - h.date AS INT) AS diff_rest,
+        CASE WHEN h.date IS NOT NULL AND a.date IS NOT NULL THEN coalesce(wins / meetings, 0.5) END AS h2h_rate
+    FROM fixtures f
+    LEFT JOIN (FROM ranked WHERE rk = 1 AND side = 'home') h USING (pool_id, season_code, gnum, gdate)
+    LEFT JOIN (FROM ranked WHERE rk = 1 AND side = 'away') a USING (pool_id, season_code, gnum, gdate)
+    LEFT JOIN met USING (pool_id, season_code, gnum, gdate)
+),
+w AS (
+    SELECT any_value(win_intercept) AS w0, any_value(margin_intercept) AS m0,
+        map_from_entries(list((feature, win_weight))) AS w, map_from_entries(list((feature, margin_weight))) AS m
+    FROM (SELECT DISTINCT ON (feature) * FROM model_coefs WHERE model = 'legacy')
+),
+scored AS (
+    SELECT k.*,
+        1.0 / (1.0 + exp(-(w0 + {" + ".join(f"w['{f}'] * {f}" for f in [*[f"diff_{m}" for m in HISTORY_METRICS], "diff_rest", "h2h_rate"])}))) AS prob_home,
+        m0 + {" + ".join(f"m['{f}'] * {f}" for f in [*[f"diff_{m}" for m in HISTORY_METRICS], "diff_rest", "h2h_rate"])} AS pred_sets
+    FROM known k, w
+)
+SELECT s.pool_id, s.season_code, s.gnum, s.gdate, home_team, away_team, has_history, diff_rest, h2h_rate, prob_home, pred_sets,
+    CASE WHEN prob_home > 0.5 THEN home_team WHEN prob_home <= 0.5 THEN away_team END AS winner,
+    greatest(prob_home, 1 - prob_home) AS p_win,
+    (prob_home > 0.5 AND pred_sets < 0) OR (prob_home <= 0.5 AND pred_sets > 0) AS conflict,
+    real_set_diff, (prob_home > 0.5) = (real_set_diff > 0) AS correct
+FROM scored s LEFT JOIN results USING (pool_id, season_code, gnum, gdate)
+"""

@@ -66,7 +66,7 @@ lines AS (
 """.replace("{counters}", ",\n        ".join(
     f"CASE WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+(\\.[0-9]+)?') "
     f"THEN CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) ELSE 0.0 END AS {c}"
-    for c in ["ats", "att", "bs", "ss", "err", "rs", "rt", "point"]
+    for c in ["ats", "att", "bs", "ss", "err", "rs", "rt", "point", "attackSuccessRate"]
 ))
 
 # Set-score parts: split on ':', each part trimmed.

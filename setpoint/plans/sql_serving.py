@@ -8,7 +8,7 @@ totals, pairing and recursive Elo CTEs as ``sql_matches`` apply.
 
 from setpoint.plans.sql_matches import CURRENT_MODEL_CTE, PAIRED_CTE, elo_cte, name_map_cte
 
-COUNTERS = ["ats", "att", "bs", "ss", "err", "rs", "rt", "point"]
+COUNTERS = ["ats", "att", "bs", "ss", "err", "rs", "rt", "point", "attackSuccessRate"]
 
 # The archived player lines and those of the stored games, of all dates.
 ALL_LINES_CTE = r"""

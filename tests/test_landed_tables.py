@@ -20,7 +20,7 @@ from setpoint.streaming.jobs import game_ingest_stream
 @pytest.fixture
 def folder(tmp_path, sf01):
     for name in ("box_lines", "team_aliases", "game_feeds", "game_store"):
-        shutil.copy(f"{sf01}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf01}/{name}.parquet", tmp_path / f"{name}.parquet")
     return tmp_path
 
 
