@@ -45,11 +45,12 @@ def accepted_winners(feeds: DataFrame, backfill: bool = False) -> DataFrame:
     return latest_per_key(rows, GAME_KEY)
 
 
-def accepted_keys(feeds: DataFrame, backfill: bool = False) -> DataFrame:
-    """The game key that each response was requested for, and whether it is accepted."""
-    return parse_game_feeds(feeds).select(
-        "pool_id", F.col("key_season").alias("season_code"), F.col("key_gnum").alias("gnum"),
-        (is_backfill() if backfill else is_strict()).alias("accepted"))
+def game_responses(feeds: DataFrame, backfill: bool = False) -> DataFrame:
+    """Every response's ``accepted`` flag and, of the accepted ones, the game to store."""
+    p = parse_game_feeds(feeds).withColumn("accepted", is_backfill() if backfill else is_strict())
+    games = as_store_rows(p, keep=("fetched_at", "feed_id", "accepted"))
+    return games.select("fetched_at", "feed_id", "accepted",
+                        *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in STORE_COLUMNS])
 
 
 def upsert_games(store: DataFrame, winners: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from setpoint.operators import ingest as ing
 from setpoint.plans.common import DEFAULT_AS_OF, as_date, table
 from setpoint.sources.feeds import (
     STORE_COLUMNS, is_backfill, is_strict, latest_per_key, parse_game_feeds, parse_season_feeds,
-    season_rows, strict_reason,
+    season_rows, store_row, strict_reason,
 )
 from setpoint.sources.tables import SCHEMAS, read_table, table_path
 from setpoint.sources.workspace import cut_lineage, file_system, new_location, write_and_reload
@@ -53,19 +53,20 @@ def _snapshot(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 def game_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert accepted landed game responses into the stored game table.
 
-    Rejected responses are written to a quarantine folder with their reason,
-    and the new store is written as a new snapshot, leaving the old one intact.
+    Every body is parsed once, into a table of responses. The rejected ones are written
+    to a quarantine folder with their reason, and the new store is written as a new snapshot, leaving the old one intact.
     Rerunning on the same input yields the same table, since every winner
     replaces itself.
     """
-    feeds = table(spark, folder, "game_feeds")
-    parsed = parse_game_feeds(feeds)
-    quarantine = parsed.where(~is_strict()).select(
-        "feed_id", "pool_id", "date", "season_code", "round", "gnum", "status", "fetched_at",
-        "body", strict_reason().alias("reason"),
-    )
-    quarantine.write.parquet(new_location(spark, "game_quarantine"))
-    winners = ing.accepted_winners(feeds)
+    parsed = parse_game_feeds(table(spark, folder, "game_feeds")).withColumn("reason", strict_reason())
+    rejected = F.col("reason").isNotNull()
+    envelope = ["feed_id", "pool_id", "date", "season_code", "round", "gnum", "status", "fetched_at"]
+    game = F.struct(*[c.alias(name) for name, c in store_row().items()])
+    taken = write_and_reload(parsed.select(
+        *envelope, F.when(rejected, F.col("body")).alias("body"), "reason", F.when(~rejected, game).alias("game"),
+    ), spark, "game_responses")
+    taken.where(rejected).drop("game").write.parquet(new_location(spark, "game_quarantine"))
+    winners = latest_per_key(taken.where(~rejected).select("fetched_at", "feed_id", "game.*"), ing.GAME_KEY)
     store = table(spark, folder, "game_store")
     return _snapshot(ing.upsert_games(store, winners), spark, "game_store")
 
@@ -87,7 +88,7 @@ def game_backfill(spark: SparkSession, folder: str, location: str | None = None,
     base = location or new_location(spark, "game_backfill")
     empty = spark.createDataFrame([], SCHEMAS["game_store"]).select(*STORE_COLUMNS)
     return ingest_stream(
-        spark, table_path(folder, "game_feeds"), empty, base=f"{base}/store", checkpoint=f"{base}/checkpoint",
+        spark, table_path(folder, "game_feeds"), empty, log=f"{base}/store", checkpoint=f"{base}/checkpoint",
         max_files_per_trigger=files_per_batch, backfill=True,
     )
 
