@@ -112,7 +112,7 @@ def before_each_day(events: DataFrame, asked: DataFrame, key: list[str], found:
     ``events`` has one row per key and ``day`` at most. A day without earlier events
     gets what the aggregates in ``found`` give for no rows.
     """
-    rows = events.withColumn("_asked", F.lit(False)).unionByName(
+    rows = events.where("day is not null").withColumn("_asked", F.lit(False)).unionByName(
         asked.select(*key, "day").distinct().withColumn("_asked", F.lit(True)), allowMissingColumns=True)
     earlier = Window.partitionBy(*key).orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
     return rows.select(*key, "day", "_asked", *[c.over(earlier).alias(name) for name, c in found.items()]).where(

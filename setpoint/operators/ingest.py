@@ -9,7 +9,7 @@ aggregates on the key; no step gathers a table in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,17 +84,19 @@ def pending_games(fixtures: DataFrame, store: DataFrame, as_of) -> DataFrame:
     return first.join(finished, GAME_KEY, "left_anti")
 
 
-def flatten_players(store: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flatten_players(store: DataFrame, counts: Observation | None = None) -> DataFrame:
     """One typed player line per element of each stored game's player array.
 
-    Returns ``(lines, rejected)``: ``rejected`` holds the stored rows whose
-    player text is present but is not an array of objects only (such rows give
-    no lines, as do null and empty arrays).
+    Player text that is no array of objects only gives no lines, as do null and empty
+    arrays. ``counts`` gets the number of such texts, ``malformed``, while the lines are
+    computed.
     """
     arr = F.from_json(F.col("player_stats"), "array<map<string,string>>")
     clean = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     with_arr = store.withColumns({"_players": arr, "_clean": F.coalesce(clean, F.lit(False))})
-    rejected = with_arr.where(F.col("player_stats").isNotNull() & ~F.col("_clean")).drop("_players", "_clean")
+    if counts is not None:
+        malformed = F.col("player_stats").isNotNull() & ~F.col("_clean")
+        with_arr = with_arr.observe(counts, F.count_if(malformed).alias("malformed"))
     exploded = with_arr.where("_clean").select(*store.columns, F.explode("_players").alias("_p"))
     p = F.col("_p")
 
@@ -116,7 +118,7 @@ def flatten_players(store: DataFrame) -> tuple[DataFrame, DataFrame]:
     extra = F.map_filter(p, lambda k, v: ~k.isin(*known))
     pool = F.when(F.map_contains_key(p, F.lit("pool_id")),
                   strip_space(F.element_at(p, F.lit("pool_id"))).try_cast("int")).otherwise(F.col("pool_id"))
-    lines = exploded.select(
+    return exploded.select(
         pool.alias("pool_id"),
         game_cols["game_date"].alias("game_date"),
         game_cols["season"].alias("season"),
@@ -130,7 +132,6 @@ def flatten_players(store: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[coerce_number(F.element_at(p, F.lit(c))).alias(c) for c in PLAYER_COUNTERS if c != "point"],
         extra.alias("extra"),
     )
-    return lines, rejected
 
 
 def typed_box_lines(lines: DataFrame) -> DataFrame:

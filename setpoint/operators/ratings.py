@@ -7,6 +7,9 @@ sorted inside each partition, then one ``mapInPandas`` pass streams through
 them. Only the ratings of the pool being replayed are held in memory, never the
 pool's games, so a pool holding a large share of all games still replays in
 one bounded-memory pass (it is inherently one sequential task).
+
+Rated games can be kept. A later replay then starts, in each pool, on the day of the
+first game that has changed since, from the ratings that the games before it left.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,11 +38,15 @@ def _replay(k: float, initial: float, scale: float):
             n = len(pools)
             he, ae, ex, ch = [0.0] * n, [0.0] * n, [0.0] * n, [0.0] * n
             hs, aws = [0] * n, [0] * n
+            known, seqs = pdf["_elo"].tolist(), pdf["_seq"].tolist()
             for i in range(n):
                 if pools[i] != pool:
                     pool = pools[i]
                     ratings = {}
                     played = {}
+                if seqs[i] > 0:
+                    ratings[homes[i]], played[homes[i]] = known[i], seqs[i]
+                    continue
                 h = ratings.get(homes[i], initial)
                 a = ratings.get(aways[i], initial)
                 e = 1.0 / (1.0 + 10.0 ** ((a - h) / scale))
@@ -49,28 +56,36 @@ def _replay(k: float, initial: float, scale: float):
                 ratings[aways[i]] = a - c
                 hs[i] = played[homes[i]] = played.get(homes[i], 0) + 1
                 aws[i] = played[aways[i]] = played.get(aways[i], 0) + 1
-            yield pdf.assign(home_elo=he, away_elo=ae, expected_home=ex, home_change=ch,
-                             home_seq=hs, away_seq=aws)
+            rated = pdf.assign(home_elo=he, away_elo=ae, expected_home=ex, home_change=ch,
+                               home_seq=hs, away_seq=aws)
+            yield rated[pdf["_seq"] == 0].drop(columns=["_elo", "_seq"])
 
     return run
 
 
 def pregame_elo(games: DataFrame, k: float = 20.0, initial: float = 1500.0,
-                scale: float = 400.0) -> DataFrame:
+                scale: float = 400.0, start: DataFrame | None = None) -> DataFrame:
     """Add both teams' ratings before each game, its expectation and the home change.
 
     ``games`` needs ``pool_id, game_date, game_num, home_team, away_team,
     result_win``; any other columns ride along. Home gains ``k * (result - E)``
     and away loses the same; a tie or invalid score must arrive as result 0.
     ``home_seq``/``away_seq`` count each team's rated games so far, this one
-    included, so per-team sequences need no second sort.
+    included, so per-team sequences need no second sort. ``start`` gives teams that
+    have played before the rating and count to begin with: ``pool_id, team_std, elo, seq``.
     """
     schema = T.StructType(
         list(games.schema.fields)
         + [T.StructField(c, T.DoubleType()) for c in ELO_COLUMNS]
         + [T.StructField(c, T.LongType()) for c in COUNT_COLUMNS]
     )
-    ordered = games.repartition("pool_id").sortWithinPartitions("pool_id", "game_date", "game_num")
+    rows = games.withColumns({"_elo": F.lit(initial), "_seq": F.lit(0).cast("bigint")})
+    if start is not None:
+        rows = rows.unionByName(start.select(
+            "pool_id", F.col("team_std").alias("home_team"), F.col("elo").alias("_elo"), F.col("seq").alias("_seq"),
+            F.lit(0).cast("bigint").alias("game_num"), F.lit(0).alias("result_win"),
+        ), allowMissingColumns=True)
+    ordered = rows.repartition("pool_id").sortWithinPartitions("pool_id", F.col("_seq") == 0, "game_date", "game_num")
     return ordered.mapInPandas(_replay(k, initial, scale), schema)
 
 
@@ -85,3 +100,42 @@ def ratings_after(elo_games: DataFrame) -> DataFrame:
                      (F.col("away_elo") - F.col("home_change")).alias("elo_after")),
         )),
     ).select("pool_id", "team_std", "game_date", "game_num", "seq", "elo_after")
+
+
+RATED_GAME = ["pool_id", "game_date", "game_num"]
+OUTCOME = ["home_team", "away_team", "result_win"]
+#: Where games without a date stand: before all others.
+FIRST_DAY = "0001-01-01"
+
+
+def game_day() -> Column:
+    return F.coalesce("game_date", F.lit(FIRST_DAY).cast("date"))
+
+
+def latest_ratings(rated: DataFrame) -> DataFrame:
+    """Each team's rating after its last rated game, and how many it has played."""
+    return ratings_after(rated).groupBy("pool_id", "team_std").agg(
+        F.max_by("elo_after", "seq").alias("elo"), F.max("seq").alias("seq"))
+
+
+def first_changes(games: DataFrame, rated: DataFrame) -> DataFrame:
+    """Per pool with a change, the day of the first game that is new, gone or has another outcome."""
+    key = ["pool_id", game_day().alias("day"), "game_num"]
+    before = rated.select(*key, F.struct(*OUTCOME).alias("_before"))
+    both = games.select(*key, F.struct(*OUTCOME).alias("_now")).join(before, ["pool_id", "day", "game_num"], "full")
+    return both.where(~F.col("_now").eqNullSafe(F.col("_before"))).groupBy("pool_id").agg(
+        F.min("day").alias("first_change"))
+
+
+def resume_elo(games: DataFrame, rated: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ratings of ``pregame_elo`` over ``games``, of which ``rated`` holds those of an earlier replay.
+
+    ``changes`` is what ``first_changes`` finds between the two. Games before a pool's
+    first change are taken over as they are, and ``replayed`` tells which were not.
+    """
+    unchanged = F.col("first_change").isNull() | (game_day() < F.col("first_change"))
+    kept = rated.join(changes, "pool_id", "left").where(unchanged)
+    start = latest_ratings(kept.where("first_change is not null"))
+    anew = games.join(changes, "pool_id").where(~unchanged).select(*RATED_GAME, *OUTCOME)
+    return kept.select(*rated.columns).withColumn("replayed", F.lit(False)).unionByName(
+        pregame_elo(anew, start=start).select(*rated.columns).withColumn("replayed", F.lit(True)))

@@ -26,8 +26,7 @@ def totals_from_archive(spark: SparkSession, folder: str) -> DataFrame:
 def all_lines(spark: SparkSession, folder: str, before: dt.date | None = None) -> DataFrame:
     """Typed player lines of the archive and of the stored games, of all dates or those ``before`` a day."""
     archived = typed_box_lines(table(spark, folder, "box_lines"))
-    fresh, _ = flatten_players(table(spark, folder, "game_store"))
-    lines = archived.unionByName(fresh)
+    lines = archived.unionByName(flatten_players(table(spark, folder, "game_store")))
     return lines if before is None else lines.where(F.col("game_date") < F.lit(before))
 
 

@@ -28,8 +28,7 @@ def daily_forecast_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     d = as_date(as_of)
     aliases = table(spark, folder, "team_aliases")
     schedule = ingest.schedule_refresh(spark, folder)
-    fresh, _ = flatten_players(ingest.game_ingest_batch(spark, folder))
-    fresh = write_and_reload(fresh, spark, "player_lines")
+    fresh = write_and_reload(flatten_players(ingest.game_ingest_batch(spark, folder)), spark, "player_lines")
     lines = typed_box_lines(table(spark, folder, "box_lines")).unionByName(fresh).where(F.col("game_date") < F.lit(d))
     totals = cut_lineage(team_game_totals(lines, aliases), spark)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setpoint.functions.scores import is_finished
@@ -286,10 +286,9 @@ def flatten_box_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Stored games whose player array is malformed give no lines and are counted.
     """
-    lines, rejected = ing.flatten_players(table(spark, folder, "game_store"))
-    out = write_and_reload(lines, spark, "player_lines")
-    dropped = rejected.count()
-    log.info("stored games dropped for malformed player arrays: %d", dropped)
+    counts = Observation()
+    out = write_and_reload(ing.flatten_players(table(spark, folder, "game_store"), counts), spark, "player_lines")
+    log.info("stored games dropped for malformed player arrays: %d", counts.get["malformed"])
     return out
 
 

@@ -16,15 +16,18 @@ from setpoint.functions.scores import parse_score
 from setpoint.functions.text import coerce_number, date_text, is_decimal_text, season_of_day
 from setpoint.operators import features as feat
 from setpoint.operators.form import lagged_form as add_lagged_form
+from setpoint.operators.ingest import flatten_players, typed_box_lines
 from setpoint.operators.names import name_map
 from setpoint.operators.pairing import GAME_KEY, pair_sides
+from setpoint.operators.ratings import first_changes, latest_ratings, ratings_after, resume_elo
 from setpoint.operators.ratings import pregame_elo as replay_elo
-from setpoint.operators.ratings import ratings_after
 from setpoint.operators.teams import COUNTERS, FORM_METRICS
 from setpoint.operators.teams import distinct_teams as teams_of
 from setpoint.operators.teams import team_divisions as divisions_of
+from setpoint.operators.teams import team_game_totals as team_game_totals_of
 from setpoint.plans.common import table, totals_from_archive
-from setpoint.sources.workspace import cut_lineage, write_and_reload
+from setpoint.plans.ingest import game_ingest_batch
+from setpoint.sources.workspace import cut_lineage, new_location, write_and_reload
 
 
 def standardize_team_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,3 +196,42 @@ def division_backtest_elo(spark: SparkSession, folder: str, division: str = "Mal
     only = feat.training_features(totals.join(divisions, ["pool_id", "team_std"], "left_semi"))
     every = feat.training_features(totals).select(*GAME_KEY, F.col("diff_elo").alias("diff_elo_all"))
     return only.select(*GAME_KEY, "diff_elo").join(every, GAME_KEY, "left")
+
+
+def update_ratings(spark: SparkSession, lines: DataFrame, aliases: DataFrame, path: str,
+                   saved: str | None = None) -> DataFrame:
+    """Rate the games of all ``lines`` and keep them at ``path``, starting from those ``saved`` by an earlier run.
+
+    Only games from a pool's first change on are rated anew, late corrections
+    included; without ``saved`` all are. The earlier run's table stays as it is, so a run
+    that was broken off is repeated with the same arguments. Returns each team's rating
+    and games, the day of its pool's first change and how many games were rated anew.
+    """
+    totals = cut_lineage(team_game_totals_of(lines, aliases), spark)
+    games = cut_lineage(pair_sides(totals).select(*GAME_KEY, "home_team", "away_team", "result_win"), spark)
+    rated = replay_elo(games.limit(0)) if saved is None else spark.read.parquet(saved).drop("replayed")
+    changes = cut_lineage(first_changes(games, rated), spark)
+    resume_elo(games, rated, changes).write.mode("overwrite").parquet(path)
+    now = spark.read.parquet(path)
+    anew = now.groupBy("pool_id").agg(F.count_if("replayed").alias("replayed"))
+    return teams_of(totals).join(latest_ratings(now), ["pool_id", "team_std"], "left").join(
+        changes, "pool_id", "left").join(anew, "pool_id", "left").select(
+        "pool_id", "team_std", F.coalesce("elo", "initial_elo").alias("elo"),
+        F.coalesce("seq", F.lit(0)).cast("bigint").alias("games"), "first_change",
+        F.coalesce("replayed", F.lit(0)).cast("bigint").alias("replayed"))
+
+
+def resumed_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of the stored games, then with the landed results, then once more without news.
+
+    Each run starts from the ratings that the one before saved.
+    """
+    aliases, archived = table(spark, folder, "team_aliases"), typed_box_lines(table(spark, folder, "box_lines"))
+    stored, loaded = table(spark, folder, "game_store"), game_ingest_batch(spark, folder)
+    saved, runs = None, []
+    for run, games in enumerate([stored, loaded, loaded], 1):
+        path = new_location(spark, "ratings")
+        ratings = update_ratings(spark, archived.unionByName(flatten_players(games)), aliases, path, saved)
+        saved = path
+        runs.append(ratings.select(F.lit(run).alias("run"), "*"))
+    return reduce(DataFrame.unionByName, runs)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from setpoint.functions.maths import kelly_fraction
+from setpoint.functions.scores import is_decided, parse_score
 from setpoint.operators import backtest as bt
 from setpoint.operators import serving as srv
 from setpoint.operators.form import current_form as form_of
 from setpoint.operators.market import best_prices, usable_quotes
+from setpoint.operators.names import standardize_columns
 from setpoint.operators.pairing import pair_sides
 from setpoint.operators.scoring import LinearModel, load_linear_model, score_with
 from setpoint.operators.teams import distinct_teams, team_game_totals, with_home_division
@@ -116,12 +118,34 @@ def forecast_slate(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     Fixtures lacking team data keep their status and get no forecast; how many
     there are is logged.
     """
-    out = write_and_reload(forecasts(spark, folder, as_of), spark, "forecast_slate")
-    lacking = out.where(F.col("status") != "ok").count()
-    log.info("fixtures lacking team data: %d", lacking)
+    counts = Observation()
+    slate = forecasts(spark, folder, as_of).observe(counts, F.count_if(F.col("status") != "ok").alias("lacking"))
+    out = write_and_reload(slate, spark, "forecast_slate")
+    log.info("fixtures lacking team data: %d", counts.get["lacking"])
     return out
 
 
+def forecast_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored fixture, forecast as on its own day and written as a table, beside its result.
+
+    A fixture stored for several days is forecast for each.
+    """
+    fixtures = table(spark, folder, "fixture_store").groupBy(
+        "pool_id", F.col("seasonCode").alias("season_code"), "gnum", F.col("gdate").alias("day"),
+    ).agg(F.max(F.struct("hname", "aname")).alias("names"), F.max(F.when(is_decided("score"), F.col("score"))).alias("score"))
+    named = cut_lineage(standardize_columns(
+        fixtures.select(*srv.FIXTURE_KEY, "day", "names.*", parse_score("score")["set_diff"].alias("real_set_diff")),
+        table(spark, folder, "team_aliases"), {"hname": "home_team", "aname": "away_team"}), spark)
+    asked = named.select("pool_id", "day", F.explode(F.array("home_team", "away_team")).alias("team_std"))
+    state = srv.states_on_days(serving_totals(spark, folder, as_of=None), asked)
+    model = load_linear_model(table(spark, folder, "model_coefs"), "current")
+    picked = picked_fixtures(srv.attach_states(named, state), model)
+    return write_and_reload(picked.select(
+        *srv.FIXTURE_KEY, F.col("day").alias("gdate"), "home_team", "away_team", "status", "home_elo", "away_elo",
+        "prob_home", "pred_diff", "winner", "p_win", "real_set_diff",
+        (F.col("winner_is_home") == (F.col("real_set_diff") > 0)).alias("correct")), spark, "forecast_backfill")
+
+
 def kelly_stakes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Half-Kelly stakes on forecast winners from each book's latest usable price."""
     d = as_date(as_of)

@@ -8,6 +8,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
 
 from compare import assert_same
 from setpoint.operators.ingest import flatten_players
@@ -137,13 +138,14 @@ def test_flatten_overrides_and_rejects(spark):
     schema = ("date date, season_code string, round string, gnum bigint, home string, away string, "
               "score string, player_stats string, pool_id int")
     store = spark.createDataFrame(rows, schema)
-    lines, rejected = flatten_players(store)
+    counts = Observation()
+    lines = flatten_players(store, counts)
     stored = [dict(zip(["date", "season_code", "round", "gnum", "home", "away", "score", "player_stats",
                         "pool_id"], r)) for r in rows]
     assert_same(spark_lines(lines), expected_lines(stored))
     got = {(r["pool_id"], r["round"], r["game_num"], r["game_date"]) for r in lines.collect()}
     assert got == {(9, "R9", 12, dt.date(2025, 11, 1)), (1, "R1", 3, dt.date(2025, 11, 2))}
-    assert sorted(r["gnum"] for r in rejected.collect()) == [4, 5]
+    assert counts.get == {"malformed": 2}
 
 
 def expected_payloads(feeds):

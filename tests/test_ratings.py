@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import duck
-from setpoint.operators.ratings import pregame_elo
+from setpoint.operators.ratings import first_changes, pregame_elo, resume_elo
+from setpoint.operators.serving import states_on_days, team_state
 from setpoint.plans import matches, serving
 from setpoint.plans.sql_matches import PAIRED_GAMES_SQL
 
@@ -139,3 +141,76 @@ def test_season_start_rating_is_previous_season_end(spark, sf01):
     assert checked > 0
     first = rows.groupby(["pool_id", "team_std"]).head(1)
     assert (abs(first.elo_start - 1500.0) < 1e-9).all()
+
+
+GAME = "pool_id int, game_date date, game_num bigint, home_team string, away_team string, result_win int"
+
+
+def test_a_resumed_replay_equals_a_full_one(spark):
+    """Made-up seasons: games are added, corrected, moved to other teams and removed."""
+    rng = random.Random(9)
+    games = {(pool, dt.date(2020, 8, 1) + dt.timedelta(days=rng.randint(0, 90)), n): (*rng.sample("ABCDE", 2), rng.randint(0, 1))
+             for pool in range(1, 7) for n in range(40)}
+    later = dict(games)
+    days = {}
+
+    def change(pool, key, value):
+        days[pool] = key[1]
+        later.pop(key, None)
+        if value:
+            later[key] = value
+
+    own = {pool: sorted(k for k in games if k[0] == pool) for pool in range(1, 7)}
+    change(1, own[1][-3], None)
+    change(2, own[2][20], (*games[own[2][20]][:2], 1 - games[own[2][20]][2]))
+    change(3, own[3][5], ("X", "A", 1))
+    change(4, (4, dt.date(2021, 3, 1), 7), ("A", "B", 0))
+    change(5, own[5][0], None)
+
+    def frame(rows):
+        return spark.createDataFrame([(*k, *v) for k, v in rows.items()], GAME)
+
+    rated = pregame_elo(frame(games))
+    changes = first_changes(frame(later), rated)
+    assert {r.pool_id: r.first_change for r in changes.collect()} == days
+    resumed = resume_elo(frame(later), rated, changes)
+    columns = rated.columns
+    assert_same([tuple(r) for r in resumed.select(*columns).collect()],
+                [tuple(r) for r in pregame_elo(frame(later)).select(*columns).collect()], digits=12)
+    anew = {(r.pool_id, r.game_date, r.game_num) for r in resumed.where("replayed").collect()}
+    assert anew == {k for k in later if k[0] in days and k[1] >= days[k[0]]}
+
+
+def test_resumed_ratings_equal_the_full_replay(spark, sf01):
+    rows = matches.resumed_ratings(spark, sf01).collect()
+    by_run = {run: {(r.pool_id, r.team_std): (round(r.elo, 9), r.games) for r in rows if r.run == run} for run in (1, 2, 3)}
+    state = {(r.pool_id, r.team_std): round(r.elo, 9) for r in serving.team_state(spark, sf01, "2030-01-01").collect()}
+    assert {k: v[0] for k, v in by_run[1].items()} == state
+    assert by_run[2] == by_run[3] != by_run[1]
+    assert all(r.first_change is None and r.replayed == 0 for r in rows if r.run == 3)
+    assert 0 < sum({r.pool_id: r.replayed for r in rows if r.run == 2}.values()) < sum(
+        {r.pool_id: r.replayed for r in rows if r.run == 1}.values()) / 2
+
+
+def test_states_on_many_days_equal_the_state_of_each(spark, odd):
+    totals = serving.serving_totals(spark, odd, None)
+    days = [r[0] for r in totals.select("game_date").distinct().orderBy("game_date").collect() if r[0]]
+    days = [days[0], days[1], days[len(days) // 2], days[-1] + dt.timedelta(days=3)]
+    teams = totals.select("pool_id", "team_std").distinct()
+    asked = teams.join(spark.createDataFrame([(d,) for d in days], "day date"))
+    found = states_on_days(totals, asked)
+    columns = [c for c in found.columns if c != "day"]
+    for day in days:
+        one = team_state(totals.where(F.col("game_date") < F.lit(day)))
+        assert_same([tuple(r) for r in found.where(F.col("day") == F.lit(day)).select(*columns).collect()],
+                    [tuple(r) for r in one.select(*columns).collect()])
+
+
+def test_the_backfill_forecasts_each_day_as_its_own_slate(spark, sf01):
+    rows = serving.forecast_backfill(spark, sf01)
+    columns = ["pool_id", "season_code", "gnum", "home_team", "away_team", "status", "prob_home", "pred_diff", "winner", "p_win"]
+    for day in ("2021-12-04", "2026-02-15"):
+        assert_same([tuple(r) for r in rows.where(F.col("gdate") == F.lit(day)).select(*columns).collect()],
+                    [tuple(r) for r in serving.forecast_slate(spark, sf01, day).select(*columns).collect()])
+    told = rows.where("correct is not null").agg(F.avg(F.col("correct").cast("int"))).first()[0]
+    assert 0.4 < told < 1
