@@ -1,13 +1,15 @@
 """Backtest reports over scored matchups, and the pick and guidance rules.
 
 Every report is one grouped aggregation over the scored table; threshold
-sweeps explode a small candidate array and count hits for all candidates in a
-single pass instead of rescanning per threshold.
+sweeps count the rows once by the thresholds that they pass, and add up these
+few counts for each threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,38 +92,30 @@ def clutch_rates(scored: DataFrame, division: str = "Male", split: float = 0.65)
     )
 
 
-def f1_sweep(rows: DataFrame, candidates: Sequence[float], predict, actual: Column,
+def f1_sweep(rows: DataFrame, value: str, candidates: Sequence[float], actual: Column, above: bool = True,
              by: Sequence[str] = (), cutoff_type: str = "double") -> DataFrame:
-    """Best threshold by F1 per group, in one aggregation over all candidates.
+    """Best threshold by F1 per group, from one histogram of the values.
 
-    ``predict(t)`` builds the predicted-positive condition for candidate ``t``.
-    One row per group that has rows: ``games`` (its row count, taken from the
-    same aggregation, so ``rows`` is computed once), and the best ``cutoff``
-    and its ``f1``: the highest F1 above 0, ties to the lowest candidate, or
-    null for both when no candidate beats 0 (the caller fills its default).
+    A row is predicted positive if its value is at least the threshold, or at most it
+    when ``above`` is false. How many ``candidates`` (ascending) a value passes is its
+    bin, and sums over the bins give the hits of every candidate. One row per group that
+    has rows: ``games`` (its rows), and the best ``cutoff`` and its ``f1``: the highest F1
+    above 0, ties to the lowest candidate, or null for both when no candidate beats 0.
     """
-    t = F.col("_t")
-    exploded = rows.select(
-        *by, actual.alias("_y"), F.explode(F.array(*[F.lit(c).cast(cutoff_type) for c in candidates])).alias("_t"),
-        *[c for c in rows.columns if c not in by],
-    )
-    pred = predict(t)
-    counts = exploded.groupBy(*by, "_t").agg(
-        F.count_if(pred & F.col("_y")).alias("tp"),
-        F.count_if(pred & ~F.col("_y")).alias("fp"),
-        F.count_if(~pred & F.col("_y")).alias("fn"),
-        F.count("*").alias("games"),
-    )
-    denom = F.lit(2) * F.col("tp") + F.col("fp") + F.col("fn")
-    f1 = F.when(denom > 0, (F.lit(2.0) * F.col("tp")) / denom).otherwise(F.lit(0.0))
-    scored = counts.withColumn("f1", f1)
-    order = [F.col("f1").desc(), F.col("_t").asc()]
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    best = scored.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
-    beats = F.col("f1") > 0
-    return best.select(
-        *by, "games", F.when(beats, F.col("_t")).alias("cutoff"), F.when(beats, F.col("f1")).alias("f1"),
-    )
+    x, k = F.col(value), len(candidates)
+    passed = reduce(add, [((x >= t) if above else (x <= t)).cast("int") for t in candidates])
+    bins = rows.groupBy(*by, passed.alias("_bin")).agg(F.count("*").alias("_n"), F.count_if(actual).alias("_hits"))
+    least = [i + 1 if above else k - i for i in range(k)]
+    sums = bins.groupBy(*by).agg(
+        F.sum("_n").alias("games"), F.sum("_hits").alias("_positives"),
+        *[F.sum(F.when(F.col("_bin") >= b, F.col(c)).otherwise(0)).alias(f"{c}_{i}")
+          for i, b in enumerate(least) for c in ("_n", "_hits")])
+    scores = [
+        F.struct(F.try_divide(F.lit(2.0) * F.col(f"_hits_{i}"), F.col(f"_n_{i}") + F.col("_positives")).alias("f1"),
+                 F.lit(-i).alias("order"), F.lit(t).cast(cutoff_type).alias("cutoff"))
+        for i, t in enumerate(candidates)]
+    best = F.array_max(F.filter(F.array(*scores), lambda s: s["f1"] > 0))
+    return sums.select(*by, "games", best["cutoff"].alias("cutoff"), best["f1"].alias("f1")).where("games is not null")
 
 
 def pick_winner(scored: DataFrame) -> DataFrame:

@@ -98,8 +98,7 @@ def probability_cutoff(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("prob_home") > 0.5) & (F.col("division") != "Unknown")
     )
     best = bt.f1_sweep(
-        rows.select("division", "prob_home", "result_win"), bt.PROBABILITY_CANDIDATES,
-        lambda t: F.col("prob_home") >= t, F.col("result_win") == 1, by=["division"],
+        rows, "prob_home", bt.PROBABILITY_CANDIDATES, F.col("result_win") == 1, by=["division"],
     )
     return best.select(
         "division",
@@ -109,9 +108,9 @@ def probability_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _margin_cutoff(spark: SparkSession, folder: str, candidates, predict, positive) -> DataFrame:
-    rows = scored_backtest(spark, folder).where(F.col("pred_diff") > 0).select("pred_diff", "real_set_diff")
-    best = bt.f1_sweep(rows, candidates, predict, positive, cutoff_type="int")
+def _margin_cutoff(spark: SparkSession, folder: str, candidates, set_diff: int, above: bool) -> DataFrame:
+    rows = scored_backtest(spark, folder).where(F.col("pred_diff") > 0)
+    best = bt.f1_sweep(rows, "pred_diff", candidates, F.col("real_set_diff") == set_diff, above, cutoff_type="int")
     # A global aggregate over the at most one sweep row yields one row even for an empty cohort.
     return best.agg(
         F.coalesce(F.max("cutoff"), F.lit(0)).alias("cutoff"),
@@ -122,18 +121,12 @@ def _margin_cutoff(spark: SparkSession, folder: str, candidates, predict, positi
 
 def shutout_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The margin at or above which a 3:0 home win is best predicted."""
-    return _margin_cutoff(
-        spark, folder, bt.SHUTOUT_CANDIDATES,
-        lambda t: F.col("pred_diff") >= t, F.coalesce(F.col("real_set_diff") == 3, F.lit(False)),
-    )
+    return _margin_cutoff(spark, folder, bt.SHUTOUT_CANDIDATES, set_diff=3, above=True)
 
 
 def close_game_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The margin at or below which a 3:2 home win is best predicted."""
-    return _margin_cutoff(
-        spark, folder, bt.CLOSE_GAME_CANDIDATES,
-        lambda t: F.col("pred_diff") <= t, F.coalesce(F.col("real_set_diff") == 1, F.lit(False)),
-    )
+    return _margin_cutoff(spark, folder, bt.CLOSE_GAME_CANDIDATES, set_diff=1, above=False)
 
 
 def _picked(spark: SparkSession, folder: str) -> DataFrame:
