@@ -49,22 +49,35 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
 
 
 def even_cuts(sizes: np.ndarray, shards: int) -> list[int]:
-    """Shard ends within the smallest capacity, each as near to an even split as that allows."""
-    capacity, ends = smallest_capacity(sizes, shards), np.cumsum(sizes)
-    total = int(ends[-1])
-    backwards = fill_greedily(np.cumsum(sizes[::-1]), capacity, shards)
-    earliest = [len(sizes) - c for c in backwards[-2::-1]] + [len(sizes)]
-    cuts, at = [], 0
-    for k in range(shards):
-        filled = int(ends[at - 1]) if at else 0
-        goal = filled + (total - filled) / (shards - k)
-        latest = int(np.searchsorted(ends, filled + capacity, "right"))
-        near = int(np.searchsorted(ends, goal))
-        if near < len(ends) and ends[near] - goal <= goal - (ends[near - 1] if near else 0):
-            near += 1
-        at = min(max(near, earliest[k], at), latest)
-        cuts.append(at)
-    return cuts
+    """Shard ends within the smallest capacity that make the smallest shard as large as possible.
+
+    No shard is empty unless there are fewer ranges than shards.
+    """
+    n, ends = len(sizes), np.append(0, np.cumsum(sizes))
+    if n <= shards:
+        return [min(k, n) for k in range(1, shards + 1)]
+    lowest = np.searchsorted(ends, ends - smallest_capacity(sizes, shards))
+
+    def reachable(least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """By number of shards, the places where the last can end if none is smaller than ``least``."""
+        highest = np.maximum(np.searchsorted(ends, ends - least, "right"), lowest)
+        places = [np.arange(n + 1) == 0]
+        for _ in range(shards):
+            before = np.append(0, np.cumsum(places[-1]))
+            places.append(before[highest] > before[lowest])
+        return highest, places
+
+    low, high = 1, int(ends[-1]) // shards
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if reachable(middle)[1][-1][n] else (low, middle - 1)
+    highest, places = reachable(low)
+    cuts = [n]
+    for k in range(shards - 1, 0, -1):
+        at = cuts[-1]
+        open_places = lowest[at] + np.flatnonzero(places[k][lowest[at]:highest[at]])
+        cuts.append(int(open_places[np.abs(ends[open_places] - ends[at] * k / (k + 1)).argmin()]))
+    return cuts[::-1]
 
 
 def ranges_to_split(sizes: np.ndarray, largest: int, shards: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -20,7 +21,7 @@ from setpoint.llm.language import identify
 from setpoint.llm.likelihood import score_documents
 from setpoint.llm.near_documents import near_duplicates
 from setpoint.llm.pieces import encode_documents
-from setpoint.llm.sharding import shard_by_bytes, smallest_capacity
+from setpoint.llm.sharding import even_cuts, shard_by_bytes, smallest_capacity
 from setpoint.llm.suffixes import suffix_array
 from setpoint.llm.token_counts import count_tokens
 from setpoint.llm.vectors import near_duplicate_vectors
@@ -173,6 +174,35 @@ def test_smallest_capacity_matches_all_partitions():
     assert smallest_capacity(sizes, 3) == min(max(sizes[:a].sum(), sizes[a:b].sum(), sizes[b:].sum()) for a, b in cuts)
 
 
+@pytest.mark.parametrize("place", range(0, 40, 13))
+def test_a_very_large_text_leaves_no_shard_empty(spark, place):
+    """One text holds 30 % of the bytes, wherever it stands among the others in the order of hashes."""
+    texts = [f"{place} {i} " + "x" * 90 for i in range(300)]
+    texts[place] = "y" * 13_000
+    rows = shard_by_bytes(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sizes = [0] * 16
+    for r in rows:
+        sizes[r.shard] += r.size
+    assert max(sizes) == 13_001
+    others = sorted(sizes)[:-1]
+    assert others[0] > 0.6 * sum(others) / 15 and others[-1] < 1.7 * sum(others) / 15
+
+
+def test_cuts_are_even_and_within_the_smallest_capacity():
+    rng = np.random.default_rng(4)
+    for _ in range(500):
+        sizes = rng.integers(1, rng.integers(2, 200), rng.integers(1, 10))
+        sizes[rng.integers(len(sizes))] *= rng.integers(1, 30)
+        n, shards = len(sizes), int(rng.integers(1, 6))
+        every = [[int(sizes[a:b].sum()) for a, b in zip([0, *cuts], [*cuts, n])]
+                 for cuts in itertools.combinations(range(1, n), min(shards, n) - 1)]
+        cuts = [0, *even_cuts(sizes, shards)]
+        held = [int(sizes[a:b].sum()) for a, b in zip(cuts, cuts[1:])]
+        assert len(held) == shards and sum(held) == sizes.sum()
+        held = [h for h in held if h]
+        assert (max(held), min(held)) == max((max(h), min(h)) for h in every if max(h) == min(map(max, every)))
+
+
 def test_token_counts_equal_the_library(spark, docs, texts):
     import os
 
