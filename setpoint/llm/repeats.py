@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from setpoint.llm.textbytes import BYTE_CODES, TextChunk, prefix_hashes, run_hashes, split_words, text_chunks
 from setpoint.sources.workspace import write_and_reload
 
-#: Symbols that one block holds, and different runs of one key that go into a block.
-BLOCK_SYMBOLS, KEY_RUNS = 1_000_000, 5_000
+#: Symbols that one block holds: sorting suffixes is faster in blocks that fit in a processor's cache.
+BLOCK_SYMBOLS = {"bytes": 30_000, "words": 1_000_000}
+#: Different runs of one key that go into a block.
+KEY_RUNS = 5_000
 
 
 @dataclass(frozen=True)
@@ -181,7 +183,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, windows: Windows, sol
     if not symbols:
         return stretches
     pieces = write_and_reload(cut_runs(docs, unsolved, windows), spark, "runs-with-symbols")
-    blocks = -(-symbols // BLOCK_SYMBOLS)
+    blocks = -(-symbols // BLOCK_SYMBOLS[windows.unit])
     solved = (pieces.where(F.col("variants") <= KEY_RUNS)
               .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
               .select("block", "doc_id", "at", "n", "copies", "symbols")
