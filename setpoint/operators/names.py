@@ -12,6 +12,9 @@ never enters this step.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,34 @@ def name_map(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def audit_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Cleaned names that no rule of their pool matches, or that rules of several teams match.
+
+    ``names`` holds distinct ``pool_id`` and ``name``, cleaned. ``suggestion`` is the team
+    of the first rule that matches an unmatched name after Unicode normalisation (NFKC) and
+    without any white space.
+    """
+    rules = aliases.groupBy("pool_id").agg(
+        F.sort_array(F.collect_list(F.struct("rule_order", "alias_id", "alias", "team_std"))).alias("rules"))
+
+    def matching(text: str) -> Column:
+        return F.transform(F.filter("rules", lambda r: F.contains(F.col(text), r["alias"])), lambda r: r["team_std"])
+
+    matched = names.join(rules, "pool_id", "left").withColumn("found", F.coalesce(matching("name"), F.array().cast("array<string>")))
+    teams = F.array_sort(F.array_distinct("found"))
+    audited = matched.withColumn("teams", teams).where(F.size("teams") != 1)
+    unmatched = F.size("teams") == 0
+    return audited.withColumn("plain", F.when(unmatched, F.pandas_udf(plain_text, "string")("name"))).select(
+        "pool_id", "name", F.when(unmatched, "unmatched").otherwise("ambiguous").alias("problem"), "teams",
+        F.coalesce(F.get("found", F.lit(0)), "name").alias("team_std"),
+        F.when(unmatched, F.get(matching("plain"), F.lit(0))).alias("suggestion"))
+
+
+def plain_text(names: pd.Series) -> pd.Series:
+    """Names in Unicode form NFKC, in upper case and without white space."""
+    return names.map(lambda n: None if n is None else "".join(unicodedata.normalize("NFKC", n).upper().split()))
+
+
 # Largest name map that is broadcast; beyond either bound the joins shuffle on the name key.
 MAX_BROADCAST_NAMES = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024

@@ -14,8 +14,10 @@ first game that has changed since, from the ratings that the games before it lef
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,3 +141,36 @@ def resume_elo(games: DataFrame, rated: DataFrame, changes: DataFrame) -> DataFr
     anew = games.join(changes, "pool_id").where(~unchanged).select(*RATED_GAME, *OUTCOME)
     return kept.select(*rated.columns).withColumn("replayed", F.lit(False)).unionByName(
         pregame_elo(anew, start=start).select(*rated.columns).withColumn("replayed", F.lit(True)))
+
+
+def rating_losses(games: DataFrame, steps: Sequence[float], advantages: Sequence[float], initial: float = 1500.0,
+                  scale: float = 400.0) -> DataFrame:
+    """Per pool and choice, how many games were rated and the log-loss of the expectations before them.
+
+    One replay carries a rating for every choice of step size ``k`` and home advantage,
+    which is added to the home team's rating in the expectation only.
+    """
+    k, h = (np.array(x) for x in zip(*itertools.product(steps, advantages)))
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pool, ratings, loss, n = None, {}, np.zeros(len(k)), 0
+
+        def done() -> pd.DataFrame:
+            return pd.DataFrame({"pool_id": pool, "k": k, "home_advantage": h, "games": n, "loss": loss})
+
+        for pdf in batches:
+            for own, home, away, won in zip(*(pdf[c].tolist() for c in ("pool_id", "home_team", "away_team", "result_win"))):
+                if own != pool:
+                    if n:
+                        yield done()
+                    pool, ratings, loss, n = own, {}, np.zeros(len(k)), 0
+                at_home, away_elo = ratings.get(home, initial), ratings.get(away, initial)
+                expected = 1.0 / (1.0 + 10.0 ** ((away_elo - at_home - h) / scale))
+                change = k * (won - expected)
+                ratings[home], ratings[away] = at_home + change, away_elo - change
+                loss, n = loss - np.log(expected if won else 1.0 - expected), n + 1
+        if n:
+            yield done()
+
+    ordered = games.select(*RATED_GAME, *OUTCOME).repartition("pool_id").sortWithinPartitions(*RATED_GAME)
+    return ordered.mapInPandas(replay, "pool_id int, k int, home_advantage int, games bigint, loss double")

@@ -9,23 +9,23 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setpoint.functions.scores import parse_score
-from setpoint.functions.text import coerce_number, date_text, is_decimal_text, season_of_day
+from setpoint.functions.text import clean_name, coerce_number, date_text, is_decimal_text, season_of_day
 from setpoint.operators import features as feat
 from setpoint.operators.form import lagged_form as add_lagged_form
 from setpoint.operators.ingest import flatten_players, typed_box_lines
-from setpoint.operators.names import name_map
+from setpoint.operators.names import audit_names, name_map
 from setpoint.operators.pairing import GAME_KEY, pair_sides
-from setpoint.operators.ratings import first_changes, latest_ratings, ratings_after, resume_elo
+from setpoint.operators.ratings import first_changes, latest_ratings, rating_losses, ratings_after, resume_elo
 from setpoint.operators.ratings import pregame_elo as replay_elo
 from setpoint.operators.teams import COUNTERS, FORM_METRICS
 from setpoint.operators.teams import distinct_teams as teams_of
 from setpoint.operators.teams import team_divisions as divisions_of
 from setpoint.operators.teams import team_game_totals as team_game_totals_of
-from setpoint.plans.common import table, totals_from_archive
+from setpoint.plans.common import all_lines, table, totals_from_archive
 from setpoint.plans.ingest import game_ingest_batch
 from setpoint.sources.workspace import cut_lineage, new_location, write_and_reload
 
@@ -40,6 +40,35 @@ def standardize_team_names(spark: SparkSession, folder: str) -> DataFrame:
     return name_map(names, table(spark, folder, "team_aliases"))
 
 
+def alias_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Team names that the alias rules miss or could give to several teams, and where they occur."""
+    lines, fixtures = table(spark, folder, "box_lines"), table(spark, folder, "fixture_store")
+
+    def named(df: DataFrame, column: str, *keep: str) -> DataFrame:
+        return df.where(F.col(column).isNotNull()).select("pool_id", clean_name(column).alias("name"), *keep)
+
+    in_lines = named(lines, "tsname").groupBy("pool_id", "name").agg(F.count("*").alias("lines"))
+    in_fixtures = named(fixtures, "hname", "seasonCode", "gnum").union(named(fixtures, "aname", "seasonCode", "gnum")).distinct(
+    ).groupBy("pool_id", "name").agg(F.count("*").alias("fixtures"))
+    store = table(spark, folder, "game_store")
+    others = [named(lines, "home_team"), named(lines, "away_team"), named(store, "home"), named(store, "away")]
+    counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [in_lines, in_fixtures, *others])
+    names = cut_lineage(counted.groupBy("pool_id", "name").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "fixtures")]), spark)
+    return audit_names(names.select("pool_id", "name"), table(spark, folder, "team_aliases")).join(names, ["pool_id", "name"])
+
+
+def rating_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """How well ratings predict results for each step size and home advantage, and the best choice."""
+    totals = team_game_totals_of(all_lines(spark, folder), table(spark, folder, "team_aliases"))
+    games = pair_sides(totals).where(F.coalesce(parse_score("score")["set_diff"] != 0, F.lit(False)))
+    choices = rating_losses(games, (10, 20, 30, 40), (0, 25, 50, 100)).groupBy("k", "home_advantage").agg(
+        F.sum("games").alias("games"), (F.sum("loss") / F.sum("games")).alias("log_loss"))
+    # One row per choice, so a window over all of them is cheap.
+    best = F.row_number().over(Window.orderBy("log_loss", "k", "home_advantage")) == 1
+    return choices.withColumn("chosen", best)
+
+
 def team_divisions(spark: SparkSession, folder: str) -> DataFrame:
     """Division of every standard team code, and the number of games it has lines in."""
     return divisions_of(totals_from_archive(spark, folder), table(spark, folder, "team_aliases"))

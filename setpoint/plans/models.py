@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setpoint.functions.maths import sigmoid
 from setpoint.functions.text import season_start_year
 from setpoint.operators import features as feat
 from setpoint.operators import fitting as fit
+from setpoint.operators.pairing import GAME_KEY
 from setpoint.operators.scoring import LinearModel, load_linear_model, score_with
 from setpoint.plans.common import as_date, table, totals_from_archive
 from setpoint.sources.model_store import save_model_table
-from setpoint.sources.workspace import write_and_reload
+from setpoint.sources.workspace import cut_lineage, write_and_reload
 
 FEATURES = feat.FEATURES
 
@@ -172,3 +174,38 @@ def held_out_backtest(spark: SparkSession, folder: str, cutoff=None) -> DataFram
         F.sqrt(F.avg(err ** 2)).alias("margin_rmse"),
     )
 
+
+
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each match feature, and the rest difference, adds to the win forecast of an unseen season.
+
+    A win model is fitted on all games before the latest season for each set of
+    features, and judged on that season.
+    """
+    rated = cut_lineage(feat.rated_games(totals_from_archive(spark, folder)), spark)
+    rest = feat.rest_days(rated.select(*GAME_KEY, "home_team", "away_team")).select(*GAME_KEY, "diff_rest")
+    every = [*FEATURES, "diff_rest"]
+    rows = training_rows(rated.dropna(subset=FEATURES).join(rest, GAME_KEY), spark, every)
+    is_test = F.col("game_date") >= F.lit(_latest_season_start(rows))
+    train, test = rows.where(~is_test), rows.where(is_test)
+    sets = {"all": FEATURES, "with_diff_rest": every} | {
+        f"without_{f}": [g for g in FEATURES if g != f] for f in FEATURES}
+    won = F.col("result_win") == 1
+    measures = []
+    for name, features in sets.items():
+        scaling = fit.feature_scaling(train, features)
+        weights, intercept = fit.logistic_newton(fit.scaled(train, scaling), features, "result_win")
+        z = F.lit(intercept)
+        for f, m, s, w in zip(features, scaling.means, scaling.scales, weights):
+            z = z + F.lit(float(w)) * (F.col(f) - m) / s
+        p = sigmoid(z)
+        measures += [F.avg(-F.log(F.when(won, p).otherwise(1 - p))).alias(f"loss_{name}"),
+                     F.avg(((p > 0.5) == won).cast("double")).alias(f"hits_{name}")]
+    row = test.agg(F.count("*").alias("n"), *measures).first()
+
+    def change(loss: float | None) -> float | None:
+        return None if loss is None else loss - row["loss_all"]
+
+    return spark.createDataFrame(
+        [(name, scaling.n, row["n"], row[f"loss_{name}"], row[f"hits_{name}"], change(row[f"loss_{name}"])) for name in sets],
+        "feature_set string, train_games bigint, test_games bigint, log_loss double, hit_rate double, change double")
