@@ -81,36 +81,50 @@ class PieceModel:
         self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         self.known: dict[str, bytes] = {}
 
-    def segment(self, words: list[str]) -> list[bytes]:
-        """Best piece ids of words that all have one length, as 32-bit integers."""
-        codes = code_points(words)
+    def pieces_ending(self, codes: np.ndarray, start: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Id and score of the piece of each size up to ``width`` that ends at each place from ``start`` on."""
         n, length = codes.shape
-        width = min(self.longest, length)
-        piece = np.full((n, length, width), -1, dtype=np.int32)
-        score = np.full((n, length, width), -np.inf)
-        for size, hashes in enumerate(substring_hashes(codes, width), 1):
+        piece = np.full((n, length - start, width), -1, dtype=np.int32)
+        score = np.full(piece.shape, -np.inf)
+        for size, hashes in enumerate(substring_hashes(codes, min(width, length)), 1):
             row, end = np.nonzero(self.maybe[hashes >> np.uint64(64 - FILTER_BITS)])
             sought = hashes[row, end]
             at = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
-            hit = self.keys[at] == sought
-            row, end, at = row[hit], end[hit] + size - 1, at[hit]
+            hit = (self.keys[at] == sought) & (end + size > start)
+            row, end, at = row[hit], end[hit] + size - 1 - start, at[hit]
             piece[row, end, size - 1] = self.ids[at]
             score[row, end, size - 1] = self.scores[at]
-        missing = piece[:, :, 0] < 0
-        score[:, :, 0][missing] = self.byte_score
-        best = np.full((n, width + length + 1), -np.inf)
-        best[:, width] = 0.0
-        back = np.zeros((n, length), dtype=np.int64)
-        for end in range(length):
-            options = best[:, end + 1:end + 1 + width][:, ::-1] + score[:, end]
-            back[:, end] = options.argmax(axis=1)
-            best[:, width + end + 1] = options.max(axis=1)
+        score[:, :, 0][piece[:, :, 0] < 0] = self.byte_score
+        return piece, score
+
+    def segment(self, words: list[str]) -> list[bytes]:
+        """Best piece ids of words that all have one length, as 32-bit integers.
+
+        Long words are taken in stretches, which pass on only the scores that pieces can
+        reach back to, so memory stays at a few bytes for each character.
+        """
+        codes = code_points(words)
+        n, length = codes.shape
+        width = min(self.longest, length)
+        best = np.full((n, width), -np.inf)
+        best[:, -1] = 0.0
+        last, back = np.empty((n, length), dtype=np.int32), np.empty((n, length), dtype=np.uint8)
+        step = max(1, BATCH_CHARACTERS // n)
+        for start in range(0, length, step):
+            stop, first = min(start + step, length), max(start - width + 1, 0)
+            piece, score = self.pieces_ending(codes[:, first:stop], start - first, width)
+            best = np.concatenate([best, np.empty((n, stop - start))], axis=1)
+            for end in range(stop - start):
+                options = best[:, end:end + width][:, ::-1] + score[:, end]
+                back[:, start + end] = size = options.argmax(axis=1)
+                last[:, start + end] = piece[np.arange(n), end, size]
+                best[:, width + end] = options.max(axis=1)
+            best = best[:, -width:]
         chosen = np.full((n, length), -2, dtype=np.int32)
         at, rows = np.full(n, length), np.arange(n)
         while len(rows):
-            size = back[rows, at[rows] - 1]
-            chosen[rows, at[rows] - 1] = piece[rows, at[rows] - 1, size]
-            at[rows] -= size + 1
+            chosen[rows, at[rows] - 1] = last[rows, at[rows] - 1]
+            at[rows] -= back[rows, at[rows] - 1].astype(np.int64) + 1
             rows = rows[at[rows] > 0]
         kept = chosen[chosen != -2].astype("<i4")
         ends = np.cumsum((chosen != -2).sum(axis=1)) * 4

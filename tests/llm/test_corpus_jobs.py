@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from setpoint.llm import likelihood, near_documents, repeats
+from setpoint.llm import likelihood, near_documents, pieces, repeats
 from setpoint.llm.byte_dedup import remove_repeated_bytes
 from setpoint.llm.components import connected_components
 from setpoint.llm.decontamination import contaminated
@@ -226,6 +226,27 @@ def test_pieces_decode_to_the_text(spark, docs, texts):
         assert library.decode(list(row.pieces)) == (dict(texts)[row.doc_id] or "")
 
 
+@pytest.mark.parametrize("characters", [pieces.BATCH_CHARACTERS, 5])
+def test_pieces_are_the_likeliest(monkeypatch, characters):
+    """The score of each segmentation equals that of a plain loop over all last pieces."""
+    import os
+
+    monkeypatch.setattr(pieces, "BATCH_CHARACTERS", characters)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = pieces.PieceModel(file.read())
+    score = {model.pieces[i].decode(): s for i, s in zip(model.ids, model.scores)}
+    by_id = dict(zip(model.ids.tolist(), model.scores))
+    rng = random.Random(7)
+    for word in [" " + "".join(rng.choices("thermalising漢é", k=rng.randint(1, 40))) for _ in range(60)]:
+        best = [0.0]
+        for end in range(1, len(word) + 1):
+            best.append(max(best[at] + score.get(word[at:end], model.byte_score if end - at == 1 else -np.inf) for at in range(end)))
+        ids = np.frombuffer(model.segment([word])[0], dtype="<i4").tolist()
+        assert b"".join(model.pieces[i] for i in ids).decode() == word
+        unknown = sum(c not in score for c in word)
+        assert sum(by_id.get(i, 0.0) for i in ids) + unknown * model.byte_score == pytest.approx(best[-1])
+
+
 def test_benchmark_items_are_found_in_long_texts(spark):
     rng = random.Random(3)
     filler = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
