@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from setpoint.llm import likelihood, near_documents, pieces, repeats
+from setpoint.llm import decontamination, likelihood, near_documents, pieces, repeats
 from setpoint.llm.byte_dedup import remove_repeated_bytes
 from setpoint.llm.components import connected_components
 from setpoint.llm.decontamination import contaminated
@@ -247,15 +247,48 @@ def test_pieces_are_the_likeliest(monkeypatch, characters):
         assert sum(by_id.get(i, 0.0) for i in ids) + unknown * model.byte_score == pytest.approx(best[-1])
 
 
-def test_benchmark_items_are_found_in_long_texts(spark):
+def made_up_words(rng: random.Random, n: int) -> str:
+    return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+
+
+@pytest.mark.parametrize("items_per_pass, characters", [(20_000, 16_000_000), (3, 16_000_000), (20_000, 100)])
+def test_benchmark_items_equal_brute_force(spark, monkeypatch, items_per_pass, characters):
+    """Items of all lengths, whole, damaged and scattered, against a comparison of every pair."""
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
+    monkeypatch.setattr(decontamination, "CHARACTERS_PER_PASS", characters)
     rng = random.Random(3)
-    filler = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
-    items = [(k, filler(k)) for k in (5, 9, 20, 33, 60)] + [(90, None), (91, ""), (92, "two words")]
-    docs = [(k, f"{filler(4000)} {t.upper()}! {filler(3000)}") for k, t in items[:5]]
-    docs += [(200, filler(5000)), (201, None), (202, ""), (203, items[2][1][:60]), (204, "Two, words.")]
-    got = contaminated(spark, spark.createDataFrame(docs, "doc_id long, text string"),
-                       spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(k, k) for k, _ in items[:5]} | {(204, 92)}
+    items = [(k, made_up_words(rng, k)) for k in (1, 2, 3, 4, 5, 6, 9, 20, 33, 60)]
+    items += [(90, None), (91, ""), (92, items[2][1].upper()), (93, " ?! "), (None, items[5][1])]
+    docs = [(k, f"{made_up_words(rng, 4000)} {t.upper()}! {made_up_words(rng, 3000)}") for k, t in items[:10]]
+    for k, text in items[7:10]:
+        words = text.split()
+        docs.append((100 + k, " ".join([made_up_words(rng, 500), *words[:-k // 8], made_up_words(rng, 500)])))
+        docs.append((200 + k, " ".join([*words[:k // 2], made_up_words(rng, 900), *words[k // 2:]])))
+        docs.append((300 + k, " ".join(words[:k // 2])))
+    docs += [(400, made_up_words(rng, 5000)), (401, None), (402, ""), (403, items[1][1]), (404, items[3][1] + "."), (404, items[3][1])]
+    docs += [(None, items[6][1]), (405, items[3][1].split()[0]), (406, f"{items[1][1].split()[0]} x {items[1][1].split()[1]}")]
+
+    def shingles(text, size):
+        words = re.findall("[a-z0-9]+", (text or "").lower())
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+    expected = []
+    for doc, text in docs:
+        for item, sought in items:
+            size = min(5, len(re.findall("[a-z0-9]+", (sought or "").lower())))
+            own = shingles(sought, size) if size and item is not None else set()
+            common = len(own & shingles(text, size))
+            if own and 100 * common >= 80 * len(own):
+                expected.append((str(doc), item, common, common / len(own)))
+    got = contaminated(spark, spark.createDataFrame([(d, t, 1) for d, t in docs], "doc_id long, text string, item_id int"),
+                       spark.createDataFrame([(i, t, 1) for i, t in items], "item_id long, text string, doc_id int"))
+    assert sorted((str(r.doc_id), r.item_id, r.n_shared, r.containment) for r in got.collect()) == sorted(expected)
+
+
+def test_no_benchmark_or_no_documents(spark, docs):
+    items = spark.createDataFrame([(1, "amber brook")], "item_id long, text string")
+    assert contaminated(spark, docs, items.limit(0)).count() == 0
+    assert contaminated(spark, docs.limit(0), items).count() == 0
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
