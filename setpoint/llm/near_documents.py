@@ -31,8 +31,8 @@ SIGNATURE = TREES * TREE_TOKENS
 NODE_DOCUMENTS = 200
 #: Estimated similarity from which a pair is proposed: six standard errors below the threshold.
 SLACK = 6 * (0.8 * 0.2 / SIGNATURE) ** 0.5
-#: Documents of one group that a task settles at a time, and documents in a block of small groups.
-PART_DOCUMENTS, BLOCK_DOCUMENTS = 1_000, 2_000
+#: Documents of one group that a task settles at a time, documents in a block of small groups, and rows in a block of small nodes.
+PART_DOCUMENTS, BLOCK_DOCUMENTS, BLOCK_NODE_ROWS = 1_000, 2_000, 5_000
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
@@ -118,7 +118,7 @@ def propose(spark: SparkSession, sets: DataFrame, least: float) -> DataFrame:
         sizes = current.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         shared = write_and_reload(current.join(sizes, "node"), spark, "tree-nodes").join(sets, "doc_id")
         small = shared.where(F.col("size") <= NODE_DOCUMENTS)
-        blocks = max(1, -(-small.count() // (10 * BLOCK_DOCUMENTS)))
+        blocks = max(1, -(-small.count() // BLOCK_NODE_ROWS))
         pairs = (small.select(F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block"), "node", "doc_id", "signature",
                               F.lit(least).alias("least"))
                  .groupBy("block").applyInArrow(compare_nodes, "a long, b long"))
@@ -133,16 +133,18 @@ def propose(spark: SparkSession, sets: DataFrame, least: float) -> DataFrame:
     return tied.union(large.join(heads, "node").select(F.col("doc_id").alias("a"), "b"))
 
 
-def settle(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set that it reaches by links of at least ``percent`` similarity.
+def settle(sets: list[np.ndarray], percent: int, known: np.ndarray, seekers: int) -> np.ndarray:
+    """For each set, one set that all share which links of at least ``percent`` similarity join.
 
-    Sets that are linked already are not compared again.
+    Sets with equal ``known`` values are linked already, and those are not compared
+    again. The first ``seekers`` sets are compared with all that come after them.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     values, ids = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    root, present = np.arange(n), np.zeros(len(values), dtype=bool)
-    for i in range(n - 1):
+    _, first, group = np.unique(known, return_index=True, return_inverse=True)
+    root, present = first[group], np.zeros(len(values), dtype=bool)
+    for i in range(min(seekers, n - 1)):
         apart = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
         apart = apart[100 * np.minimum(sizes[apart], sizes[i]) >= percent * np.maximum(sizes[apart], sizes[i])]
         if not len(apart):
@@ -160,39 +162,66 @@ def settle(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def confirm(spark: SparkSession, docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) that tie together documents linked on their full shingle sets."""
-    groups = groups.union(groups.select("component", "component")).distinct()
-    parts = groups.groupBy("component").agg(F.count("*").alias("members"))
-    parts = parts.withColumn("parts", F.ceil(F.col("members") / PART_DOCUMENTS).cast("int"))
-    members = write_and_reload(groups.join(parts, "component").withColumnRenamed("id", "doc_id"), spark, "proposed-groups")
-    blocks = max(1, -(-members.count() // BLOCK_DOCUMENTS))
+def compare_sets(docs: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that tie together documents linked on their full shingle sets.
 
+    ``tasks`` has one row per document: its ``component`` and ``known`` group, and
+    in ``dealt`` the blocks that it takes part in, each as a seeker or not. Within a
+    block and component, seekers are compared with each other and with the rest.
+    """
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, bounds = shingle_sets(split_words(chunk, lower=True), size)
-            columns = [chunk.rows.column(c) for c in ("doc_id", "component", "parts")]
+            columns = [chunk.rows.column(c) for c in ("doc_id", "component", "known", "dealt")]
             sets = pa.array([shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*columns, sets], ["doc_id", "component", "parts", "shingles"])
+            yield pa.RecordBatch.from_arrays([*columns, sets], ["doc_id", "component", "known", "dealt", "shingles"])
 
     def settle_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("component", "ascending"), ("doc_id", "ascending")])
-        ids, components = block["doc_id"].to_numpy(), block["component"].to_numpy()
+        block = block.sort_by([("component", "ascending"), ("seeks", "descending"), ("doc_id", "ascending")])
+        ids, components, known, seeks = (block[c].to_numpy() for c in ("doc_id", "component", "known", "seeks"))
         sets = [np.frombuffer(s, dtype=np.uint64) for s in block["shingles"].to_pylist()]
         edges = np.flatnonzero(np.concatenate([[True], components[1:] != components[:-1], [True]]))
-        tied = np.concatenate([ids[a + settle(sets[a:b], percent)] for a, b in zip(edges, edges[1:])])
+        tied = np.concatenate([ids[a + settle(sets[a:b], percent, known[a:b], np.count_nonzero(seeks[a:b]))]
+                               for a, b in zip(edges, edges[1:])])
         return pa.table({"a": ids, "b": tied})
 
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    pairs_of_parts = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-        F.least(other, part).alias("low"), F.greatest(other, part).alias("high"))))
-    dealt = (docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "text", "component", "parts")
-             .mapInArrow(shingle, "doc_id long, component long, parts int, shingles binary")
-             .withColumn("task", pairs_of_parts)
-             .withColumn("block", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(blocks)))
-                         .otherwise(F.xxhash64("component", "task"))))
-    return dealt.select("block", "doc_id", "component", "shingles").groupBy("block").applyInArrow(
-        settle_block, "a long, b long").where("a != b")
+    return (docs.select("doc_id", "text").join(tasks, "doc_id").select("doc_id", "text", "component", "known", "dealt")
+            .mapInArrow(shingle, "doc_id long, component long, known long, dealt array<struct<block: long, seeks: boolean>>, "
+                                 "shingles binary")
+            .select("doc_id", "component", "known", "shingles", F.inline("dealt"))
+            .groupBy("block").applyInArrow(settle_block, "a long, b long"))
+
+
+def confirm(spark: SparkSession, docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that tie together documents linked on their full shingle sets.
+
+    A group too large for one task is cut into parts. Each part is settled together
+    with the group's first document, which ties nearly all members of a true group.
+    Only documents that this leaves apart are then compared with the other parts.
+    """
+    groups = groups.union(groups.select("component", "component")).distinct().withColumnRenamed("id", "doc_id")
+    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts"))
+    members = write_and_reload(
+        groups.join(parts, "component").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)")),
+        spark, "proposed-groups")
+    blocks = max(1, -(-members.count() // BLOCK_DOCUMENTS))
+    within = members.select("doc_id", "component", F.col("doc_id").alias("known"), F.expr(f"""
+        case when parts = 1 then array(struct(pmod(xxhash64(component), {blocks}L) as block, true as seeks))
+             when doc_id = component then transform(sequence(0, parts - 1), p -> struct(xxhash64(component, p) as block, true as seeks))
+             else array(struct(xxhash64(component, part) as block, true as seeks)) end""").alias("dealt"))
+    tied = write_and_reload(compare_sets(docs, within, size, percent).where("a != b").distinct(), spark, "tied-documents")
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return tied
+    known = large.join(tied.withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn("known", F.coalesce("b", "doc_id"))
+    apart = known.where("known != component").groupBy("component").agg(
+        F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("rests"))
+    across = known.join(apart, "component").select("doc_id", "component", "known", F.expr("""
+        concat(transform(sequence(0, rests - 1), r -> struct(xxhash64(component, part, r) as block, false as seeks)),
+               transform(filter(sequence(0, parts - 1), p -> known != component and p != part),
+                         p -> struct(xxhash64(component, p, cast(pmod(xxhash64(doc_id, 1), rests) as int)) as block, true as seeks)))
+        """).alias("dealt"))
+    return tied.union(compare_sets(docs, across, size, percent).where("a != b"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,
@@ -203,7 +232,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     kept (whether the row is that one). Shingles are ``size`` words, with A-Z in lower
     case; a shorter text is one shingle. Null texts and texts without words have none
     and link with nothing. Documents with equal sets are compared once. Repeated rows
-    share a doc_id and hence a group. An empty table gives an empty result.
+    share a doc_id and hence a group. Texts of any length count whole. An empty table
+    gives an empty result. Further columns are not read.
     """
     rows = write_and_reload(sketch(docs, size), spark, "document-sketches")
     key = ["set_a", "set_b", "n_shingles"]

@@ -122,6 +122,29 @@ def test_near_duplicates(spark, docs, texts, monkeypatch, limits):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_groups_larger_than_a_task(spark, monkeypatch):
+    """Chains of edits whose ends are not alike, all proposed as one group and cut into many parts."""
+    monkeypatch.setattr(near_documents, "PART_DOCUMENTS", 5)
+    rng = random.Random(8)
+    texts, text = [], rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)
+    for i in range(90):
+        text = rng.choices("abcdefghijklmnopqrstuvwxyz", k=60) if i == 45 else text[:]
+        text[rng.randrange(60)] = f"new{i}" if i % 7 else text[0]
+        texts.append(" ".join(text))
+    order = rng.sample(range(90), 90)
+    docs = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = {order[i]: {tuple(t.split()[a:a + 2]) for a in range(59)} for i, t in enumerate(texts)}
+    expected = {i: i for i in sets}
+    for _ in range(90):
+        for a, b in itertools.combinations(sets, 2):
+            if expected[a] != expected[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                expected[a] = expected[b] = min(expected[a], expected[b])
+    one_group = spark.createDataFrame([(i, 0) for i in range(1, 90)], "id long, component long")
+    linked = connected_components(spark, near_documents.confirm(spark, docs, one_group, 2, 80))
+    assert {i: i for i in sets} | {r.id: r.component for r in linked.collect()} == expected
+    assert 1 < len(set(expected.values())) < 80
+
+
 def test_hardly_any_pair_at_the_threshold_is_missed():
     """Chances that no tree joins a pair of 80 % similarity in crowded nodes, and that its signatures look too different."""
     n, least = near_documents.SIGNATURE, (0.8 - near_documents.SLACK) * near_documents.SIGNATURE
