@@ -9,6 +9,7 @@ Each cell compares its own vectors, block by block, with all that are in it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +21,13 @@ from setpoint.llm.components import connected_components, local_components
 from setpoint.sources.workspace import write_and_reload
 
 MIN_COSINE = 0.98
-#: Vectors that the k-means fit sees, its passes, and the number of cells: one for so many vectors of the
-#: most frequent label, up to a most.
-FIT_ROWS, FIT_PASSES, CELL_ROWS, MOST_CELLS = 20_000, 8, 2_000, 256
+#: Vectors that the k-means fit sees at most, and its passes.
+FIT_ROWS, FIT_PASSES = 20_000, 8
+#: One cell for so many vectors of the most frequent label. Beyond ``FEW_CELLS`` their number grows with the square
+#: root of the vectors, which balances finding a vector's cells with comparing it there. Each needs some fitted rows.
+CELL_ROWS, FEW_CELLS, FIT_ROWS_PER_CELL = 2_000, 256, 4
+#: Products of vectors and centres that are formed at a time.
+BLOCK_PRODUCTS = 1 << 20
 #: Vectors whose products are formed at a time. A cell with more than ``PART_ROWS`` is cut into parts of
 #: that size, and each pair of parts is a task.
 BLOCK_ROWS, PART_ROWS = 512, 8_192
@@ -33,12 +38,17 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def cell_count(vectors: int) -> int:
+    return max(2, min(vectors // CELL_ROWS, max(FEW_CELLS, math.isqrt(vectors)), FIT_ROWS // FIT_ROWS_PER_CELL))
+
+
 def fit_centres(vectors: np.ndarray, cells: int) -> np.ndarray:
     """Spherical k-means: centres are unit means of the vectors nearest to them."""
     rng = np.random.default_rng(7)
     centres = vectors[rng.choice(len(vectors), min(cells, len(vectors)), replace=False)]
     for _ in range(FIT_PASSES):
-        nearest = (vectors @ centres.T).argmax(axis=1)
+        step = max(1, BLOCK_PRODUCTS // len(centres))
+        nearest = np.concatenate([(vectors[at:at + step] @ centres.T).argmax(axis=1) for at in range(0, len(vectors), step)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, vectors)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -46,16 +56,23 @@ def fit_centres(vectors: np.ndarray, cells: int) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Own cell of each vector, and a mask of all cells that may hold one within ``reach``.
+def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, cell and whether the cell owns the row, for all cells that may hold a vector within ``reach``.
 
     A vector at distance ``reach`` can belong to another cell only if the plane
     between the two centres is no farther away than that.
     """
-    near = vectors @ centres.T
-    own = near.argmax(axis=1)
-    gaps = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    return own, near.max(axis=1, keepdims=True) - near <= reach * gaps[own] + 1e-9
+    rows, cells, owned, step = [], [], [], max(1, BLOCK_PRODUCTS // len(centres))
+    for at in range(0, len(vectors), step):
+        near = vectors[at:at + step] @ centres.T
+        own = near.argmax(axis=1)
+        present, which = np.unique(own, return_inverse=True)
+        gaps = np.sqrt(np.maximum(2 - 2 * centres[present] @ centres.T, 0))
+        row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * gaps[which] + 1e-9)
+        rows.append(row + at)
+        cells.append(cell)
+        owned.append(cell == own[row])
+    return np.concatenate(rows), np.concatenate(cells), np.concatenate(owned)
 
 
 def column_vectors(column: pa.Array) -> np.ndarray:
@@ -116,8 +133,7 @@ def compare_in_cells(spark: SparkSession, single: DataFrame, cosine: float) -> D
     arrays = [np.asarray(v, dtype=np.float64) for v in sample.to_pylist()]
     length = max((len(v) for v in arrays), default=0)
     fitting = [v for v in arrays if len(v) == length]
-    cells = min(MOST_CELLS, max(2, n // CELL_ROWS))
-    centres = spark.sparkContext.broadcast(fit_centres(unit_rows(np.array(fitting)), cells) if fitting else None)
+    centres = spark.sparkContext.broadcast(fit_centres(unit_rows(np.array(fitting)), cell_count(n)) if fitting else None)
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +141,13 @@ def compare_in_cells(spark: SparkSession, single: DataFrame, cosine: float) -> D
             sizes = np.diff(batch.column("embedding").offsets.to_numpy())
             for size in np.unique(sizes):
                 rows = batch.filter(pa.array(sizes == size))
-                own, visits = np.zeros(len(rows), dtype=int), np.ones((len(rows), 1), dtype=bool)
+                row, cell, owned = np.arange(len(rows)), np.zeros(len(rows), dtype=int), np.ones(len(rows), dtype=bool)
                 if size == length:
-                    own, visits = cells_to_visit(unit_rows(column_vectors(rows.column("embedding"))), centres.value, reach)
-                row, cell = np.nonzero(visits)
+                    row, cell, owned = cells_to_visit(unit_rows(column_vectors(rows.column("embedding"))), centres.value, reach)
                 rows = rows.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(np.full(len(row), size, dtype=np.int32)),
-                     pa.array(cell.astype(np.int32)), pa.array(cell == own[row])],
+                     pa.array(cell.astype(np.int32)), pa.array(owned)],
                     ["label", "embedding", "vec_id", "copies", "size", "cell", "owned"])
 
     kind = single.schema["embedding"].dataType.simpleString()

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from setpoint.llm import decontamination, likelihood, near_documents, pieces, repeats
+from setpoint.llm import decontamination, likelihood, near_documents, pieces, repeats, vectors
 from setpoint.llm.byte_dedup import remove_repeated_bytes
 from setpoint.llm.components import connected_components
 from setpoint.llm.decontamination import contaminated
@@ -158,14 +158,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 10 for i in range(11, 41)} | {i: 100 for i in range(101, 140)}
 
 
-def test_near_duplicate_vectors(spark):
+@pytest.mark.parametrize("cell_rows, part_rows, products", [(2_000, 8_192, 1 << 20), (10, 7, 50)])
+def test_near_duplicate_vectors(spark, monkeypatch, cell_rows, part_rows, products):
+    monkeypatch.setattr(vectors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(vectors, "PART_ROWS", part_rows)
+    monkeypatch.setattr(vectors, "BLOCK_PRODUCTS", products)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(20, 8))
     rows = [(i, (base[i % 20] + rng.normal(scale=0.05, size=8)).tolist(), i % 2) for i in range(200)]
     rows += [(200, None, 1), (201, [0.0] * 8, 1), (202, [float("nan")] * 8, 1), (203, [None] * 8, 1), (204, [], 1),
              (205, rows[0][1], None), (206, rows[0][1], 0), (207, [1.0, 2.0], 0)]
     got = {r.vec_id: r for r in near_duplicate_vectors(
-        spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+        spark, spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, label int, cell int")).collect()}
     usable = [r for r in rows[:200] + [rows[206]]]
     unit = np.array([r[1] for r in usable])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -178,6 +182,18 @@ def test_near_duplicate_vectors(spark):
     assert len(got) == len(rows)
 
 
+def test_repeated_vectors_and_empty_tables(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [0.0, 1.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(spark, table).collect())
+    assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
+    assert near_duplicate_vectors(spark, table.limit(0)).count() == 0
+
+
+def test_cells_grow_with_the_table():
+    assert [vectors.cell_count(n) for n in (0, 10_000, 500_000, 1_000_000, 4_000_000, 10 ** 9)] == [2, 5, 250, 500, 2_000, 5_000]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, docs, texts):
     rows = shard_by_bytes(spark, docs, 4).collect()
     by_text, sizes = {}, {}
@@ -354,16 +370,35 @@ def test_likelihood_learns_every_column_of_a_table(spark):
     assert got.n_words == 4000 and got.mean_log_probability > -np.log(8)
 
 
-def test_pipeline_keeps_clean_documents(spark, tmp_path, texts):
+def run_pipeline(spark, folder, rows, item):
     import corpus_pipeline
 
+    spark.createDataFrame([(i, t, "xx", "web", 0) for i, t in rows],
+                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return corpus_pipeline.run(spark, str(folder))
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(6)
-    filler = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
-    item, clean = filler(30), filler(200)
-    rows = [(0, clean), (1, clean + " end"), (2, filler(80) + " " + item), (3, "12345"), (4, None), (5, filler(90))]
-    table = spark.createDataFrame([(i, t, "xx", "web", 0) for i, t in rows],
-                                  "doc_id long, text string, lang string, source string, n_chars long")
-    table.write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    got = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in got.where(F.col("restored")).collect()} == {0, 5}
+    item, clean, two = made_up_words(rng, 30), made_up_words(rng, 200), [made_up_words(rng, 70), made_up_words(rng, 70)]
+    rows = [(0, clean), (1, clean + " end"), (2, made_up_words(rng, 80) + " " + item), (3, "12345"), (4, None), (5, made_up_words(rng, 90))]
+    rows += [(6, two[0]), (6, two[1]), (7, rows[5][1][:300] + " " + made_up_words(rng, 300)), (None, made_up_words(rng, 50))]
+    rows += [(8, made_up_words(rng, 60))] * 3
+    got = run_pipeline(spark, tmp_path, rows, item).where(F.col("restored")).collect()
+    assert sorted(r.doc_id for r in got) == [0, 5, 6, 7, 8]
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    assert run_pipeline(spark, tmp_path, [], "amber brook cedar delta ember").count() == 0
+
+
+def test_first_text_of_a_repeated_document_stays(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    texts = sorted(made_up_words(rng, 40) for _ in range(12))
+    for _ in range(2):
+        rng.shuffle(rows := [(1, t, k) for k, t in enumerate(texts)])
+        kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string, n long"), "")
+        assert [tuple(r) for r in kept.collect()] == [(1, texts[0], 0)]
