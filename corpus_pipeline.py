@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, folder)`` and returns the documents that the ne
 one works on, with the columns of the documents table; the last returns their
 encoded texts. Documents with null texts leave with the first stage, which finds no
 language in them.
+
+A document is known by its doc_id. Rows without one can't be traced and leave with the
+first stage. Of rows that share one, the row whose text sorts first stays, whatever
+the order in which they are read. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,9 +30,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
+    """Keep the first document of every group of near-duplicates, and one row of each document."""
     found = near_documents.near_duplicates(spark, docs)
-    return docs.join(found.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(found.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.struct("text", F.xxhash64(*docs.columns))).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").union(first.select("row.*"))
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
