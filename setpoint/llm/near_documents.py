@@ -33,6 +33,8 @@ NODE_DOCUMENTS = 200
 SLACK = 6 * (0.8 * 0.2 / SIGNATURE) ** 0.5
 #: Documents of one group that a task settles at a time, documents in a block of small groups, and rows in a block of small nodes.
 PART_DOCUMENTS, BLOCK_DOCUMENTS, BLOCK_NODE_ROWS = 1_000, 2_000, 5_000
+#: Group members (a few numbers each, about 50 MB in all) that are broadcast to the texts; with more, texts are shuffled to them.
+BROADCAST_MEMBERS = 1_000_000
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
@@ -162,13 +164,16 @@ def settle(sets: list[np.ndarray], percent: int, known: np.ndarray, seekers: int
     return root
 
 
-def compare_sets(docs: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
+def compare_sets(docs: DataFrame, members: DataFrame, dealt: str, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) that tie together documents linked on their full shingle sets.
 
-    ``tasks`` has one row per document: its ``component`` and ``known`` group, and
-    in ``dealt`` the blocks that it takes part in, each as a seeker or not. Within a
-    block and component, seekers are compared with each other and with the rest.
+    ``members`` has one row per document, with its ``component`` and ``known`` group.
+    The expression ``dealt`` gives the blocks that it takes part in, each as a seeker or
+    not. Within a block and component, seekers are compared with each other and the rest.
     """
+    if members.count() <= BROADCAST_MEMBERS:
+        members = F.broadcast(members)
+
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, bounds = shingle_sets(split_words(chunk, lower=True), size)
@@ -185,7 +190,8 @@ def compare_sets(docs: DataFrame, tasks: DataFrame, size: int, percent: int) ->
                                for a, b in zip(edges, edges[1:])])
         return pa.table({"a": ids, "b": tied})
 
-    return (docs.select("doc_id", "text").join(tasks, "doc_id").select("doc_id", "text", "component", "known", "dealt")
+    return (docs.select("doc_id", "text").join(members, "doc_id")
+            .select("doc_id", "text", "component", "known", F.expr(dealt).alias("dealt"))
             .mapInArrow(shingle, "doc_id long, component long, known long, dealt array<struct<block: long, seeks: boolean>>, "
                                  "shingles binary")
             .select("doc_id", "component", "known", "shingles", F.inline("dealt"))
@@ -201,27 +207,30 @@ def confirm(spark: SparkSession, docs: DataFrame, groups: DataFrame, size: int,
     """
     groups = groups.union(groups.select("component", "component")).distinct().withColumnRenamed("id", "doc_id")
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts"))
-    members = write_and_reload(
-        groups.join(parts, "component").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)")),
-        spark, "proposed-groups")
+    members = write_and_reload(groups.join(parts, "component"), spark, "proposed-groups")
     blocks = max(1, -(-members.count() // BLOCK_DOCUMENTS))
-    within = members.select("doc_id", "component", F.col("doc_id").alias("known"), F.expr(f"""
+    part = "cast(pmod(xxhash64(doc_id), parts) as int)"
+    within = f"""
         case when parts = 1 then array(struct(pmod(xxhash64(component), {blocks}L) as block, true as seeks))
              when doc_id = component then transform(sequence(0, parts - 1), p -> struct(xxhash64(component, p) as block, true as seeks))
-             else array(struct(xxhash64(component, part) as block, true as seeks)) end""").alias("dealt"))
-    tied = write_and_reload(compare_sets(docs, within, size, percent).where("a != b").distinct(), spark, "tied-documents")
+             else array(struct(xxhash64(component, {part}) as block, true as seeks)) end"""
+    alone = members.withColumn("known", F.col("doc_id"))
+    tied = write_and_reload(compare_sets(docs, alone, within, size, percent).where("a != b").distinct(), spark, "tied-documents")
     large = members.where("parts > 1")
     if large.isEmpty():
         return tied
-    known = large.join(tied.withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn("known", F.coalesce("b", "doc_id"))
+    known = large.join(tied.withColumnRenamed("a", "doc_id"), "doc_id", "left").select(
+        "doc_id", "component", "parts", F.coalesce("b", "doc_id").alias("known"))
     apart = known.where("known != component").groupBy("component").agg(
         F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("rests"))
-    across = known.join(apart, "component").select("doc_id", "component", "known", F.expr("""
-        concat(transform(sequence(0, rests - 1), r -> struct(xxhash64(component, part, r) as block, false as seeks)),
-               transform(filter(sequence(0, parts - 1), p -> known != component and p != part),
-                         p -> struct(xxhash64(component, p, cast(pmod(xxhash64(doc_id, 1), rests) as int)) as block, true as seeks)))
-        """).alias("dealt"))
-    return tied.union(compare_sets(docs, across, size, percent).where("a != b"))
+    unsettled = write_and_reload(known.join(apart, "component"), spark, "unsettled-groups")
+    if unsettled.isEmpty():
+        return tied
+    across = f"""
+        concat(transform(sequence(0, rests - 1), r -> struct(xxhash64(component, {part}, r) as block, false as seeks)),
+               transform(filter(sequence(0, parts - 1), p -> known != component and p != {part}),
+                         p -> struct(xxhash64(component, p, cast(pmod(xxhash64(doc_id, 1), rests) as int)) as block, true as seeks)))"""
+    return tied.union(compare_sets(docs, unsettled, across, size, percent).where("a != b"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,

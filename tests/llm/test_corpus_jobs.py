@@ -122,9 +122,11 @@ def test_near_duplicates(spark, docs, texts, monkeypatch, limits):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
-def test_groups_larger_than_a_task(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast", [0, 1_000])
+def test_groups_larger_than_a_task(spark, monkeypatch, broadcast):
     """Chains of edits whose ends are not alike, all proposed as one group and cut into many parts."""
     monkeypatch.setattr(near_documents, "PART_DOCUMENTS", 5)
+    monkeypatch.setattr(near_documents, "BROADCAST_MEMBERS", broadcast)
     rng = random.Random(8)
     texts, text = [], rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)
     for i in range(90):
