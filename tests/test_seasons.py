@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 import unicodedata
 from collections import Counter
 
@@ -43,6 +44,21 @@ def test_title_chances_equal_all_ways_a_season_can_end():
     assert done["expected_place"].tolist() == [2, 3, 1]
 
 
+def test_a_long_season_is_simulated_in_little_memory_and_in_parts():
+    """A made-up pool of six teams with 1,500 open fixtures."""
+    pairs = list(itertools.islice(itertools.cycle(itertools.permutations("ABCDEF", 2)), 1500))
+    frame = pd.DataFrame(pairs, columns=["home_team", "away_team"]).assign(
+        pool_id=5, season_code="022", gnum=range(1500), home_won=[0.3 + n % 5 / 10 for n in range(1500)], open=True)
+    tracemalloc.start()
+    whole = seasons.simulated_places(frame)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+    parts = pd.concat([seasons.simulated_places(frame, start, 50_000) for start in range(0, 200_000, 50_000)])
+    for column in ("chance_first", "expected_place"):
+        assert parts.groupby("team")[column].mean().tolist() == pytest.approx(whole[column].tolist(), abs=1e-12)
+
+
 def test_title_chances_start_from_the_outlook(spark, sf01):
     chances = {(r.pool_id, r.team): r for r in seasons.title_chances(spark, sf01).collect()}
     outlook = {(r.pool_id, r.team): r for r in seasons.season_outlook(spark, sf01).collect()}
