@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from setpoint.plans import ingest
-from setpoint.sources.tables import read_table
+from setpoint.sources.tables import BOX_LINE_TEXT_COLUMNS, read_table
 from setpoint.sources.workspace import new_location
 from setpoint.streaming.game_stream import ingest_stream
 
@@ -85,6 +85,18 @@ def test_csv_round_trip_is_lossless(spark, odd):
     assert_same(_rows(back, cols), _rows(lines, cols))
 
 
+def test_exported_lines_of_one_large_part_are_read_by_many_tasks(spark, tmp_path):
+    """Made-up lines with line breaks in a cell, all in one stored part."""
+    cells = {"pool_id": F.lit(1), "game_date": F.lit("2024-01-02"), "career": F.concat(F.col("id").cast("string"), F.lit(',"a"\nb'))}
+    n = 250_000
+    spark.range(n).coalesce(1).select(*[
+        cells.get(c, F.lit(None).cast("string")).alias(c) for c in ("pool_id", *BOX_LINE_TEXT_COLUMNS)
+    ]).write.parquet(str(tmp_path / "box_lines.parquet"))
+    back = ingest.export_lines_csv(spark, str(tmp_path))
+    assert len(back.inputFiles()) == 3
+    assert back.where(F.col("career").endswith(',"a"\nb')).select("career").distinct().count() == back.count() == n
+
+
 def test_a_kept_schedule_rewrites_refreshed_seasons_only(spark, odd, tmp_path):
     path = tmp_path / "schedule"
     first = sorted(map(repr, ingest.schedule_refresh(spark, odd, str(path)).collect()))
